@@ -141,9 +141,9 @@ def late_arrivals(observations: DataFrame, max_delay_days: int = 30) -> DataFram
     Only rows with a real yyyyMMdd date count; the delay runs from 00:00 UTC of
     the reading day. The greatest delay is in whole days, rounded down.
     """
-    day_start = F.unix_micros(F.to_timestamp(F.col("obs_date"), "yyyyMMdd"))
-    delay = F.unix_micros("loaded_at") - day_start
     micros_per_day = 86_400_000_000
+    day_start = F.unix_date(F.to_date(F.col("obs_date"), "yyyyMMdd")).cast("bigint") * micros_per_day
+    delay = F.unix_micros("loaded_at") - day_start
     return (
         observations.where(is_calendar_date("obs_date"))
         .select(F.substring("obs_date", 1, 4).cast("int").alias("year"), delay.alias("delay"))

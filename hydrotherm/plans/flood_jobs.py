@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import floods as fl
 from ..operators import stats
 from ..operators import temperature as tp
-from ..sources.sinks import merge_into
+from ..sources.sinks import merge_into, write_keyed
 from ..session import result_path
 from . import common
 from .common import publish_result
@@ -100,10 +100,13 @@ def flood_record_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flood_archive_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the flood export into the stored cleaned archive by flood_id; return the archive."""
-    return merge_flood_batch(spark, common.table(spark, data_dir, "floods"),
-                             common.table(spark, data_dir, "country_aliases"),
-                             result_path(spark, "flood_archive"))
+    """Start an empty cleaned archive and merge the flood export into it by flood_id; return the archive."""
+    floods = common.table(spark, data_dir, "floods")
+    aliases = common.table(spark, data_dir, "country_aliases")
+    path = result_path(spark, "flood_archive")
+    empty = fl.clean_floods(floods, aliases).where(F.lit(False))
+    write_keyed(empty, path, ["flood_id"])
+    return merge_flood_batch(spark, floods, aliases, path)
 
 
 def merge_flood_batch(spark: SparkSession, batch: DataFrame, aliases: DataFrame, archive_path: str) -> DataFrame:

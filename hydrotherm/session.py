@@ -54,13 +54,15 @@ def _get(spark: SparkSession, key: str) -> str | None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder: `spark.checkpoint.dir`, else the session's own setting."""
+    """The cluster's shared folder.
+
+    `spark.checkpoint.dir` when the cluster names one, else this library's
+    session setting, else a folder inside the session's table warehouse
+    (`spark.sql.warehouse.dir`), which every executor can reach.
+    """
     value = _get(spark, "spark.checkpoint.dir") or _get(spark, SHARED_DIR_KEY)
     if not value:
-        raise RuntimeError(
-            "No shared folder: set spark.checkpoint.dir (or "
-            f"{SHARED_DIR_KEY} for a local run) before running jobs that store tables."
-        )
+        value = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/hydrotherm"
     return value.rstrip("/")
 
 
