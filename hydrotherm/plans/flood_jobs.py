@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import floods as fl
 from ..operators import stats
 from ..operators import temperature as tp
-from ..sources.sinks import merge_into, write_keyed
+from ..sources.sinks import merge_into, stored_table, write_keyed
 from ..session import result_path
 from . import common
 from .common import publish_result
@@ -116,7 +116,8 @@ def merge_flood_batch(spark: SparkSession, batch: DataFrame, aliases: DataFrame,
     copies inside a batch collapse first. Re-merging a batch changes nothing.
     """
     cleaned = fl.distinct_by_id(fl.clean_floods(batch, aliases))
-    return merge_into(cleaned, archive_path, ["flood_id"])
+    merge_into(cleaned, archive_path, ["flood_id"])
+    return stored_table(spark, archive_path)
 
 
 def temperature_vs_floods_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -99,8 +99,8 @@ def merge_into(
     replace_on: list[str],
     buckets: int = 64,
     touched: DataFrame | None = None,
-) -> DataFrame:
-    """Merge `updates` into the keyed Parquet table at `path` and return the stored table.
+) -> None:
+    """Merge `updates` into the keyed Parquet table at `path`.
 
     Every stored row whose `replace_on` values (NULL equal to NULL) occur in
     `updates` is replaced by the update rows; other rows stay. The table is
@@ -129,7 +129,6 @@ def merge_into(
         merged = upd
     staged = merged.checkpoint(eager=True)
     replace_partitions(staged, path, [BUCKET_COL])
-    return stored_table(spark, path)
 
 
 def write_keyed(df: DataFrame, path: str, replace_on: list[str], buckets: int = 64) -> None:
