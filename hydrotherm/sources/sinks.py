@@ -44,6 +44,11 @@ CSV_OPTIONS = {
 }
 
 
+def write_csv(df: DataFrame, path: str) -> None:
+    """Replace `path` with a header CSV written in parallel, one part file per task."""
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+
+
 def write_single_csv(df: DataFrame, path: str) -> None:
     """Replace `path` with exactly one header CSV data file.
 

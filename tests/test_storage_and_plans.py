@@ -89,3 +89,16 @@ def test_reading_filters_reach_the_scan(spark, data_dir):
     plan = plan_text(temperature_jobs.station_year_temperature(spark, data_dir))
     assert "EqualTo(element,TAVG), IsNull(qflag)]" in plan
     assert "ReadSchema: struct<station:string,obs_date:string,element:string,value:int,qflag:string>" in plan
+
+
+def test_dimension_joins_broadcast_after_the_aggregate(spark, data_dir):
+    plan = plan_text(temperature_jobs.country_year_table(spark, data_dir))
+    assert "BroadcastHashJoin" in plan
+    assert plan.index("BroadcastHashJoin") < plan.index("partial_avg")
+
+
+def test_latest_reading_combines_map_side(spark, data_dir):
+    from hydrotherm.operators.readings import latest_readings
+
+    plan = plan_text(latest_readings(readers.read_input(spark, data_dir, "observations")))
+    assert "partial_min" in plan and plan.count("Exchange hashpartitioning") == 1
