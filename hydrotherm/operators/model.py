@@ -39,7 +39,7 @@ def class_counts(labelled: DataFrame) -> DataFrame:
     neg = F.count_if(F.col("label") == 0)
     counts = labelled.agg(pos.alias("positives"), neg.alias("negatives"))
     ratio = F.least(
-        round_half_up(F.col("positives") / F.col("negatives"), 4), F.lit(1.0)
+        round_half_up(F.try_divide(F.col("positives"), F.col("negatives")), 4), F.lit(1.0)
     )
     return counts.select(
         "positives",

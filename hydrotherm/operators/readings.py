@@ -142,7 +142,7 @@ def late_arrivals(observations: DataFrame, max_delay_days: int = 30) -> DataFram
     the reading day. The greatest delay is in whole days, rounded down.
     """
     micros_per_day = 86_400_000_000
-    day_start = F.unix_date(F.to_date(F.col("obs_date"), "yyyyMMdd")).cast("bigint") * micros_per_day
+    day_start = F.unix_date(F.try_to_date(F.col("obs_date"), "yyyyMMdd")).cast("bigint") * micros_per_day
     delay = F.unix_micros("loaded_at") - day_start
     return (
         observations.where(is_calendar_date("obs_date"))

@@ -234,7 +234,7 @@ def watermarked_station_year_stream(
 
     valid = rd.valid_readings(read_stream(spark, landing_dir, OBSERVATIONS)).select(
         "station", "year", "value",
-        F.to_timestamp(F.col("obs_date"), "yyyyMMdd").alias("day_ts"),
+        F.try_to_timestamp(F.col("obs_date"), F.lit("yyyyMMdd")).alias("day_ts"),
     ).where(F.col("day_ts").isNotNull())
     closed = (
         valid.withWatermark("day_ts", f"{allowed_lateness_days} days")
