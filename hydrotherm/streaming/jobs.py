@@ -27,7 +27,7 @@ from ..sources.sinks import merge_into, replace_partitions, stored_table
 __all__ = ["stored_table"]
 
 
-def read_stream(spark: SparkSession, landing_dir: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, landing_dir: str, schema: StructType, files_per_batch: int = 4) -> DataFrame:
     """A landing folder of Parquet files as a stream, oldest files first, `files_per_batch` per micro-batch."""
     return (
         spark.readStream.schema(schema)
@@ -62,6 +62,7 @@ def station_year_stream(
     store_path: str,
     checkpoint_dir: str,
     available_now: bool = True,
+    files_per_batch: int = 4,
 ) -> StreamingQuery:
     """Keep station-year means current; late readings update their year like any other.
 
@@ -69,7 +70,7 @@ def station_year_stream(
     micro-batch emits the keys it changed, and they replace their rows in the
     stored table.
     """
-    sums = _station_year_sums(read_stream(spark, landing_dir, OBSERVATIONS))
+    sums = _station_year_sums(read_stream(spark, landing_dir, OBSERVATIONS, files_per_batch))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
@@ -87,6 +88,7 @@ def country_year_stream(
     country_store: str,
     checkpoint_dir: str,
     available_now: bool = True,
+    files_per_batch: int = 4,
 ) -> StreamingQuery:
     """Keep country-year temperatures current, equal to the batch job after every row.
 
@@ -94,7 +96,7 @@ def country_year_stream(
     micro-batch touched is recomputed from the stored station-year means of
     that code and year only, and merged into the country-year table.
     """
-    sums = _station_year_sums(read_stream(spark, landing_dir, OBSERVATIONS))
+    sums = _station_year_sums(read_stream(spark, landing_dir, OBSERVATIONS, files_per_batch))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
@@ -120,13 +122,14 @@ def ingest_stream(
     intake_path: str,
     checkpoint_dir: str,
     available_now: bool = True,
+    files_per_batch: int = 4,
 ) -> StreamingQuery:
     """Validate arriving readings and append them to `status=clean` / `status=quarantined` tables.
 
     Each micro-batch is written once, partitioned by status and batch number;
     a replayed batch overwrites its own partitions instead of appending again.
     """
-    tagged = rd.with_quarantine_reason(read_stream(spark, landing_dir, OBSERVATIONS)).withColumn(
+    tagged = rd.with_quarantine_reason(read_stream(spark, landing_dir, OBSERVATIONS, files_per_batch)).withColumn(
         "status", F.when(F.col("reason").isNull(), "clean").otherwise("quarantined")
     )
 
@@ -148,10 +151,11 @@ def flood_year_stream(
     store_path: str,
     checkpoint_dir: str,
     available_now: bool = True,
+    files_per_batch: int = 4,
 ) -> StreamingQuery:
     """Keep floods per start year current as flood records arrive (NULL year is a key)."""
     counts = (
-        read_stream(spark, landing_dir, FLOODS)
+        read_stream(spark, landing_dir, FLOODS, files_per_batch)
         .select(year_of("began").alias("year"))
         .groupBy("year")
         .agg(F.count(F.lit(1)).alias("n"))
@@ -191,6 +195,7 @@ def watermarked_station_year_stream(
     checkpoint_dir: str,
     allowed_lateness_days: int = 30,
     available_now: bool = True,
+    files_per_batch: int = 4,
 ) -> StreamingQuery:
     """Station-year means that close once the watermark passes the year's end.
 
@@ -232,7 +237,7 @@ def watermarked_station_year_stream(
         state.setTimeoutTimestamp(max(year_end_ms, watermark_ms + 1))
         return
 
-    valid = rd.valid_readings(read_stream(spark, landing_dir, OBSERVATIONS)).select(
+    valid = rd.valid_readings(read_stream(spark, landing_dir, OBSERVATIONS, files_per_batch)).select(
         "station", "year", "value",
         F.try_to_timestamp(F.col("obs_date"), F.lit("yyyyMMdd")).alias("day_ts"),
     ).where(F.col("day_ts").isNotNull())
