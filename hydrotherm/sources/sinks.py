@@ -130,9 +130,18 @@ def merge_into(
         )
         kept = in_touched.alias("cur").join(keys.alias("upd"), cond, "left_anti")
         merged = kept.select(*upd.columns).unionByName(upd)
+        staged = merged.checkpoint(eager=True)
+        touched_buckets = keys.select(BUCKET_COL).distinct()
+        emptied = touched_buckets.join(staged.select(BUCKET_COL).distinct(), BUCKET_COL, "left_anti")
+        if not emptied.isEmpty():
+            # A bucket whose rows were all removed has nothing to overwrite it
+            # with, so the table is rewritten whole (rare: only deletions do it).
+            untouched = current.join(touched_buckets, BUCKET_COL, "left_anti").select(*upd.columns)
+            whole = untouched.unionByName(staged).checkpoint(eager=True)
+            replace_table(whole, path, [BUCKET_COL])
+            return
     else:
-        merged = upd
-    staged = merged.checkpoint(eager=True)
+        staged = upd.checkpoint(eager=True)
     replace_partitions(staged, path, [BUCKET_COL])
 
 

@@ -32,6 +32,15 @@ def test_merge_into_replaces_keys_with_nulls_and_is_idempotent(spark, tmp_path):
     assert [(r.k, r.y, r.v) for r in got] == [(None, 5, "z"), (1.0, 1, "b"), (2.0, 2, "c")]
 
 
+def test_merge_into_clears_keys_listed_as_touched(spark, tmp_path):
+    path = str(tmp_path / "keyed")
+    base = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    write_keyed(base, path, ["k"], buckets=2)
+    touched = spark.createDataFrame([(1,), (2,)], "k int")
+    merge_into(base.where("k = 2"), path, ["k"], buckets=2, touched=touched)
+    assert [(r.k, r.v) for r in stored_table(spark, path).collect()] == [(2, "b")]
+
+
 def test_country_year_upsert_equals_full_recompute(spark, data_dir):
     full = temperature_jobs.country_year_table(spark, data_dir)
     merged = storage_jobs.upsert_country_year_temperature(spark, data_dir, cutoff="2010-01-01T00:00:00Z")
