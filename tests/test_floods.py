@@ -8,6 +8,7 @@ from tests.conftest import flood
 
 NBSP = "\u00a0"
 
+# Flood causes, countries and aliases in this file are made up for the tests.
 CAUSE_CASES = [
     (None, None),
     ("", [""]),

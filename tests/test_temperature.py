@@ -7,6 +7,7 @@ import pytest
 from hydrotherm.plans import quality_jobs, temperature_jobs
 from tests.conftest import reading
 
+# Country lines, names and codes below are made up for these tests.
 COUNTRY_LINES = ["AX Aland", "BX Borduria  ", "CX Borduria"]
 COUNTRY_DIM = [
     ("aland", "AA", "AAA", "EU", True),
