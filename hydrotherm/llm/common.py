@@ -66,9 +66,10 @@ def arrow_column(make: Callable[[], Callable], schema: str, arrow_type: pa.DataT
     return F.arrow_udf(run, schema).asNondeterministic()
 
 
-def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Words of a batch of texts with A-Z in lower case, in one array, and where each text's words begin and the last ends."""
-    parts = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+def split_words(texts: pa.Array, lower: bool = True) -> tuple[pa.Array, np.ndarray]:
+    """Words of a batch of texts in one array, and where each text's words begin and the last ends; `lower` folds A-Z."""
+    texts = pc.fill_null(texts, "")
+    parts = pc.ascii_split_whitespace(pc.ascii_lower(texts) if lower else texts)
     words = parts.flatten()
     full = pc.greater(pc.binary_length(words), 0)
     before = np.concatenate([[0], np.cumsum(full.to_numpy(zero_copy_only=False))])
