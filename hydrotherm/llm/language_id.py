@@ -107,9 +107,11 @@ def _scorer(model: KernelModel, batch: int = 64):
 def labelled_sample(docs: DataFrame, label: str, text: str, key: str, per_label: int, seed: int = 7) -> DataFrame:
     """At most `per_label` rows of each label, chosen by a hash of the key, so that reruns choose the same rows."""
     known = docs.select(F.col(key).alias("k"), F.col(text).alias("t"), F.col(label).alias("l")).where("t is not null and l is not null")
-    counts = known.groupBy("l").agg(F.count("*").alias("n"))
+    # One count per label: the model holds weights for each of them anyway.
+    counts = known.groupBy("l").count().collect()
+    rates = F.create_map(*[F.lit(x) for r in counts for x in (r["l"], 1.5 * per_label / r["count"])]) if counts else F.lit(None).cast("map<string,double>")
     draw = F.pmod(F.xxhash64("k", F.lit(seed)), F.lit(1 << 30)) / (1 << 30)
-    thinned = known.withColumn("u", draw).join(counts, "l").where(F.col("u") * F.col("n") < 1.5 * per_label)
+    thinned = known.withColumn("u", draw).where(F.col("u") < F.element_at(rates, F.col("l")))
     first = Window.partitionBy("l").orderBy("u", "k")
     return thinned.withColumn("r", F.row_number().over(first)).where(F.col("r") <= per_label).select("k", "t", "l")
 
