@@ -38,21 +38,12 @@ def class_counts(labelled: DataFrame) -> DataFrame:
     pos = F.count_if(F.col("label") == 1)
     neg = F.count_if(F.col("label") == 0)
     counts = labelled.agg(pos.alias("positives"), neg.alias("negatives"))
-    ratio = F.least(
-        round_half_up(F.try_divide(F.col("positives"), F.col("negatives")), 4), F.lit(1.0)
-    )
-    return counts.select(
-        "positives",
-        "negatives",
-        F.when(
-            (F.col("positives") == 0) | (F.col("negatives") == 0),
-            F.raise_error(
-                F.lit("flood_class_ratio: the training set needs rows of both labels")
-            ).cast("double"),
-        )
-        .otherwise(ratio)
-        .alias("ratio"),
-    )
+    one_class = (F.col("positives") == 0) | (F.col("negatives") == 0)
+    error = F.raise_error(F.lit("flood_class_ratio: the training set needs rows of both labels")).cast("boolean")
+    # The test stands in a filter, which no plan can leave out.
+    both = counts.where(F.when(one_class, error).otherwise(True))
+    ratio = round_half_up(F.try_divide(F.col("positives"), F.col("negatives")), 4)
+    return both.select("positives", "negatives", F.least(ratio, F.lit(1.0)).alias("ratio"))
 
 
 def balance(labelled: DataFrame, ratio: float, seed: int = BALANCE_SEED) -> DataFrame:

@@ -28,6 +28,15 @@ READING_COLUMNS = [
 MISSING_MARKER = -9999
 
 
+def not_before(min_year: int):
+    """Text test on obs_date that skips row groups of earlier years at the scan.
+
+    Four characters that read as a year of four digits compare as text like
+    the number, so the test drops no row that the year test keeps.
+    """
+    return F.col("obs_date") >= str(min_year) if min_year >= 1000 else F.lit(True)
+
+
 def valid_readings(
     observations: DataFrame,
     element: str = "TAVG",
@@ -40,7 +49,7 @@ def valid_readings(
     year cannot be read drop. NULL and -9999 values are kept.
     """
     year = year_of("obs_date")
-    cond = (F.col("element") == element) & F.col("qflag").isNull() & (year >= min_year)
+    cond = (F.col("element") == element) & F.col("qflag").isNull() & (year >= min_year) & not_before(min_year)
     if max_year is not None:
         cond = cond & (year <= max_year)
     return observations.where(cond).withColumn("year", year)
@@ -56,24 +65,19 @@ def latest_readings(observations: DataFrame) -> DataFrame:
 
     The most recently loaded version wins; ties go to the greatest value (NULL
     lowest), then the smallest qflag, mflag, sflag and obs_time (NULL first).
-    Written as one `min` over a struct whose leading fields encode that order,
-    so Spark combines rows map-side before the shuffle instead of sorting
-    every reading of a key.
+    Written as one `min` over a struct whose fields, in that order, hold the
+    whole reading beside its key, so each column is shuffled once.
     """
     order = F.struct(
-        (-F.unix_micros("loaded_at")).alias("k_loaded"),
-        F.col("value").isNull().alias("k_value_null"),
-        (-F.col("value").cast("bigint")).alias("k_value"),
-        F.col("qflag").alias("k_qflag"),
-        F.col("mflag").alias("k_mflag"),
-        F.col("sflag").alias("k_sflag"),
-        F.col("obs_time").alias("k_obs_time"),
+        (-F.unix_micros("loaded_at")).alias("loaded"),
+        F.col("value").isNull().alias("no_value"),
+        (-F.col("value").cast("bigint")).alias("value"),
+        "qflag", "mflag", "sflag", "obs_time",
     )
-    best = F.min(F.struct(order.alias("k"), F.struct(*READING_COLUMNS).alias("r")))
-    return (
-        observations.groupBy("station", "obs_date", "element")
-        .agg(best.alias("best"))
-        .select(*[F.col(f"best.r.{c}").alias(c) for c in READING_COLUMNS])
+    best = observations.groupBy("station", "obs_date", "element").agg(F.min(order).alias("b"))
+    return best.select(
+        "station", "obs_date", "element", (-F.col("b.value")).cast("int").alias("value"),
+        "b.mflag", "b.qflag", "b.sflag", "b.obs_time", F.timestamp_micros(-F.col("b.loaded")).alias("loaded_at"),
     )
 
 
@@ -112,10 +116,11 @@ def duplicate_keys(observations: DataFrame) -> DataFrame:
     """(station, obs_date, element) keys with two or more rows.
 
     n_rows = rows; n_values = distinct non-NULL values; exact_repeats = rows
-    minus distinct rows (all columns, NULLs equal). The first aggregate folds
-    exact repeats map-side; the second sees one row per distinct reading.
+    minus distinct rows (all columns, NULLs equal). Readings are dealt out by
+    key once, which serves both aggregates.
     """
-    distinct_rows = observations.groupBy(*READING_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    by_key = observations.repartition("station", "obs_date", "element")
+    distinct_rows = by_key.groupBy(*READING_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     return (
         distinct_rows.groupBy("station", "obs_date", "element")
         .agg(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import floods as fl
 from ..operators import stats
 from ..operators import temperature as tp
-from ..sources.sinks import merge_into, stored_table, write_keyed
+from ..sources.keyed_store import merge_into, stored_table, write_keyed
 from ..session import result_path
 from . import common
 from .common import publish_result

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ..functions.columns import country_prefix
 from ..operators import readings as rd
+from ..sources.schemas import OBSERVATIONS
 from ..sources.sinks import replace_table
 from ..session import result_path
 from . import common
@@ -21,23 +23,18 @@ def observation_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_intake(observations: DataFrame, path: str) -> None:
-    """Write readings once, partitioned into `status=clean` and `status=quarantined` tables.
-
-    One scan and one write: each row lands in exactly one side, so the two
-    sides always add up to the input.
-    """
-    tagged = rd.with_quarantine_reason(observations).withColumn(
-        "status", F.when(F.col("reason").isNull(), "clean").otherwise("quarantined")
-    )
-    replace_table(tagged, path, partition_by=["status"])
+    """Write readings to two tables: `clean`, with its columns unchanged, and `quarantined`, with a reason."""
+    tagged = rd.with_quarantine_reason(observations)
+    replace_table(tagged.where(F.col("reason").isNull()).drop("reason"), f"{path}/clean")
+    replace_table(tagged.where(F.col("reason").isNotNull()), f"{path}/quarantined")
 
 
 def clean_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(f"{path}/status=clean").drop("reason")
+    return spark.read.schema(OBSERVATIONS).parquet(f"{path}/clean")
 
 
 def quarantine_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(f"{path}/status=quarantined")
+    return spark.read.schema(StructType([*OBSERVATIONS, StructField("reason", StringType())])).parquet(f"{path}/quarantined")
 
 
 def quarantine_invalid_observations(spark: SparkSession, data_dir: str) -> DataFrame:

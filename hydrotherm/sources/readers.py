@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import year_of
-from .schemas import COUNTRY_ALIASES, INPUT_SCHEMAS, OBSERVATIONS
+from .schemas import COUNTRY_ALIASES, FLOODS, INPUT_SCHEMAS, OBSERVATIONS
+from .sinks import CSV_READ_OPTIONS
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -44,6 +45,9 @@ def observations_since(
     cond = year >= min_year
     if max_year is not None:
         cond = cond & (year <= max_year)
+    if min_year >= 1000:
+        # As text, so that the scan can skip row groups of earlier years.
+        cond = cond & (F.col("obs_date") >= str(min_year))
     return observations.withColumn("year", year).where(cond)
 
 
@@ -96,3 +100,28 @@ def read_aliases_json(spark: SparkSession, path: str) -> DataFrame:
 def aliases_from_dict(spark: SparkSession, mapping: dict[str, str]) -> DataFrame:
     """Alias table from a Python mapping (for callers that hold the corrections in code)."""
     return spark.createDataFrame(list(mapping.items()), COUNTRY_ALIASES)
+
+
+# Header of the published flood archive for each column of the table.
+FLOOD_HEADERS = {
+    "flood_id": "ID", "glide_number": "GlideNumber", "country": "Country", "other_country": "OtherCountry", "lon": "long", "lat": "lat",
+    "area": "Area", "began": "Began", "ended": "Ended", "validation": "Validation", "dead": "Dead", "displaced": "Displaced",
+    "main_cause": "MainCause", "severity": "Severity",
+}
+
+
+def read_flood_archive(spark: SparkSession, path: str) -> DataFrame:
+    """Read the flood archive from its published CSV file, finding columns by header name in any case and order.
+
+    Unknown columns are ignored. A number that cannot be read becomes null.
+    Text is kept as it is, line breaks included; unquoted nothing is null and a
+    quoted empty text is empty.
+    """
+    options = {**CSV_READ_OPTIONS, "multiLine": "true", "quote": '"', "escape": '"'}
+    rows = spark.read.options(**options).csv(path)
+    by_name = {c.strip().lower(): c for c in rows.columns}
+    missing = [h for h in FLOOD_HEADERS.values() if h.lower() not in by_name]
+    if missing:
+        raise ValueError(f"the flood archive has no column {', '.join(missing)}")
+    column = lambda f: F.col("`" + by_name[FLOOD_HEADERS[f.name].lower()].replace("`", "``") + "`")
+    return rows.select(*[column(f).try_cast(f.dataType).alias(f.name) for f in FLOODS])

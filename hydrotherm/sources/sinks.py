@@ -1,18 +1,10 @@
-"""Sinks: result tables, single-file CSV, JDBC tables, partition replacement and keyed merges."""
+"""Sinks: result tables, single-file CSV, JDBC tables and partition replacement."""
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ..session import ensure_checkpoint_dir
-
-BUCKET_COL = "_bucket"
-
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write a DataFrame as a Parquet table, replacing earlier output."""
@@ -28,14 +20,6 @@ def publish(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
 CSV_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
@@ -44,9 +28,9 @@ CSV_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Replace `path` with a header CSV written in parallel, one part file per task."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+# Writers leave a null unquoted and quote an empty text. Readers keep the two apart only
+# when the null marker is not the empty text itself.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\\N"}
 
 
 def write_single_csv(df: DataFrame, path: str) -> None:
@@ -62,7 +46,7 @@ def read_typed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFr
     """Read a header CSV with a typed schema, dropping malformed lines."""
     return (
         spark.read.schema(schema)
-        .options(**CSV_OPTIONS)
+        .options(**CSV_READ_OPTIONS)
         .option("mode", "DROPMALFORMED")
         .csv(path)
     )
@@ -92,65 +76,3 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
         .partitionBy(*partition_by)
         .parquet(path)
     )
-
-
-def key_bucket(keys: list[str], buckets: int):
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-
-
-def merge_into(
-    updates: DataFrame,
-    path: str,
-    replace_on: list[str],
-    buckets: int = 64,
-    touched: DataFrame | None = None,
-) -> None:
-    """Merge `updates` into the keyed Parquet table at `path`.
-
-    Every stored row whose `replace_on` values (NULL equal to NULL) occur in
-    `updates` is replaced by the update rows; other rows stay. The table is
-    partitioned by a hash bucket of `replace_on`, and only the buckets an
-    update touches are rewritten. `touched` lists the `replace_on` values to
-    clear even when the update holds no row for them (default: those in
-    `updates`). The merged buckets are checkpointed to the
-    shared folder before the swap, so the write never reads what it replaces,
-    and re-applying the same updates leaves the table as it was.
-    """
-    spark = updates.sparkSession
-    ensure_checkpoint_dir(spark)
-    upd = updates.withColumn(BUCKET_COL, key_bucket(replace_on, buckets))
-    if table_exists(spark, path):
-        current = spark.read.parquet(path)
-        keys = (touched if touched is not None else upd).select(*replace_on).distinct()
-        keys = keys.withColumn(BUCKET_COL, key_bucket(replace_on, buckets))
-        in_touched = current.join(keys.select(BUCKET_COL).distinct(), BUCKET_COL, "left_semi")
-        cond = reduce(
-            lambda a, b: a & b,
-            [F.col(f"cur.{k}").eqNullSafe(F.col(f"upd.{k}")) for k in [BUCKET_COL, *replace_on]],
-        )
-        kept = in_touched.alias("cur").join(keys.alias("upd"), cond, "left_anti")
-        merged = kept.select(*upd.columns).unionByName(upd)
-        staged = merged.checkpoint(eager=True)
-        touched_buckets = keys.select(BUCKET_COL).distinct()
-        emptied = touched_buckets.join(staged.select(BUCKET_COL).distinct(), BUCKET_COL, "left_anti")
-        if not emptied.isEmpty():
-            # A bucket whose rows were all removed has nothing to overwrite it
-            # with, so the table is rewritten whole (rare: only deletions do it).
-            untouched = current.join(touched_buckets, BUCKET_COL, "left_anti").select(*upd.columns)
-            whole = untouched.unionByName(staged).checkpoint(eager=True)
-            replace_table(whole, path, [BUCKET_COL])
-            return
-    else:
-        staged = upd.checkpoint(eager=True)
-    replace_partitions(staged, path, [BUCKET_COL])
-
-
-def write_keyed(df: DataFrame, path: str, replace_on: list[str], buckets: int = 64) -> None:
-    """Store a table in the bucketed layout that `merge_into` updates."""
-    replace_table(df.withColumn(BUCKET_COL, key_bucket(replace_on, buckets)), path, [BUCKET_COL])
-
-
-
-def stored_table(spark: SparkSession, path: str) -> DataFrame:
-    """A keyed table written by `merge_into`, without its bucket column."""
-    return spark.read.parquet(path).drop(BUCKET_COL)

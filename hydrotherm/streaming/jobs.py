@@ -9,20 +9,17 @@ restarted from its checkpoint therefore neither loses nor double-counts rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ..functions.columns import country_prefix, year_of
 from ..operators import readings as rd
 from ..operators import temperature as tp
 from ..sources.schemas import FLOODS, OBSERVATIONS
-from ..sources.sinks import merge_into, replace_partitions, stored_table
+from ..sources.keyed_store import merge_into, stored_table
+from ..sources.sinks import replace_partitions
 
 __all__ = ["stored_table"]
 
@@ -75,7 +72,7 @@ def station_year_stream(
     def upsert(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        merge_into(_as_means(batch), store_path, ["station", "year"])
+        merge_into(_as_means(batch), store_path, ["station", "year"], buckets=4, by="year")
 
     return _start(sums.writeStream.outputMode("update").foreachBatch(upsert), checkpoint_dir, available_now)
 
@@ -101,8 +98,8 @@ def country_year_stream(
     def upsert(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        changed = _as_means(batch)
-        merge_into(changed, station_store, ["station", "year"])
+        changed = _as_means(batch).persist()
+        merge_into(changed, station_store, ["station", "year"], buckets=4, by="year")
         touched = changed.select(country_prefix("station").alias("country_code"), "year").distinct()
         station_years = (
             stored_table(spark, station_store)
@@ -111,7 +108,8 @@ def country_year_stream(
             .drop("country_code")
         )
         fresh = tp.country_year_means(station_years, countries)
-        merge_into(fresh, country_store, ["country_code", "year"], touched=touched)
+        merge_into(fresh, country_store, ["country_code", "year"], buckets=1, touched=touched, by="year")
+        changed.unpersist()
 
     return _start(sums.writeStream.outputMode("update").foreachBatch(upsert), checkpoint_dir, available_now)
 
@@ -141,7 +139,8 @@ def ingest_stream(
 
 def ingested(spark: SparkSession, intake_path: str, status: str) -> DataFrame:
     """All rows a stream has written to one side of the intake ('clean' or 'quarantined')."""
-    rows = spark.read.parquet(f"{intake_path}/status={status}").drop("batch_id")
+    schema = StructType([*OBSERVATIONS, StructField("reason", StringType()), StructField("status", StringType()), StructField("batch_id", LongType())])
+    rows = spark.read.schema(schema).parquet(intake_path).where(F.col("status") == status).drop("status", "batch_id")
     return rows.drop("reason") if status == "clean" else rows
 
 
@@ -164,89 +163,57 @@ def flood_year_stream(
     def upsert(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        merge_into(batch, store_path, ["year"], buckets=8)
+        merge_into(batch, store_path, ["year"], buckets=1)
 
     return _start(counts.writeStream.outputMode("update").foreachBatch(upsert), checkpoint_dir, available_now)
 
 
-CLOSED_YEAR = StructType(
-    [
-        StructField("station", StringType()),
-        StructField("year", IntegerType()),
-        StructField("avg_tenths", DoubleType()),
-        StructField("n_readings", LongType()),
-        StructField("n_late_dropped", LongType()),
-    ]
-)
-OPEN_YEAR = StructType(
-    [
-        StructField("total", DoubleType()),
-        StructField("n_values", LongType()),
-        StructField("n_readings", LongType()),
-        StructField("n_late_dropped", LongType()),
-    ]
-)
-
-
-def watermarked_station_year_stream(
+def closing_year_stream(
     spark: SparkSession,
     landing_dir: str,
-    output_path: str,
+    store_path: str,
     checkpoint_dir: str,
     allowed_lateness_days: int = 30,
     available_now: bool = True,
     files_per_batch: int = 4,
 ) -> StreamingQuery:
-    """Station-year means that close once the watermark passes the year's end.
-
-    The watermark trails the latest reading day by `allowed_lateness_days`;
-    a year is emitted exactly once when it closes, and readings that arrive
-    after their day has fallen behind the watermark are dropped and counted.
-    State lives only for open years, so it stays bounded on an endless stream.
-    The per-group function is defined here so it travels to the Python
-    workers with the job.
+    """Add up readings per station and year for years that close a fixed time after they end.
+
+    Whether a reading is late depends on the reading alone: it is when it
+    arrived (`loaded_at`) more than `allowed_lateness_days` after its year
+    ended. Late readings are counted and kept in a table of their own. The
+    result is therefore the same however files fall into micro-batches.
     """
-    def close_years(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Accumulate one station-year until the watermark passes the year's end, then emit it once.
-
-        Readings older than the current watermark are counted as dropped, not added.
-        """
-        station, year = key
-        if state.hasTimedOut:
-            total, n_values, n_readings, n_dropped = state.get
-            state.remove()
-            mean = total / n_values if n_values else None
-            yield pd.DataFrame(
-                {"station": [station], "year": [year], "avg_tenths": [mean],
-                 "n_readings": [n_readings], "n_late_dropped": [n_dropped]}
-            )
-            return
-        watermark_ms = state.getCurrentWatermarkMs()
-        total, n_values, n_readings, n_dropped = state.get if state.exists else (0.0, 0, 0, 0)
-        for pdf in batches:
-            event_ms = pdf["day_ts"].astype("int64").to_numpy() // 1_000_000
-            on_time = pdf[event_ms >= watermark_ms]
-            n_dropped += len(pdf) - len(on_time)
-            total += float(on_time["value"].sum(skipna=True))
-            n_values += int(on_time["value"].notna().sum())
-            n_readings += len(on_time)
-        year_end_ms = int(pd.Timestamp(year=int(year) + 1, month=1, day=1, tz="UTC").value // 1_000_000)
-        if year_end_ms <= watermark_ms and not state.exists:
-            return
-        state.update((total, n_values, n_readings, n_dropped))
-        state.setTimeoutTimestamp(max(year_end_ms, watermark_ms + 1))
-        return
-
-    valid = rd.valid_readings(read_stream(spark, landing_dir, OBSERVATIONS, files_per_batch)).select(
-        "station", "year", "value",
-        F.try_to_timestamp(F.col("obs_date"), F.lit("yyyyMMdd")).alias("day_ts"),
-    ).where(F.col("day_ts").isNotNull())
-    closed = (
-        valid.withWatermark("day_ts", f"{allowed_lateness_days} days")
-        .groupBy("station", "year")
-        .applyInPandasWithState(
-            close_years, CLOSED_YEAR, OPEN_YEAR, "append", GroupStateTimeout.EventTimeTimeout
+    year_end = F.make_timestamp(F.col("year") + 1, F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    closes = year_end + F.expr(f"interval {int(allowed_lateness_days)} days")
+    valid = rd.valid_readings(read_stream(spark, landing_dir, OBSERVATIONS, files_per_batch))
+    judged = valid.withColumns({"closes_at": closes, "late": F.col("loaded_at") > closes})
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        numbered = batch.withColumn("batch_id", F.lit(batch_id)).persist()
+        sums = numbered.groupBy("station", "year", "closes_at", "batch_id").agg(
+            F.sum(F.when(~F.col("late"), F.col("value"))).alias("total"),
+            F.count(F.when(~F.col("late"), F.col("value"))).alias("n_values"),
+            F.count_if(~F.col("late")).alias("n_readings"),
+            F.count_if("late").alias("n_late"),
+            F.max("loaded_at").alias("latest"),
         )
+        replace_partitions(sums, f"{store_path}/sums", ["batch_id"])
+        replace_partitions(numbered.where("late").drop("late", "closes_at"), f"{store_path}/late", ["batch_id"])
+        numbered.unpersist()
+
+    return _start(judged.writeStream.foreachBatch(add), checkpoint_dir, available_now)
+
+
+YEAR_SUMS = "station string, year int, closes_at timestamp, total long, n_values long, n_readings long, n_late long, latest timestamp, batch_id int"
+
+
+def closed_station_years(spark: SparkSession, store_path: str) -> DataFrame:
+    """Station-year means of the years that have closed: a reading has arrived after their closing time."""
+    sums = spark.read.schema(YEAR_SUMS).parquet(f"{store_path}/sums")
+    reached = sums.agg(F.max("latest")).first()[0]
+    closed = sums.where(F.col("closes_at") < F.lit(reached)).groupBy("station", "year")
+    total = closed.agg(*[F.sum(c).alias(c) for c in ("total", "n_values", "n_readings", "n_late")])
+    return total.select(
+        "station", "year", F.try_divide("total", "n_values").alias("avg_tenths"), "n_readings", F.col("n_late").alias("n_late_dropped")
     )
-    writer = closed.writeStream.outputMode("append").format("parquet").option("path", output_path)
-    return _start(writer, checkpoint_dir, available_now)

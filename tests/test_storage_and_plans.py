@@ -7,7 +7,7 @@ from hydrotherm.plans import flood_jobs, model_jobs, quality_jobs, storage_jobs,
 from hydrotherm.plans.storage_jobs import merge_country_years, stage_years
 from hydrotherm.operators import readings as rd
 from hydrotherm.sources import readers
-from hydrotherm.sources.sinks import merge_into, stored_table, write_keyed
+from hydrotherm.sources.keyed_store import merge_into, stored_table, write_keyed
 from tests.conftest import plan_text, reading
 
 
@@ -46,7 +46,7 @@ def test_country_year_upsert_equals_full_recompute(spark, data_dir):
     merged = storage_jobs.upsert_country_year_temperature(spark, data_dir, cutoff="2010-01-01T00:00:00Z")
     assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, full.collect()))
     obs = readers.read_input(spark, data_dir, "observations")
-    path = merged.inputFiles()[0].rsplit("/_bucket=", 1)[0]
+    path = merged.inputFiles()[0].rsplit("/data-", 1)[0]
     again = merge_country_years(obs, obs.where(F.col("loaded_at") > F.lit("2010-01-01T00:00:00Z").cast("timestamp")),
                                 temperature_jobs.read_countries(spark, data_dir), path)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, full.collect()))
@@ -96,7 +96,9 @@ def test_plans_stay_in_the_jvm(spark, data_dir, job):
 
 def test_reading_filters_reach_the_scan(spark, data_dir):
     plan = plan_text(temperature_jobs.station_year_temperature(spark, data_dir))
-    assert "EqualTo(element,TAVG), IsNull(qflag)]" in plan
+    assert "EqualTo(element,TAVG)" in plan and "IsNull(qflag)" in plan
+    # The plan prints the first part of a long filter list only.
+    assert "IsNull(qflag), GreaterThanOrEqua" in plan
     assert "ReadSchema: struct<station:string,obs_date:string,element:string,value:int,qflag:string>" in plan
 
 
