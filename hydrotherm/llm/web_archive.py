@@ -86,10 +86,10 @@ class ArchiveFile:
         system, path = fs.FileSystem.from_uri(folder)
         system.create_dir(path, recursive=True)
         name = f"{uuid.uuid4().hex}.warc.zst"
-        self.path, self.records, self.out = f"{folder}/{name}", 0, system.open_output_stream(f"{path}/{name}")
+        self.path, self.records, self.out = f"{folder}/{name}", 0, system.open_output_stream(f"{path}/{name}", compression=None)
         words = build_dictionary(sample)
         self.compressor = zstandard.ZstdCompressor(level=level, dict_data=words)
-        if words:
+        if words is not None:
             self.out.write(struct.pack("<II", DICTIONARY_FRAME, len(words.as_bytes())) + words.as_bytes())
 
     def write(self, record: bytes) -> None:
@@ -105,7 +105,7 @@ class ArchiveFile:
 def archive_records(path: str, chunk: int = 1 << 16) -> Iterator[bytes]:
     """Records of an archive file, one after another."""
     system, at = fs.FileSystem.from_uri(path)
-    with system.open_input_stream(at) as source:
+    with system.open_input_stream(at, compression=None) as source:
         data, words = source.read(8), None
         if len(data) == 8 and struct.unpack("<II", data)[0] == DICTIONARY_FRAME:
             words = zstandard.ZstdCompressionDict(source.read(struct.unpack("<II", data)[1]))
