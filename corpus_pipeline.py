@@ -32,7 +32,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     """
     groups = simhash.near_duplicates(docs.select("doc_id", "text"))
     first = stored(groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("n")), "representatives")
-    kept = docs.join(first.select("doc_id"), "doc_id", "left_semi")
+    # The list of documents that stay grows with the corpus, so it is never broadcast.
+    kept = docs.join(first.select("doc_id").hint("merge"), "doc_id", "left_semi")
     repeated = first.where("n > 1").select("doc_id")
     if not repeated.isEmpty():
         once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
