@@ -62,8 +62,9 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The training mix: each document as often as its source's weight asks for, numbered by `copy` from 1."""
     taken = mixing.mix(docs).where("taken > 0").groupBy("doc_id").agg(F.max(F.expr("cast(taken / size as int)")).alias("_copies"))
-    mixed = docs.join(taken, "doc_id").select(*_columns(docs), F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("copy"))
-    return mixed
+    # Like the documents themselves, the list of those taken is never broadcast.
+    mixed = docs.join(taken.hint("merge"), "doc_id")
+    return mixed.select(*_columns(docs), F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("copy"))
 
 
 STAGES = [

@@ -35,7 +35,8 @@ def source_targets(sizes: dict[str | None, int], weights: tuple[int, ...] = WEIG
     while True:
         open_ = [s for s in names if s not in target]
         rest = sum(sizes.values()) - sum(target.values())
-        share = {s: rest * weight[s] / sum(weight[x] for x in open_) for s in open_}
+        total = sum(weight[s] for s in open_)
+        share = {s: rest * weight[s] / total for s in open_}
         above = [s for s in open_ if share[s] > most * sizes[s]]
         if not above:
             return target | share
