@@ -60,6 +60,19 @@ def station_year_means(valid: DataFrame) -> DataFrame:
     return valid.groupBy("station", "year").agg(F.avg("value").alias("avg_tenths"))
 
 
+def station_year_totals(valid: DataFrame) -> DataFrame:
+    """Sum and number of readings per station and year, from which every yearly mean follows."""
+    return valid.groupBy("station", "year").agg(
+        F.sum("value").alias("total"), F.count("value").alias("n_values")
+    )
+
+
+def station_year_means_of(totals: DataFrame) -> DataFrame:
+    """The rows of `station_year_means`, from stored totals."""
+    mean = F.try_divide("total", "n_values")
+    return totals.select("station", "year", mean.alias("avg_tenths"))
+
+
 def latest_readings(observations: DataFrame) -> DataFrame:
     """One current reading per (station, obs_date, element).
 

@@ -54,6 +54,12 @@ def flat_year_means(valid: DataFrame) -> DataFrame:
     )
 
 
+def flat_year_means_of(totals: DataFrame) -> DataFrame:
+    """The rows of `flat_year_means`, from stored station-year totals."""
+    mean = F.try_divide(F.sum("total"), F.sum("n_values"))
+    return totals.groupBy("year").agg(round_half_up(mean / 10, 1).alias("avg_temp"))
+
+
 def temperature_change(
     name_years: DataFrame, base_year: int = 1985, target_year: int = 2019
 ) -> DataFrame:

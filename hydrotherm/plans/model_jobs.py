@@ -32,10 +32,13 @@ def flood_positives(spark: SparkSession, data_dir: str) -> DataFrame:
     return ft.positive_counts(fl.flood_cell_years(common.clean(spark, data_dir)))
 
 
-def _labelled(spark: SparkSession, data_dir: str, fan_out: bool = True) -> DataFrame:
-    return ft.label_cell_years(
-        cell_lag_features(spark, data_dir), flood_positives(spark, data_dir), fan_out
-    )
+def _labelled(
+    spark: SparkSession, data_dir: str, fan_out: bool = True, features: DataFrame | None = None
+) -> DataFrame:
+    """Labelled cell-years; `features` takes the place of lags computed from the readings."""
+    if features is None:
+        features = cell_lag_features(spark, data_dir)
+    return ft.label_cell_years(features, flood_positives(spark, data_dir), fan_out)
 
 
 def flood_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,10 +66,10 @@ def flood_class_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     return md.class_counts(_labelled(spark, data_dir))
 
 
-def _split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def _split_rows(spark: SparkSession, data_dir: str, features: DataFrame | None = None) -> DataFrame:
     """Balanced, split training rows, checkpointed so the ratio and the fit reuse one computation."""
     ensure_checkpoint_dir(spark)
-    labelled = _labelled(spark, data_dir).checkpoint(eager=True)
+    labelled = _labelled(spark, data_dir, features=features).checkpoint(eager=True)
     ratio = md.class_counts(labelled).first()["ratio"]
     return md.split(md.balance(labelled, ratio)).checkpoint(eager=True)
 
@@ -104,19 +107,26 @@ def fit_flood_model(spark: SparkSession, data_dir: str, **params) -> DataFrame:
 
 def score_flood_cells(spark: SparkSession, data_dir: str, **params) -> DataFrame:
     """Flood probability and predicted label for every cell-year with ten years of history."""
-    model = _fit_and_save(spark, _split_rows(spark, data_dir), **params)
-    return md.score(model, cell_lag_features(spark, data_dir), ft.CELL_YEAR)
+    ensure_checkpoint_dir(spark)
+    features = cell_lag_features(spark, data_dir).checkpoint(eager=True)
+    model = _fit_and_save(spark, _split_rows(spark, data_dir, features), **params)
+    return md.score(model, features, ft.CELL_YEAR)
 
 
-def _test_scores(spark: SparkSession, data_dir: str, **params) -> DataFrame:
-    rows = _split_rows(spark, data_dir)
+def _test_scores(spark: SparkSession, data_dir: str, features: DataFrame | None = None, **params) -> DataFrame:
+    rows = _split_rows(spark, data_dir, features)
     model = _fit_and_save(spark, rows, **params)
     return md.score(model, rows.where(F.col("split") == "test"), [*ft.CELL_YEAR, "label"])
 
 
-def flood_model_report(spark: SparkSession, data_dir: str, **params) -> DataFrame:
-    """Confusion counts and per-class proportions on the test part; stored."""
-    report = md.confusion_report(_test_scores(spark, data_dir, **params))
+def flood_model_report(
+    spark: SparkSession, data_dir: str, features: DataFrame | None = None, **params
+) -> DataFrame:
+    """Confusion counts and per-class proportions on the test part; stored.
+
+    Cell lag features that are already stored can be given as `features`.
+    """
+    report = md.confusion_report(_test_scores(spark, data_dir, features, **params))
     return publish_result(spark, report, "flood_model_report")
 
 

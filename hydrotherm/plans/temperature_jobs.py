@@ -87,18 +87,24 @@ def observation_year_temperature(spark: SparkSession, data_dir: str) -> DataFram
     return tp.flat_year_means(common.valid(spark, data_dir))
 
 
-def temperature_change_table(
-    spark: SparkSession, data_dir: str, base_year: int = BASE_YEAR, target_year: int = TARGET_YEAR
+def change_by_country(
+    country_years: DataFrame, country_dim: DataFrame, base_year: int = BASE_YEAR, target_year: int = TARGET_YEAR
 ) -> DataFrame:
-    names = tp.country_name_year_means(country_year_table(spark, data_dir))
-    change = tp.temperature_change(names, base_year, target_year)
-    coded = geo.attach_codes(change, common.table(spark, data_dir, "country_dim"))
+    names = tp.country_name_year_means(country_years)
+    coded = geo.attach_codes(tp.temperature_change(names, base_year, target_year), country_dim)
     return coded.select(
         "country", "base_year", "target_year", "base_temp", "target_temp", "diff",
         "iso3", "iso2", "continent",
     )
 
 
+def temperature_change_table(
+    spark: SparkSession, data_dir: str, base_year: int = BASE_YEAR, target_year: int = TARGET_YEAR
+) -> DataFrame:
+    country_dim = common.table(spark, data_dir, "country_dim")
+    return change_by_country(country_year_table(spark, data_dir), country_dim, base_year, target_year)
+
+
 def temperature_change(
     spark: SparkSession, data_dir: str, base_year: int = BASE_YEAR, target_year: int = TARGET_YEAR
 ) -> DataFrame:
@@ -123,11 +129,15 @@ def top_warming_countries(spark: SparkSession, data_dir: str, k: int = TOP_WARMI
     return warming_ranking_table(spark, data_dir).where(F.col("rank") <= k).orderBy("rank")
 
 
-def temperature_with_continent_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    tagged = geo.attach_codes(country_year_table(spark, data_dir), common.table(spark, data_dir, "country_dim"))
+def with_continent(country_years: DataFrame, country_dim: DataFrame) -> DataFrame:
+    tagged = geo.attach_codes(country_years, country_dim)
     return tagged.select("country_code", "year", "avg_temp", "country", "iso2", "continent")
 
 
+def temperature_with_continent_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return with_continent(country_year_table(spark, data_dir), common.table(spark, data_dir, "country_dim"))
+
+
 def temperature_with_continent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Country-year rows of UN members tagged with ISO alpha-2 and continent, not aggregated."""
     return publish_result(
