@@ -49,6 +49,13 @@ def is_calendar_date(date_text: str | Column) -> Column:
     )
 
 
+def archive_date(date_text: str | Column) -> Column:
+    """Date of a text that is wholly a real yyyy-MM-dd or yyyy/MM/dd date, else NULL."""
+    c = col(date_text)
+    whole = c.rlike("^[0-9]{4}(-[0-9]{2}-|/[0-9]{2}/)[0-9]{2}$")
+    return F.when(whole, F.try_to_date(F.translate(c, "/", "-"), "yyyy-MM-dd"))
+
+
 def round_half_up(c: str | Column, digits: int) -> Column:
     """Round a double half away from zero at `digits` places.
 

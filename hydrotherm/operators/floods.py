@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.causes import normalize_causes
-from ..functions.columns import NBSP, clean_country, decade_of, grid_cell, year_of
+from ..functions.columns import NBSP, archive_date, clean_country, decade_of, grid_cell, year_of
 
 FLOOD_DECADES = ("1990s", "2000s", "2010s")
 
@@ -169,6 +169,31 @@ def distinct_by_id(floods: DataFrame) -> DataFrame:
     )
 
 
+def burden_by_country_year(clean: DataFrame) -> DataFrame:
+    """Floods begun, days under flood, deaths and displaced people per country and year.
+
+    A flood lasts from `began` to `ended`, or one day where the end is missing or
+    too early; undated floods drop. Floods are spread over their days first and
+    folded per country and day, so overlapping ones count a day once and a country
+    with very many floods leaves at most 366 rows a year.
+    """
+    begun, ended = archive_date("began"), archive_date("ended")
+    dated = distinct_by_id(clean).select(
+        "country", begun.alias("first"), F.when(ended >= begun, ended).otherwise(begun).alias("last"),
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("dead", "displaced")],
+    )
+    days = dated.where(F.col("first").isNotNull()).withColumn("day", F.explode(F.sequence("first", "last")))
+    starts = F.col("day") == F.col("first")
+    per_day = days.groupBy("country", "day").agg(
+        F.count_if(starts).alias("n_floods"),
+        *[F.sum(F.when(starts, F.col(c)).otherwise(0)).alias(c) for c in ("dead", "displaced")],
+    )
+    return per_day.groupBy("country", F.year("day").alias("year")).agg(
+        F.sum("n_floods").alias("n_floods"), F.count(F.lit(1)).alias("flood_days"),
+        F.sum("dead").alias("dead"), F.sum("displaced").alias("displaced"),
+    )
+
+
 def flood_cell_years(clean: DataFrame) -> DataFrame:
     """Floods located in a one-degree cell and a readable start year: (cell_lat, cell_lon, year)."""
     year = year_of("began")

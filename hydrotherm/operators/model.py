@@ -65,16 +65,16 @@ def split(balanced: DataFrame, seed: int = SPLIT_SEED, train_share: float = TRAI
 
 
 def flood_pipeline(
-    max_iter: int = 100, max_depth: int = 2, min_instances: int = 2, seed: int = 42
+    max_iter: int = 100, max_depth: int = 2, min_instances: int = 2, seed: int = 42, columns: list[str] = LAG_COLUMNS
 ) -> Pipeline:
-    """Ten lags -> imputed -> vector -> gradient-boosted trees (no year, position or current mean).
+    """Feature columns (the ten lags) -> imputed -> vector -> gradient-boosted trees (no year, position or current mean).
 
     A lag is NULL when every station mean of that cell-year was NULL; trees
     cannot split on missing values, so the imputer (fitted on the training
     rows, saved with the model) fills it with that lag's training mean.
     """
-    filled = [f"{c}_filled" for c in LAG_COLUMNS]
-    imputer = Imputer(inputCols=LAG_COLUMNS, outputCols=filled, strategy="mean")
+    filled = [f"{c}_filled" for c in columns]
+    imputer = Imputer(inputCols=columns, outputCols=filled, strategy="mean")
     assembler = VectorAssembler(inputCols=filled, outputCol="features")
     gbt = GBTClassifier(
         labelCol="label",
@@ -87,11 +87,11 @@ def flood_pipeline(
     return Pipeline(stages=[imputer, assembler, gbt])
 
 
-def fit(train: DataFrame, **params) -> PipelineModel:
+def fit(train: DataFrame, columns: list[str] = LAG_COLUMNS, **params) -> PipelineModel:
     """Fit the flood pipeline on training rows (persisted for the boosting rounds, then released)."""
-    rows = train.select(*LAG_COLUMNS, F.col("label").cast("double").alias("label")).persist()
+    rows = train.select(*columns, F.col("label").cast("double").alias("label")).persist()
     try:
-        return flood_pipeline(**params).fit(rows)
+        return flood_pipeline(columns=columns, **params).fit(rows)
     finally:
         rows.unpersist()
 
@@ -115,6 +115,33 @@ def score(model: PipelineModel, rows: DataFrame, keep: list[str]) -> DataFrame:
     )
 
 
+def importances(model: PipelineModel) -> list[float]:
+    """Each feature's share of the improvement that all splits bring; all 0 when no tree has a split."""
+    return [float(x) for x in model.stages[-1].featureImportances.toArray()]
+
+
+def ranking_scores(scored: DataFrame, *by: str) -> DataFrame:
+    """Rows, floods, true and false positives and AUC per group (of all rows without a group).
+
+    AUC is the chance that a random flood row gets a higher probability than a
+    random other row, equal ones counting half; NULL when one class is missing.
+    Rows are counted per probability first, so the ordered window sees each
+    probability once.
+    """
+    flood = F.col("label") == 1
+    levels = scored.groupBy(*by, "probability", "prediction").agg(F.count_if(flood).alias("pos"), F.count_if(~flood).alias("neg"))
+    lower = Window.partitionBy(*by).orderBy("probability").rowsBetween(Window.unboundedPreceding, -1)
+    levels = levels.withColumn("below", F.coalesce(F.sum("neg").over(lower), F.lit(0)))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0))
+    flagged = lambda c: total(F.when(F.col("prediction") == 1.0, F.col(c)).otherwise(0))
+    wins = F.sum(F.col("pos") * (F.col("below") + F.col("neg") / 2))
+    return levels.groupBy(*by).agg(
+        total(F.col("pos") + F.col("neg")).alias("n_rows"), total("pos").alias("n_floods"),
+        flagged("pos").alias("true_positives"), flagged("neg").alias("false_positives"),
+        F.try_divide(wins, F.sum("pos").cast("double") * F.sum("neg")).alias("auc"),
+    )
+
+
 def confusion_report(scored: DataFrame) -> DataFrame:
     """Rows per (label, prediction), the size of each true class and the share of the class.
 

@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import country_prefix, round_half_up
+from ..functions.columns import country_prefix, is_calendar_date, round_half_up
+
+# In tenths of a degree Celsius; lower readings, the missing marker among them, cannot be real.
+ABSOLUTE_ZERO = -2731
 
 
 def country_year_means(station_years: DataFrame, countries: DataFrame) -> DataFrame:
@@ -33,6 +36,35 @@ def country_year_means(station_years: DataFrame, countries: DataFrame) -> DataFr
     )
 
 
+def country_year_anomalies(
+    valid: DataFrame, countries: DataFrame, base_first: int = 1991, base_last: int = 2020
+) -> DataFrame:
+    """Departure of each country-year from its stations' own monthly normals, in degrees to 6 places.
+
+    A normal is the mean of a station's readings of one calendar month over the
+    base years; readings without one drop. Stations that open, close or miss
+    months therefore do not pass for a change of climate. Readings are folded to
+    station-months first: everything follows from their sums and counts.
+    """
+    real = valid.where(is_calendar_date("obs_date") & (F.col("value") >= ABSOLUTE_ZERO))
+    months = real.groupBy("station", "year", F.substring("obs_date", 5, 2).alias("month")).agg(
+        F.sum("value").alias("total"), F.count("value").alias("n")
+    )
+    in_base = F.col("year").between(base_first, base_last)
+    same_month = Window.partitionBy("station", "month")
+    base = lambda c: F.sum(F.when(in_base, F.col(c))).over(same_month)
+    departures = months.withColumn("normal", base("total") / base("n")).where(F.col("normal").isNotNull())
+    station_years = departures.groupBy("station", "year").agg(
+        (F.sum(F.col("total") - F.col("n") * F.col("normal")) / F.sum("n")).alias("departure")
+    )
+    per_code = station_years.groupBy(country_prefix("station").alias("country_code"), "year").agg(
+        F.avg("departure").alias("departure"), F.count(F.lit(1)).alias("n_stations")
+    )
+    return per_code.join(countries, "country_code").select(
+        "country_code", "country", "year", round_half_up(F.col("departure") / 10, 6).alias("anomaly"), "n_stations"
+    )
+
+
 def world_year_means(country_years: DataFrame) -> DataFrame:
     """Unweighted mean of country-year temperatures per year, rounded to 2 places, in year order."""
     return (

@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.columns import year_of
 from ..operators import floods as fl
+from ..operators import geography as geo
+from ..operators import rainfall as rain
 from ..operators import stats
 from ..operators import temperature as tp
+from ..operators.nearest import nearest, on_globe
 from ..sources.keyed_store import merge_into, stored_table, write_keyed
-from ..session import result_path
+from ..session import ensure_checkpoint_dir, result_path
 from . import common
 from .common import publish_result
 from .temperature_jobs import temperature_change_table
@@ -148,3 +152,36 @@ def warming_vs_floods_by_country(spark: SparkSession, data_dir: str) -> DataFram
         "country", "diff", "iso3", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_floods")
     )
 
+
+def flood_burden_by_country_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What floods cost each country per year: floods begun, days under flood, deaths, displaced people."""
+    return fl.burden_by_country_year(common.clean(spark, data_dir))
+
+
+def flood_antecedent_rainfall(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """Rain measured in each flood's grid cell in the days before it began."""
+    daily = rain.daily_rain(common.table(spark, data_dir, "observations"))
+    cell_days = rain.cell_day_rain(daily, common.stations(spark, data_dir))
+    return rain.rain_before_floods(common.table(spark, data_dir, "floods"), cell_days, days)
+
+
+def country_alias_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closest known spelling for each flood country name that none matches, to extend the alias list."""
+    names = fl.count_by(common.clean(spark, data_dir), "country")
+    return geo.closest_spellings(names, common.table(spark, data_dir, "country_dim"))
+
+
+def nearest_station_for_floods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest station that reported temperature in each flood's year, with its mean of that year.
+
+    Floods of years without any station keep their row with NULLs.
+    """
+    ensure_checkpoint_dir(spark)
+    placed = common.stations(spark, data_dir).where(on_globe("lat", "lon"))
+    means = common.station_years(spark, data_dir).where(F.col("avg_tenths").isNotNull())
+    # The search reads the station-years once per step, so the readings are folded once and kept.
+    reporting = means.join(placed, "station").checkpoint(eager=True)
+    floods = common.table(spark, data_dir, "floods").select("flood_id", year_of("began").alias("year"), "lat", "lon")
+    floods = floods.where(F.col("year").isNotNull() & on_globe("lat", "lon")).dropDuplicates(["flood_id"])
+    found = nearest(floods, reporting, key="flood_id", by="year", name="station", value="avg_tenths")
+    return floods.select("flood_id", "year").join(found, "flood_id", "left")

@@ -4,9 +4,12 @@ from .temperature_sql import (
     CHANGE,
     COUNTRIES,
     COUNTRY_YEARS,
+    DAILY_RAIN,
+    GOOD_DATE,
     MEMBERS,
     NAMES,
     STATION_YEARS,
+    STATIONS,
     VALID,
 )
 
@@ -157,3 +160,52 @@ WHERE d.un_member IS NULL OR NOT d.un_member
 GROUP BY 1, 2, 3"""
 
 CELL_YEAR_FLOOD_COUNTS = f"WITH {CLEAN}, {POSITIVES} SELECT cell_lat, cell_lon, year, count(*) AS n FROM positives GROUP BY 1, 2, 3"
+
+WHOLE_DATE = """CASE WHEN regexp_full_match({c}, '[0-9]{{4}}(-[0-9]{{2}}-|/[0-9]{{2}}/)[0-9]{{2}}')
+         THEN CAST(try_strptime(replace({c}, '/', '-'), '%Y-%m-%d') AS DATE) END"""
+
+FLOOD_BURDEN_BY_COUNTRY_YEAR = f"""WITH {CLEAN},
+dated AS (
+    SELECT country, {WHOLE_DATE.format(c='began')} AS first, {WHOLE_DATE.format(c='ended')} AS ended, dead, displaced
+    FROM (SELECT DISTINCT * FROM clean)),
+lasting AS (
+    SELECT *, CASE WHEN ended >= first THEN ended ELSE first END AS last FROM dated WHERE first IS NOT NULL),
+flooded AS (
+    SELECT country, year(day) AS year, count(*) AS flood_days
+    FROM (SELECT DISTINCT country, CAST(unnest(generate_series(first, last, INTERVAL 1 DAY)) AS DATE) AS day FROM lasting)
+    GROUP BY 1, 2),
+begun AS (
+    SELECT country, year(first) AS year, count(*) AS n_floods, sum(dead) AS dead, sum(displaced) AS displaced
+    FROM lasting GROUP BY 1, 2)
+SELECT f.country, f.year, coalesce(b.n_floods, 0) AS n_floods, f.flood_days,
+       coalesce(b.dead, 0) AS dead, coalesce(b.displaced, 0) AS displaced
+FROM flooded f LEFT JOIN begun b ON b.country IS NOT DISTINCT FROM f.country AND b.year = f.year"""
+
+FLOOD_ANTECEDENT_RAINFALL = f"""WITH {DAILY_RAIN}, {STATIONS},
+cell_days AS (
+    SELECT {CELL.format(c='s.lat')} AS cell_lat, {CELL.format(c='s.lon')} AS cell_lon,
+           CAST(try_strptime(obs_date, '%Y%m%d') AS DATE) AS day, avg(value) AS rain
+    FROM daily_rain r JOIN stations s ON s.station = r.station WHERE {GOOD_DATE} GROUP BY 1, 2, 3),
+placed AS (
+    SELECT DISTINCT flood_id, {CELL.format(c='lat')} AS cell_lat, {CELL.format(c='lon')} AS cell_lon,
+           {WHOLE_DATE.format(c='began')} AS began_date
+    FROM floods WHERE lat IS NOT NULL AND lon IS NOT NULL)
+SELECT flood_id, began_date, count(rain) AS days_reported, sum(rain) AS rain_tenths, max(rain) AS max_day_tenths
+FROM placed p LEFT JOIN cell_days c
+  ON c.cell_lat = p.cell_lat AND c.cell_lon = p.cell_lon AND c.day BETWEEN p.began_date - 7 AND p.began_date
+WHERE began_date IS NOT NULL GROUP BY 1, 2"""
+
+NEAREST_STATION_FOR_FLOODS = f"""WITH {VALID}, {STATION_YEARS}, {STATIONS},
+reporting AS (
+    SELECT y.*, radians(s.lat) AS b, radians(s.lon) AS m FROM station_years y JOIN stations s ON s.station = y.station
+    WHERE avg_tenths IS NOT NULL AND s.lat BETWEEN -90 AND 90 AND s.lon BETWEEN -180 AND 180),
+placed AS (
+    SELECT DISTINCT flood_id, TRY_CAST(substr(began, 1, 4) AS INTEGER) AS year, radians(lat) AS a, radians(lon) AS l
+    FROM floods WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180),
+pairs AS (
+    SELECT flood_id, p.year, station, avg_tenths,
+           CASE WHEN station IS NOT NULL THEN CAST(round(CAST(2 * 6371 * asin(least(1, sqrt(pow(sin((b - a) / 2), 2)
+               + cos(a) * cos(b) * pow(sin((m - l) / 2), 2)))) AS DECIMAL(28,9)), 3) AS DOUBLE) END AS distance_km
+    FROM placed p LEFT JOIN reporting r ON r.year = p.year WHERE p.year IS NOT NULL)
+SELECT flood_id, year, station, distance_km, avg_tenths FROM pairs
+QUALIFY row_number() OVER (PARTITION BY flood_id ORDER BY distance_km, station) = 1"""

@@ -17,10 +17,12 @@ from ..operators import model as md
 from ..session import ensure_checkpoint_dir, result_path
 from . import common
 from .common import publish_result
-from .temperature_jobs import cell_year_temperature
+from .temperature_jobs import cell_year_precipitation, cell_year_temperature
 
 FEATURE_COLUMNS = [*ft.CELL_YEAR, "avg_tenths", *ft.LAG_COLUMNS]
 LABELLED_COLUMNS = [*FEATURE_COLUMNS, "label"]
+RAIN_COLUMNS = [f"prcp{i}" for i in range(1, ft.N_LAGS + 1)]
+FIRST_TEST_YEAR = 2011
 
 
 def cell_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,20 +68,22 @@ def flood_class_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     return md.class_counts(_labelled(spark, data_dir))
 
 
+def _balanced(labelled: DataFrame) -> DataFrame:
+    """Class-balanced rows; the labelled ones are checkpointed, for the ratio reads them too."""
+    labelled = labelled.checkpoint(eager=True)
+    return md.balance(labelled, md.class_counts(labelled).first()["ratio"])
+
+
 def _split_rows(spark: SparkSession, data_dir: str, features: DataFrame | None = None) -> DataFrame:
     """Balanced, split training rows, checkpointed so the ratio and the fit reuse one computation."""
     ensure_checkpoint_dir(spark)
-    labelled = _labelled(spark, data_dir, features=features).checkpoint(eager=True)
-    ratio = md.class_counts(labelled).first()["ratio"]
-    return md.split(md.balance(labelled, ratio)).checkpoint(eager=True)
+    return md.split(_balanced(_labelled(spark, data_dir, features=features))).checkpoint(eager=True)
 
 
 def balanced_flood_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flood row and a seeded, hash-drawn share of no-flood rows."""
     ensure_checkpoint_dir(spark)
-    labelled = _labelled(spark, data_dir).checkpoint(eager=True)
-    ratio = md.class_counts(labelled).first()["ratio"]
-    return md.balance(labelled, ratio).select(*LABELLED_COLUMNS)
+    return _balanced(_labelled(spark, data_dir)).select(*LABELLED_COLUMNS)
 
 
 def flood_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,3 +155,38 @@ def flood_model_reload_check(spark: SparkSession, data_dir: str, **params) -> Da
         F.col("fitted_prediction").alias("prediction"),
         F.col("prediction").alias("reloaded_prediction"),
     )
+
+
+def flood_model_feature_importance(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+    """Share of each lagged temperature in the improvement that the fitted trees bring."""
+    shares = md.importances(_fit_and_save(spark, _split_rows(spark, data_dir), **params))
+    rows = [(name, i, share) for i, (name, share) in enumerate(zip(ft.LAG_COLUMNS, shares), 1)]
+    return spark.createDataFrame(rows, "feature string, lag int, importance double")
+
+
+def flood_model_backtest(
+    spark: SparkSession, data_dir: str, first_test_year: int = FIRST_TEST_YEAR, **params
+) -> DataFrame:
+    """Yearly scores of a model that learned from earlier years only, at the real flood frequency."""
+    ensure_checkpoint_dir(spark)
+    rows = _labelled(spark, data_dir, fan_out=False).checkpoint(eager=True)
+    model = md.fit(_balanced(rows.where(F.col("year") < first_test_year)), **params)
+    later = rows.where(F.col("year") >= first_test_year)
+    return md.ranking_scores(md.score(model, later, ["year", "label"]), "year")
+
+
+def flood_model_with_precipitation(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+    """Scores of the temperature model and of one with ten years of rain beside it, on the same test rows."""
+    ensure_checkpoint_dir(spark)
+    cell_years = ft.with_rain(cell_year_temperature(spark, data_dir), cell_year_precipitation(spark, data_dir))
+    features = ft.lag_features(cell_years, also={"daily_tenths": "prcp"}).dropna(subset=RAIN_COLUMNS)
+    rows = md.split(_balanced(_labelled(spark, data_dir, features=features))).checkpoint(eager=True)
+    train, test = (rows.where(F.col("split") == part) for part in ("train", "test"))
+
+    def scores(name: str, columns: list[str]) -> DataFrame:
+        scored = md.score(md.fit(train, columns, **params), test, ["label"])
+        return md.ranking_scores(scored).withColumnRenamed("n_rows", "n_test").select(F.lit(name).alias("features"), "*")
+
+    return scores("temperature", ft.LAG_COLUMNS).union(
+        scores("temperature_precipitation", [*ft.LAG_COLUMNS, *RAIN_COLUMNS])
+    )

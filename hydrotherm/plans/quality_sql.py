@@ -1,8 +1,6 @@
 """Reference SQL (DuckDB dialect) for the data-quality jobs over the readings."""
 
-from .temperature_sql import COUNTRIES, STATIONS, VALID
-
-GOOD_DATE = "(regexp_full_match(obs_date, '[0-9]{8}') AND try_strptime(obs_date, '%Y%m%d') IS NOT NULL)"
+from .temperature_sql import COUNTRIES, GOOD_DATE, STATIONS, VALID
 
 OBSERVATION_QUALITY_REPORT = f"""SELECT
     CASE WHEN regexp_full_match(substr(obs_date, 1, 4), '[0-9]{{4}}')

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import geography as geo
+from ..operators import rainfall as rain
 from ..operators import readings as rd
 from ..operators import temperature as tp
 from ..operators.features import cell_year_means
@@ -200,3 +201,17 @@ def approx_country_year_station_counts(spark: SparkSession, data_dir: str) -> Da
 def country_year_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate 10th/50th/90th percentiles of valid readings per code and year, in tenths."""
     return rd.reading_quantiles(common.valid(spark, data_dir))
+
+
+def country_temperature_anomalies(
+    spark: SparkSession, data_dir: str, base_first: int = 1991, base_last: int = 2020
+) -> DataFrame:
+    """Yearly departure of each country from the monthly normals of its own stations."""
+    valid, countries = common.valid(spark, data_dir), common.countries(spark, data_dir)
+    return tp.country_year_anomalies(valid, countries, base_first, base_last)
+
+
+def cell_year_precipitation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly rain per grid cell: means over its stations of the total and of the daily mean."""
+    daily = rain.daily_rain(common.table(spark, data_dir, "observations"), MIN_YEAR)
+    return rain.cell_year_rain(daily, common.stations(spark, data_dir))

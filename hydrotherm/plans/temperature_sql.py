@@ -7,6 +7,8 @@ Spark plans. Rounding goes through DECIMAL(28,9) in both engines.
 
 YEAR = "TRY_CAST(substr(obs_date, 1, 4) AS INTEGER)"
 
+GOOD_DATE = "(regexp_full_match(obs_date, '[0-9]{8}') AND try_strptime(obs_date, '%Y%m%d') IS NOT NULL)"
+
 VALID = f"""valid AS (
     SELECT *, {YEAR} AS year FROM observations
     WHERE element = 'TAVG' AND qflag IS NULL AND {YEAR} >= 1985)"""
@@ -140,3 +142,32 @@ COUNTRY_YEAR_STATION_COUNTS = f"""WITH {VALID}
 SELECT substr(station, 1, 2) AS country_code, year,
        count(DISTINCT station) AS n_stations, count(*) AS n_readings
 FROM valid GROUP BY 1, 2"""
+
+DAILY_RAIN = """daily_rain AS (
+    SELECT station, obs_date, value FROM observations
+    WHERE element = 'PRCP' AND qflag IS NULL AND value >= 0
+    QUALIFY row_number() OVER (PARTITION BY station, obs_date ORDER BY loaded_at DESC, value DESC) = 1)"""
+
+CELL_YEAR_PRECIPITATION = f"""WITH {DAILY_RAIN}, {STATIONS},
+station_rain AS (
+    SELECT station, {YEAR} AS year, sum(value) AS total, avg(value) AS daily
+    FROM daily_rain WHERE {YEAR} >= 1985 GROUP BY 1, 2)
+SELECT CAST(round(CAST(s.lat AS DECIMAL(28,9)), 0) AS DOUBLE) AS cell_lat,
+       CAST(round(CAST(s.lon AS DECIMAL(28,9)), 0) AS DOUBLE) AS cell_lon,
+       r.year, avg(r.total) AS total_tenths, avg(r.daily) AS daily_tenths, count(*) AS n_stations
+FROM station_rain r JOIN stations s ON s.station = r.station GROUP BY 1, 2, 3"""
+
+COUNTRY_TEMPERATURE_ANOMALIES = f"""WITH {VALID}, {COUNTRIES},
+dated AS (
+    SELECT station, year, substr(obs_date, 5, 2) AS month, value FROM valid
+    WHERE {GOOD_DATE} AND value >= -2731),
+normals AS (
+    SELECT station, month, avg(value) AS normal FROM dated WHERE year BETWEEN 1991 AND 2020 GROUP BY 1, 2),
+station_departures AS (
+    SELECT d.station, d.year, avg(d.value - n.normal) AS departure
+    FROM dated d JOIN normals n ON n.station = d.station AND n.month = d.month GROUP BY 1, 2)
+SELECT c.country_code, c.country, p.year,
+       CAST(round(CAST(p.departure / 10 AS DECIMAL(28,9)), 6) AS DOUBLE) AS anomaly, p.n_stations
+FROM (SELECT substr(station, 1, 2) AS country_code, year, avg(departure) AS departure, count(*) AS n_stations
+      FROM station_departures GROUP BY 1, 2) p
+JOIN countries c ON c.country_code = p.country_code"""

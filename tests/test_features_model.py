@@ -105,3 +105,28 @@ def test_lag_window_is_one_exchange(spark):
                                   "cell_lat double, cell_lon double, year int, avg_tenths double")
     plan = plan_text(ft.lag_features(cells))
     assert plan.count("Window [") == 1
+
+
+def test_ranking_scores_equal_a_count_of_pairs(spark):
+    rows = [(2001, 1, 0.9), (2001, 0, 0.9), (2001, 0, 0.2), (2001, 1, 0.4), (2001, 0, 0.4), (2001, 0, 0.6), (2002, 0, 0.7)]
+    scored = spark.createDataFrame(rows, "year int, label int, probability double")
+    scored = scored.withColumn("prediction", F.when(F.col("probability") > 0.5, 1.0).otherwise(0.0))
+    found = {r.year: tuple(r)[1:] for r in md.ranking_scores(scored, "year").collect()}
+    pairs = [(p > q) + (p == q) / 2 for _, a, p in rows[:6] for _, b, q in rows[:6] if a == 1 and b == 0]
+    assert found == {2001: (6, 2, 1, 2, sum(pairs) / len(pairs)), 2002: (1, 0, 0, 1, None)}
+    assert tuple(md.ranking_scores(scored.where("year = 0")).first()) == (0, 0, 0, 0, None)
+
+
+def test_backtest_rain_model_and_importances(spark, data_dir):
+    shares = model_jobs.flood_model_feature_importance(spark, data_dir, max_iter=3).collect()
+    assert [(r.feature, r.lag) for r in shares] == [(f"lag{i}", i) for i in range(1, 11)]
+    assert all(r.importance >= 0 for r in shares) and abs(sum(r.importance for r in shares) - 1) < 1e-6
+    years = model_jobs.flood_model_backtest(spark, data_dir, max_iter=3).collect()
+    later = model_jobs.flood_training_set_distinct(spark, data_dir).where("year >= 2011")
+    assert {(r.year, r.n_rows, r.n_floods) for r in years} == {
+        tuple(r) for r in later.groupBy("year").agg(F.count("*"), F.sum("label")).collect()
+    }
+    both = model_jobs.flood_model_with_precipitation(spark, data_dir, max_iter=3).collect()
+    assert [r.features for r in both] == ["temperature", "temperature_precipitation"]
+    assert both[0].n_test == both[1].n_test > 0 and both[0].n_floods == both[1].n_floods
+    assert all(r.true_positives <= r.n_floods and r.false_positives <= r.n_test - r.n_floods for r in both)
