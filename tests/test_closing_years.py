@@ -1,13 +1,14 @@
-"""Streams over made-up readings: years close by the readings alone, and empty results have no rows."""
+"""Streams over made-up readings and floods: stored means and counts, years that close, and empty results."""
 
 from datetime import datetime
 
 import pytest
 
 from hydrotherm.plans import flood_jobs, quality_jobs, storage_jobs
-from hydrotherm.sources.schemas import OBSERVATIONS
+from hydrotherm.sources.keyed_store import stored_table
+from hydrotherm.sources.schemas import FLOODS, OBSERVATIONS
 from hydrotherm.streaming import jobs
-from tests.conftest import reading
+from tests.conftest import flood, reading
 
 STATION = "AX000000001"
 
@@ -44,3 +45,33 @@ def test_no_valid_reading_gives_no_rows(spark, inputs):
     assert storage_jobs.upsert_country_year_temperature(spark, folder).count() == 0
     assert storage_jobs.incremental_cell_lag_features(spark, folder).count() == 0
     assert flood_jobs.flood_archive_upsert(spark, folder).count() == 0
+
+
+def land(spark, folder, batches, schema):
+    for rows in batches:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_country_years_follow_the_stream(spark, tmp_path):
+    countries = spark.createDataFrame([("AX", "Aland"), ("BX", "Borduria")], "country_code string, country string")
+    landing, stations, store, checkpoint = (str(tmp_path / n) for n in ("landing", "stations", "countries", "checkpoint"))
+    run = lambda: jobs.country_year_stream(spark, landing, countries, stations, store, checkpoint, files_per_batch=1).awaitTermination()
+    rows = lambda: {tuple(r) for r in stored_table(spark, store).select("country_code", "year", "avg_temp").collect()}
+    land(spark, landing, [[reading("AX1", "20000101", 10), reading("AX1", "20000102", 30)], [reading("BX1", "20000101", 5), reading("ZX1", "20000101", 5)]], OBSERVATIONS)
+    run()
+    assert rows() == {("AX", 2000, 2.0), ("BX", 2000, 0.5)}
+    # A second station, and a late reading of the first: (40 + 60) / 2 tenths.
+    land(spark, landing, [[reading("AX2", "20000101", 60)], [reading("AX1", "20000103", 80)]], OBSERVATIONS)
+    run()
+    assert rows() == {("AX", 2000, 5.0), ("BX", 2000, 0.5)}
+
+
+def test_flood_counts_follow_the_stream(spark, tmp_path):
+    landing, store, checkpoint = (str(tmp_path / n) for n in ("landing", "store", "checkpoint"))
+    run = lambda: jobs.flood_year_stream(spark, landing, store, checkpoint, files_per_batch=1).awaitTermination()
+    land(spark, landing, [[flood(1, "A", "2000-05-01"), flood(2, "A", "2001/01/01")], [flood(3, "A", "2000-01-01"), flood(4, "A", "unknown")]], FLOODS)
+    run()
+    assert {tuple(r) for r in stored_table(spark, store).collect()} == {(2000, 2), (2001, 1), (None, 1)}
+    land(spark, landing, [[flood(5, "A", None), flood(1, "A", "2000-05-01")]], FLOODS)
+    run()
+    assert {tuple(r) for r in stored_table(spark, store).collect()} == {(2000, 3), (2001, 1), (None, 2)}

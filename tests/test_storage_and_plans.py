@@ -45,10 +45,12 @@ def test_country_year_upsert_equals_full_recompute(spark, data_dir):
     full = temperature_jobs.country_year_table(spark, data_dir)
     merged = storage_jobs.upsert_country_year_temperature(spark, data_dir, cutoff="2010-01-01T00:00:00Z")
     assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, full.collect()))
+    # The same batch under the same name counts once; none of the earlier readings is given again.
     obs = readers.read_input(spark, data_dir, "observations")
+    late = obs.where(F.col("loaded_at") > F.lit("2010-01-01T00:00:00Z").cast("timestamp"))
     path = merged.inputFiles()[0].rsplit("/data-", 1)[0]
-    again = merge_country_years(obs, obs.where(F.col("loaded_at") > F.lit("2010-01-01T00:00:00Z").cast("timestamp")),
-                                temperature_jobs.read_countries(spark, data_dir), path)
+    again = merge_country_years(late, "after 2010-01-01T00:00:00Z", temperature_jobs.read_countries(spark, data_dir),
+                                path.replace("_store", "_totals"), path)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, full.collect()))
 
 
