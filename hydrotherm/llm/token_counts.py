@@ -37,7 +37,9 @@ class PieceCounter:
     def __init__(self, pieces: Iterable[str]):
         self.next: list[dict[str, int]] = [{}, {}]
         ends: set[int] = set()
+        lone_start = False
         for piece in pieces:
+            lone_start |= piece == START
             node, rest = (START_NODE, piece[1:]) if piece.startswith(START) else (INNER_NODE, piece)
             for c in rest:
                 if c not in self.next[node]:
@@ -48,6 +50,9 @@ class PieceCounter:
                 ends.add(node)
         # Where to go on after a mismatch (-1: nowhere) and how many pieces that cuts off.
         self.fail, self.cut = [-1] * len(self.next), [0] * len(self.next)
+        if lone_start:
+            # A word of which no longer piece begins with START spends one piece on START alone.
+            self.fail[START_NODE], self.cut[START_NODE] = INNER_NODE, 1
         level = [START_NODE, INNER_NODE]
         while level:
             below = []

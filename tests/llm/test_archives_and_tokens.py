@@ -66,6 +66,39 @@ def test_piece_counts_equal_plain_longest_match():
             assert automaton.count(w) == longest_match(w, pieces), (w, pieces)
 
 
+def greedy_count(word, pieces):
+    rest, count = "▁" + word, 0
+    while rest:
+        end = next((e for e in range(len(rest), 0, -1) if rest[:e] in pieces), None)
+        if end is None:
+            return 0
+        rest, count = rest[end:], count + 1
+    return count
+
+
+def test_a_lone_word_start_counts_as_a_piece():
+    pieces = {"▁", "▁a", "▁19x", *"0123456789abñoéю中文字很长", "90", "ño", "中文"}
+    automaton = token_counts.PieceCounter(pieces)
+    assert automaton.count("2357") == 5
+    for w in ["1990", "19", "19x0", "año", "ñoño", "éa", "中文字很长", "长中文", "a中文", "ab?", "?"]:
+        assert automaton.count(w) == greedy_count(w, pieces), w
+    draw = random.Random(8)
+    word = lambda most: "".join(draw.choice("abc") for _ in range(draw.randint(1, most)))
+    for _ in range(60):
+        pieces = {"▁"} | {("▁" if draw.random() < 0.5 else "") + word(4) for _ in range(draw.randint(1, 25))}
+        automaton = token_counts.PieceCounter(pieces)
+        for w in [word(12) for _ in range(50)]:
+            assert automaton.count(w) == greedy_count(w, pieces), (w, pieces)
+
+
+@pytest.mark.skipif(not os.path.exists(MODEL), reason="needs the public tokenizer files")
+def test_public_vocabulary_spells_numbers_accents_and_chinese():
+    pieces = set(token_counts.vocabulary_pieces(MODEL))
+    automaton = token_counts.PieceCounter(pieces)
+    for w in ["1990", "3.14", "ñandú", "Élan", "Übermut", "我们在这里学习语言", "house"]:
+        assert automaton.count(w) == greedy_count(w, pieces) > 0, w
+
+
 def test_token_counts_of_odd_texts(spark):
     docs = spark.createDataFrame([(1, None, 0), (2, " \n\t", 0), (3, "ab  a\x0bz", 0), (3, "ab  a\x0bz", 0)], "doc_id long, text string, n_tokens int")
     counted = docs.select("doc_id", token_counts.token_counts(spark, F.col("text"), ["▁a", "b"]).alias("c")).select("doc_id", "c.*")
