@@ -18,6 +18,11 @@ def _columns(docs: DataFrame) -> list:
     return [F.col(f"`{c}`") for c in docs.columns]
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """`docs` with a number for each row in `_row`, stored so that every reader sees the same numbers."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents with a recognised language: those without a text or a single letter go."""
     model = language_id.train(docs)
@@ -28,17 +33,16 @@ def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each near-duplicate group, the one with the smallest doc_id.
 
-    Of rows that repeat a doc_id one stays; rows without a doc_id go.
+    Rows are told apart by number, so unrelated texts stay even if they share
+    a doc_id or have none. A row without a doc_id stands for its group only
+    if no other row does.
     """
-    groups = simhash.near_duplicates(docs.select("doc_id", "text"))
-    first = stored(groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("n")), "representatives")
+    rows = _numbered(docs)
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row").alias("key")
+    groups = simhash.near_duplicates(rows.select(key, "text"), key="key")
+    first = groups.where("key._row = component_id._row").select("key._row")
     # The list of documents that stay grows with the corpus, so it is never broadcast.
-    kept = docs.join(first.select("doc_id").hint("merge"), "doc_id", "left_semi")
-    repeated = first.where("n > 1").select("doc_id")
-    if not repeated.isEmpty():
-        once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-        kept = kept.join(repeated, "doc_id", "left_anti").union(once)
-    return kept.select(*_columns(docs))
+    return rows.join(first.hint("merge"), "_row", "left_semi").select(*_columns(docs))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -61,9 +65,10 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The training mix: each document as often as its source's weight asks for, numbered by `copy` from 1."""
-    taken = mixing.mix(docs).where("taken > 0").groupBy("doc_id").agg(F.max(F.expr("cast(taken / size as int)")).alias("_copies"))
+    rows = _numbered(docs)
+    taken = mixing.mix(rows, row="_row").where("taken > 0").select("_row", F.expr("cast(taken / size as int)").alias("_copies"))
     # Like the documents themselves, the list of those taken is never broadcast.
-    mixed = docs.join(taken.hint("merge"), "doc_id")
+    mixed = rows.join(taken.hint("merge"), "_row")
     return mixed.select(*_columns(docs), F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("copy"))
 
 

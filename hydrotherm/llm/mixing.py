@@ -100,18 +100,22 @@ def _plan_source(group: pd.DataFrame) -> pd.DataFrame:
     return group[["source", "size"]].assign(source_size=total, target=group["target"], whole=whole, extra=extra)
 
 
-def mix(docs: DataFrame, source: str = "source", text: str = "text", key: str = "doc_id", seed: int = 5, buckets: int = 1 << 12) -> DataFrame:
+def mix(docs: DataFrame, source: str = "source", text: str = "text", key: str = "doc_id", seed: int = 5, buckets: int = 1 << 12, row: str | None = None) -> DataFrame:
     """(key, size, source, source_size, target, taken) for every row of `docs`.
 
     size counts words (null text: 0) and taken the words that the mix takes of
     the document, repeats counted. Documents of one length and source are
     chosen in hash order: whole hash buckets first, then single documents of
     one bucket, so that a length shared by very many documents is never sorted
-    in one task. Documents without words are never taken.
+    in one task. Documents without words are never taken. `row` names a column
+    that tells rows apart whose keys are equal or null, and is returned too.
     """
     size = F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long")
     draw = F.xxhash64(F.col(key), F.lit(seed))
-    rows = stored(docs.select(F.col(key).alias("k"), F.col(source).alias("source"), size.alias("size"), draw.alias("h")), "sizes")
+    if row:
+        draw = F.when(F.col(key).isNull(), F.xxhash64(F.col(text), F.lit(seed))).otherwise(draw)
+    own = [row] if row else []
+    rows = stored(docs.select(F.col(key).alias("k"), F.col(source).alias("source"), size.alias("size"), draw.alias("h"), *own), "sizes")
     rows = rows.withColumn("b", F.pmod("h", F.lit(buckets)))
     cells = stored(rows.groupBy("source", "size", "b").agg(F.count("*").alias("n")), "length-counts")
     counts = cells.groupBy("source", "size").agg(F.sum("n").alias("n"))
@@ -130,13 +134,13 @@ def mix(docs: DataFrame, source: str = "source", text: str = "text", key: str =
     cells = cells.alias("c").join(plan.alias("p"), same("c", "p", ("source", "source"), ("size", "size")))
     cells = stored(cells.select("c.source", "c.size", "b", "n", "source_size", "target", "whole", (F.col("extra") - F.col("before")).alias("room")), "plan")
     joined = rows.alias("r").join(cells.alias("c"), same("r", "c", ("source", "source"), ("size", "size"), ("b", "b")))
-    joined = joined.select("k", "r.size", "r.source", "source_size", "target", "whole", "room", "n", "h", "r.b")
+    joined = joined.select("k", "r.size", "r.source", "source_size", "target", "whole", "room", "n", "h", "r.b", *own)
     cut = (F.col("room") > 0) & (F.col("room") < F.col("n"))
     even = joined.where(~cut).withColumn("more", F.when(F.col("room") > 0, 1).otherwise(0))
-    rank = F.row_number().over(Window.partitionBy("source", "size", "b").orderBy("h", "k"))
+    rank = F.row_number().over(Window.partitionBy("source", "size", "b").orderBy("h", "k", *own))
     split = joined.where(cut).withColumn("more", F.when(rank <= F.col("room"), 1).otherwise(0))
     taken = ((F.col("whole") + F.col("more")) * F.col("size")).alias("taken")
-    return even.union(split).select(F.col("k").alias(key), "size", "source", "source_size", "target", taken)
+    return even.union(split).select(F.col("k").alias(key), "size", "source", "source_size", "target", taken, *own)
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
