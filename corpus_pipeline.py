@@ -24,8 +24,11 @@ def _numbered(docs: DataFrame) -> DataFrame:
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents with a recognised language: those without a text or a single letter go."""
+    """Keep documents with a recognised language: those without a text or a single letter go, labels or not."""
     model = language_id.train(docs)
+    if not model.languages:
+        # Without a single label there is no language to tell apart.
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     named = docs.select(*_columns(docs), language_id.language_of(spark, model, F.col("text")).alias("_language"))
     return named.where(F.col("_language.lang_pred") != language_id.UNDETERMINED).select(*_columns(docs))
 
