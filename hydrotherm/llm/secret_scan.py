@@ -20,8 +20,11 @@ KINDS = [
     ("access", r"AKIA[A-Z0-9]{14,}", 0, 18),
     ("hex", r"[0-9a-f]{16,}", 0, 16),
 ]
-CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+# Shorter strings score too little to stand out, and dates with an hour have 13 characters. Numbers count from 20 digits on.
+CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}|(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{14,}"
 IDENTIFIER = r"[A-Za-z_][A-Za-z0-9_-]{5,}"
+# Runs in order are as ordinary as identifiers, but rare in a sample of documents.
+ORDERED = ["abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"]
 CODES = 128
 SPAN = "array<struct<start:int,kind_order:int,end:int,kind:string>>"
 
@@ -46,7 +49,7 @@ def _spans(text: Column, found: Column, pattern: str, keep, order: int, kind: st
 
 
 def labelled_strings(docs: DataFrame, text: str = "text", sample: int = 2000, seed: int = 11) -> DataFrame:
-    """Training strings (value, random): seeded digests in usual encodings, and identifiers from about `sample` documents."""
+    """Training strings (value, random): seeded digests in usual encodings; ordered runs, and identifiers from about `sample` documents."""
     spark = docs.sparkSession
     digest = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("id").cast("string")), 256)
     code = F.base64(F.unhex(digest))
@@ -58,7 +61,8 @@ def labelled_strings(docs: DataFrame, text: str = "text", sample: int = 2000, se
     for _, pattern, _, _ in KINDS:
         plain = F.regexp_replace(plain, pattern, " ")
     words = chosen.select(F.explode(F.regexp_extract_all(plain, F.lit(IDENTIFIER), F.lit(0))).alias("value"))
-    return random.union(words.select("value", F.lit(False)))
+    ordered = spark.range(100).select(F.explode(F.array(*map(F.lit, ORDERED))).alias("value"), F.lit(False))
+    return random.union(ordered).union(words.select("value", F.lit(False)))
 
 
 def train(strings: DataFrame, smoothing: float = 0.5) -> list[float]:
