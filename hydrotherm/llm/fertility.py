@@ -21,8 +21,9 @@ from .common import arrow_column, split_words, stored
 
 SYMBOLS = b"#*$%&|<>"
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_tokens", "n_byte_tokens"]
-# How far from the middle half a measure may lie, in widths of that half, and the least width it counts with.
-MEASURES = {"chars_per_token": 0.2, "byte_share": 0.02, "token_entropy": 0.05}
+# The least width that the middle half of a measure counts with. Ordinary prose spreads wider than this in characters
+# per token and in entropy; the floor is for a middle half without any width, as byte tokens mostly have.
+MEASURES = {"chars_per_token": 0.02, "byte_share": 0.02, "token_entropy": 0.05}
 
 
 def repeated_words(ids: np.ndarray, span: int = 3) -> int:
@@ -99,7 +100,7 @@ def measures(spark: SparkSession, text: Column, model_path: str) -> Column:
     return arrow_column(lambda: _measurer(shared.value), schema)(text)
 
 
-def judge(docs: DataFrame, model_path: str, key: str = "doc_id", text: str = "text", language: str = "lang", reach: float = 4.0) -> DataFrame:
+def judge(docs: DataFrame, model_path: str, key: str = "doc_id", text: str = "text", language: str = "lang", reach: float = 3.0) -> DataFrame:
     """Measures and verdict for every row of `docs`.
 
     base_failed marks texts of under 50 words or of which over half the words

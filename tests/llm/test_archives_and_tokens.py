@@ -125,3 +125,16 @@ def test_quality_counts_equal_plain_counting(spark):
         assert tuple(rows[i][c] for c in fertility.COUNTS[:5]) == want
         assert rows[i]["base_failed"] == (len(words) < 50 or 2 * len(hit) > len(words))
     assert fertility.judge(docs.where("false"), MODEL).count() == 0
+
+
+@pytest.mark.skipif(not os.path.exists(MODEL), reason="needs the public tokenizer files")
+def test_texts_off_their_language_are_rejected(spark):
+    draw = random.Random(9)
+    words = "the house stands near river and people walk along its green banks every morning while children play under old trees".split()
+    made_up = lambda: "".join(draw.choice("bcdfghjklmnpqrstvwxz") for _ in range(5))
+    # Made-up texts: ordinary ones, and some in which one word of fifteen is a jumble of letters.
+    text = lambda junk: " ".join(made_up() if junk and k % 15 == 0 else draw.choice(words) for k in range(300))
+    docs = spark.createDataFrame([(i, text(i >= 80), "en") for i in range(88)], "doc_id long, text string, lang string")
+    rows = fertility.judge(docs, MODEL).collect()
+    assert not any(r["base_failed"] for r in rows)
+    assert {r["doc_id"] for r in rows if r["kept"]} == set(range(80))
