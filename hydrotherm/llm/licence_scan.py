@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .common import stored
-from .licences import LICENCE_NOTICES, LICENCE_TEXTS
+from .licences import LICENCE_DIGESTS, LICENCE_NOTICES, LICENCE_TEXTS
 
 COPYRIGHT_LINE = r"(?m)^[\s#*/;-]*(?:copyright[ \t]*(?:\(c\)|©|[0-9<\[])|\(c\)|©)[^\n]*$"
 # Spellings that count as the same, in canonical form.
@@ -41,8 +41,20 @@ def known_digests(spark: SparkSession, texts: list[tuple[str, str]]) -> DataFram
     return named.select("license", F.length("c").alias("length"), F.sha2("c", 256).alias("digest")).dropDuplicates(["digest"])
 
 
+def whole_licences(spark: SparkSession, texts: list[tuple[str, str]], digests: dict[str, list[str]]) -> DataFrame:
+    """(digest, license) of licences known by their text or by the digests of its canonical form."""
+    rows = json.dumps([{"digest": d, "license": name} for name, own in digests.items() for d in own])
+    listed = spark.range(1).select(F.explode(F.from_json(F.lit(rows), "array<struct<digest:string,license:string>>")).alias("t")).select("t.*")
+    return known_digests(spark, texts).select("digest", "license").union(listed).dropDuplicates(["digest"])
+
+
 def find_licences(
-    docs: DataFrame, texts: list[tuple[str, str]] = LICENCE_TEXTS, notices: list[tuple[str, str]] = LICENCE_NOTICES, key: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    texts: list[tuple[str, str]] = LICENCE_TEXTS,
+    notices: list[tuple[str, str]] = LICENCE_NOTICES,
+    digests: dict[str, list[str]] = LICENCE_DIGESTS,
+    key: str = "doc_id",
+    text: str = "text",
 ) -> DataFrame:
     """For every row of `docs`: key, digest of its canonical text, license and notices.
 
@@ -59,7 +71,7 @@ def find_licences(
     rows = stored(lines.select("k", F.sha2(F.array_join("lines", " "), 256).alias("digest"), F.transform(short, lambda line: F.sha2(line, 256)).alias("short")), "canonical")
     named = rows.select("k", F.col("digest").alias("d"), F.explode("short").alias("digest")).join(known, "digest")
     named = named.groupBy("k", "d").agg(F.sort_array(F.collect_set("license")).alias("notices"))
-    whole = rows.select("k", "digest").join(known_digests(spark, texts).select("digest", "license"), "digest", "left")
+    whole = rows.select("k", "digest").join(whole_licences(spark, texts, digests), "digest", "left")
     same = whole["k"].eqNullSafe(named["k"]) & (whole["digest"] == named["d"])
     return whole.join(named, same, "left").select(
         whole["k"].alias(key), "digest", "license", F.coalesce("notices", F.array().cast("array<string>")).alias("notices")
