@@ -66,6 +66,17 @@ def arrow_column(make: Callable[[], Callable], schema: str, arrow_type: pa.DataT
     return F.arrow_udf(run, schema).asNondeterministic()
 
 
+def by_slices(work: Callable[[pa.Array], pa.Array], room: int = 4 << 20) -> Callable[[pa.Array], pa.Array]:
+    """`work` applied to slices of about `room` bytes of text, so that a batch of long texts never needs much memory at once."""
+
+    def run(texts: pa.Array) -> pa.Array:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+        starts = [0, *(np.flatnonzero(np.diff(ends // room)) + 1).tolist(), len(texts)]
+        return pa.concat_arrays([work(texts.slice(a, b - a)) for a, b in zip(starts, starts[1:]) if b > a or len(texts) == 0])
+
+    return run
+
+
 def split_words(texts: pa.Array, lower: bool = True) -> tuple[pa.Array, np.ndarray]:
     """Words of a batch of texts in one array, and where each text's words begin and the last ends; `lower` folds A-Z."""
     texts = pc.fill_null(texts, "")
