@@ -24,13 +24,13 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import arrow_column, by_slices, split_words, stored
+from .common import arrow_column, by_slices, discard, save, split_words, stored
 from .components import components
 
 SHINGLE = 5
 # Similarity as a fraction: NEAR / OF.
 NEAR, OF = 4, 5
-# Sets of up to WHOLE shingles are kept whole, of others a quarter.
+# Of a set's lowest hashes a quarter is compared first, but at least WHOLE.
 WHOLE = 256
 # Larger sets never enumerate subsets.
 MOST_ENUMERATED = 24
@@ -173,45 +173,55 @@ def similar(pairs: DataFrame, whole: DataFrame, room: int = 512) -> DataFrame:
     return stored(sized.where(OF * F.col("common") >= NEAR * (F.col("sizes") - F.col("common"))).select("a", "b"), "similar")
 
 
-def _may_match(a: str, b: str) -> Column:
-    return (OF * F.col(a) >= NEAR * F.col(b)) & (OF * F.col(b) >= NEAR * F.col(a))
+def _may_match(a: Column, b: Column) -> Column:
+    """Whether sets that meet in a list can be similar, from their sizes `n` and how many rarer shingles each has (`at`).
+
+    The first shingle that two complete sets have in common has only shingles
+    before it that the other set lacks.
+    """
+    spare = lambda x, y: OF * x["n"] - NEAR * y["n"]
+    missed = lambda x, y: (NEAR + OF) * x["at"] <= spare(x, y)
+    return (spare(a, b) >= 0) & (spare(b, a) >= 0) & ((missed(a, b) & missed(b, a)) | (F.greatest(a["n"], b["n"]) > WHOLE))
 
 
 def rare_shingles(rows: DataFrame) -> DataFrame:
-    """(row, n, rare) of the rows that share enough of their lowest hashes: those that need a list, rarest first, with their counts."""
+    """(row, n, share, rare) of the rows that share enough of their lowest hashes: that share, and those that need a list, rarest first, with their counts."""
     tokens = rows.select("row", F.explode("low").alias("h"))
     counts = stored(tokens.groupBy("h").agg(F.count("*").alias("entries")).where("entries > 1"), "shared-shingles")
     total = rows.agg(F.coalesce(F.sum(F.size("low")), F.lit(0))).first()[0]
     shared = attach(tokens, counts, "h", total).groupBy("row").agg(F.sort_array(F.collect_list(F.struct(F.col("entries").alias("f"), "h"))).alias("shared"))
     found = shared.join(rows.select("row", "n").hint("merge"), "row").withColumn("needed", _needed(F.col("n")))
-    return found.where("size(shared) >= needed").select("row", "n", F.expr("slice(shared, 1, size(shared) - needed + 1)").alias("rare"))
+    return found.where("size(shared) >= needed").select(
+        "row", "n", (F.size("shared") / _head(F.col("n"))).alias("share"), F.expr("slice(shared, 1, size(shared) - needed + 1)").alias("rare")
+    )
 
 
 def heavy_links(lists: DataFrame, whole: DataFrame, limit: int, room: int = 4096) -> DataFrame:
-    """Links that connect all similar sets of which one has more than `limit` shingles; `lists` is stored and holds (h, set, n).
-
-    First every set of a list is compared with the list's first one. Sets that this
-    connects need no comparison with each other, so a large group of near copies
-    costs each a few comparisons. In lists where several groups are left, the sets
-    outside the largest group are compared with all others.
+    """Links that connect all similar sets of which one has more than `limit` shingles; `lists` is stored and holds (h, set).
+
+    `set` is a struct of share, id, n and at. First every set of a list is compared
+    with the one that shares most of its shingles with others, which in a group of
+    near copies is the text that they were made from. Sets that this connects need
+    no comparison with each other, so a large group costs each a few comparisons.
+    In lists where several groups are left, the sets outside the largest group are
+    compared with all others.
     """
-    total = lists.count()
-    heavy = (F.col("n") > limit) | (F.col("m") > limit)
-    first = lists.groupBy("h").agg(F.min(F.struct("set", "n")).alias("first"), F.count("*").alias("entries")).where("entries > 1")
-    pairs = attach(lists, first, "h", total).select(F.col("first.set").alias("a"), F.col("first.n").alias("m"), F.col("set").alias("b"), "n")
-    near = similar(pairs.where((F.col("a") != F.col("b")) & heavy & _may_match("m", "n")).select("a", "b").distinct(), whole)
+    total, a, b = lists.count(), F.col("a"), F.col("b")
+    possible = ((a["n"] > limit) | (b["n"] > limit)) & _may_match(a, b)
+    ids = lambda pairs: pairs.where(possible).select(a["id"].alias("a"), b["id"].alias("b")).distinct()
+    first = lists.groupBy("h").agg(F.max("set").alias("a"), F.count("*").alias("entries")).where("entries > 1")
+    near = similar(ids(attach(lists.withColumnRenamed("set", "b"), first, "h", total).where(a["id"] != b["id"])), whole)
     groups = components(near)
-    placed = lists.join(groups, lists.set == groups.node, "left").select("h", "set", "n", F.coalesce("root", "set").alias("root"))
+    placed = lists.join(groups, lists.set.id == groups.node, "left").select("h", "set", F.coalesce("root", "set.id").alias("root"))
     placed = stored(placed, "placed-lists")
     per_root = placed.groupBy("h", "root").agg(F.count("*").alias("size"))
     mixed = per_root.groupBy("h").agg(F.max(F.struct("size", "root")).alias("top"), F.count("*").alias("roots"), F.sum("size").alias("entries")).where("roots > 1")
     mixed = mixed.select("h", "entries", F.col("top.root").alias("top"), F.ceil(F.col("entries") / room).cast("int").alias("parts"))
     left = stored(attach(placed, mixed, "h", total), "mixed-lists")
-    others = left.select("h", F.pmod(F.xxhash64("set"), F.col("parts")).cast("int").alias("part"), F.col("set").alias("b"), "n", F.col("root").alias("other"))
-    few = left.where("root != top").select("h", F.col("set").alias("a"), F.col("n").alias("m"), "root", "top", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-    apart = (F.col("root") != F.col("other")) & ((F.col("other") == F.col("top")) | (F.col("a") < F.col("b")))
-    rest = few.join(others, ["h", "part"]).where(apart & heavy & _may_match("m", "n")).select("a", "b").distinct()
-    return near.union(similar(rest, whole))
+    others = left.select("h", F.pmod(F.xxhash64("set.id"), F.col("parts")).cast("int").alias("part"), F.col("set").alias("b"), F.col("root").alias("other"))
+    few = left.where("root != top").select("h", F.col("set").alias("a"), "root", "top", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    apart = (F.col("root") != F.col("other")) & ((F.col("other") == F.col("top")) | (a["id"] < b["id"]))
+    return near.union(similar(ids(few.join(others, ["h", "part"]).where(apart & possible)), whole))
 
 
 def jaccard_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -228,22 +238,30 @@ def jaccard_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     # Equal rows are interchangeable, so a row is found again by digests of its key and text.
     marks = [F.xxhash64("k", "t").alias("m1"), F.xxhash64("t", "k", F.lit(1)).alias("m2")]
     summary = arrow_column(lambda: by_slices(_summaries), "n long, d1 long, d2 long, low array<long>")
-    rows = stored(named.select("k", *marks, summary(F.col("t")).alias("s")).select("k", "m1", "m2", "s.*").withColumn("row", F.monotonically_increasing_id()), "shingle-heads")
+    summed = named.select("k", *marks, summary(F.col("t")).alias("s")).select("k", "m1", "m2", "s.*").withColumn("row", F.monotonically_increasing_id())
+    path = save(summed, "shingle-heads")
+    heads = spark.read.schema(summed.schema).parquet(path)
+    rows = stored(heads.drop("low"), "rows")
+    small = stored(heads.where(F.col("n").between(1, MOST_ENUMERATED)).select(F.col("row").alias("set"), "n", "low"), "small-sets")
     sets = stored(rows.where("n > 0").groupBy("d1", "d2", "n").agg(F.min(F.struct("row", "m1", "m2")).alias("at"), F.min("k").alias("name")), "distinct-sets")
     firsts = sets.select(F.col("at.row").alias("row"))
-    rare = rare_shingles(rows.where("n > 0")).join(firsts.hint("merge"), "row", "left_semi")
+    rare = rare_shingles(heads.where("n > 0")).join(firsts.hint("merge"), "row", "left_semi")
     rare = stored(rare.withColumnRenamed("row", "set"), "rare-shingles")
+    # The heads are the largest table, and nothing below reads them.
+    discard(spark, path)
     scanned = F.aggregate("rare", F.lit(0).cast("long"), lambda acc, x: acc + x["f"])
     sizes = rare.where(F.col("n") <= MOST_ENUMERATED).groupBy("n").agg(F.count("*"), F.sum(scanned)).collect()
     limit = boundary({r[0]: (r[1], r[2]) for r in sizes})
-    lists = rare.where(F.col("n") * OF >= (limit + 1) * NEAR).select("set", "n", F.explode("rare.h").alias("h"))
-    lists = stored(lists, "lists")
+    # Shingles that a set shares with no other come before all that are in a list.
+    entry = F.struct("share", F.col("set").alias("id"), "n", (F.round((1 - F.col("share")) * F.least("n", F.lit(WHOLE))).cast("int") + F.col("at")).alias("at"))
+    lists = rare.where(F.col("n") * OF >= (limit + 1) * NEAR).select("set", "n", "share", F.posexplode("rare.h").alias("at", "h"))
+    lists = stored(lists.select("h", entry.alias("set")), "lists")
     # Complete sets of what the lists hold and of the small ones, from their texts.
     wanted = rare.select("set").join(sets.select(F.col("at.row").alias("set"), "at.m1", "at.m2").hint("merge"), "set")
     complete = arrow_column(lambda: by_slices(lambda texts: pa.array([s.tobytes() for s in shingle_sets(texts)], pa.binary())), "binary")
     texts = named.select("t", *marks).join(wanted.hint("merge"), ["m1", "m2"]).dropDuplicates(["set"])
     whole = stored(texts.select("set", complete(F.col("t")).alias("hashes")), "sets")
-    small = rows.where(F.col("n").between(1, limit)).select(F.col("row").alias("set"), "n", "low").join(rare.select("set"), "set", "left_semi")
+    small = small.where(F.col("n") <= limit).join(rare.select("set"), "set", "left_semi")
     roots = components(similar(light_links(small, limit), whole).union(heavy_links(lists, whole, limit)))
     rooted = sets.join(roots, sets["at.row"] == roots.node, "left").select("d1", "d2", "n", "name", F.coalesce("root", "at.row").alias("root"))
     names = rooted.groupBy("root").agg(F.min("name").alias("component_id"))
