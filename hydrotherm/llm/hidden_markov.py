@@ -28,7 +28,6 @@ ENDINGS = 4096
 # A word is common when it makes up at least one in COMMON of all tokens, so there are at most COMMON such words.
 COMMON = 1 << 20
 OWN_CLASS = 1 << 13
-PIECE = 512
 ENCODED = "n_tokens long, known long, base double, within double, classes binary, rare array<binary>"
 
 
@@ -136,12 +135,13 @@ class Chain:
         return Chain(np.full(states, 1 / states), move, emit / emit.sum(0))
 
 
-def _groups(sequences: list[np.ndarray], room: int) -> Iterator[tuple[list[int], np.ndarray, np.ndarray]]:
+def _groups(sequences: list[np.ndarray], room: int, lanes: int = 1 << 20) -> Iterator[tuple[list[int], np.ndarray, np.ndarray]]:
     """Sequences of similar length side by side, longest first: their numbers, a step-by-sequence table, and how many reach each step."""
     order = sorted(range(len(sequences)), key=lambda i: -len(sequences[i]))
     while order:
         longest = len(sequences[order[0]])
-        part, order = order[: max(1, room // longest)], order[max(1, room // longest) :]
+        size = min(lanes, max(1, room // longest))
+        part, order = order[:size], order[size:]
         lengths = np.array([len(sequences[i]) for i in part])
         table = np.zeros((longest, len(part)), np.uint16)
         for k, i in enumerate(part):
@@ -164,34 +164,51 @@ def log_likelihood(chain: Chain, sequences: list[np.ndarray], room: int = 1 << 2
     return out
 
 
-def expected_counts(chain: Chain, sequences: list[np.ndarray], room: int = 1 << 18) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Expected starts, transitions and emissions of the sequences (forward and backward recursion)."""
+def expected_counts(
+    chain: Chain, sequences: list[np.ndarray], room: int = 1 << 24, lanes: int = 2048, block: int = 128
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Expected starts, transitions and emissions of whole sequences (forward and backward recursion).
+
+    The forward state is kept at the start of every `block` steps only; each
+    block is computed anew on the way back, so memory does not grow with the
+    states of a long sequence.
+    """
     k = len(chain.start)
     ones = np.ones(k)
     starts, moves, emits = np.zeros(k), np.zeros((k, k)), np.zeros(chain.emit.shape)
-    for part, table, alive in _groups(sequences, room):
-        states, scaled = [], []
-        ahead = np.broadcast_to(chain.start, (len(part), k))
+
+    def forward(last: np.ndarray | None, table: np.ndarray, alive: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """State after each step, and the emissions over the same scale."""
         for step, n in zip(table, alive):
             emit = chain.emit.take(step[:n], 0)
-            state = ahead[:n] * emit
+            state = (chain.start if last is None else last[:n] @ chain.move) * emit
             scale = (state @ ones)[:, None]
-            states.append(state / scale)
-            scaled.append(emit / scale)
-            ahead = states[-1] @ chain.move
-        behind, seen = np.ones((len(part), k)), [None] * len(alive)
-        for t in range(len(alive) - 1, -1, -1):
-            n = alive[t]
-            seen[t] = states[t] * behind[:n]
-            if t:
-                back = scaled[t] * behind[:n]
-                moves += states[t - 1][:n].T @ back
-                behind[:n] = back @ chain.move.T
+            last = state / scale
+            yield last, emit / scale
+
+    for part, table, alive in _groups(sequences, room, lanes):
+        blocks = [slice(t, t + block) for t in range(0, len(alive), block)]
+        marks: list[np.ndarray | None] = [None]
+        for b in blocks[:-1]:
+            for last, _ in forward(marks[-1], table[b], alive[b]):
+                pass
+            marks.append(last)
+        behind = np.ones((len(part), k))
+        for b, mark in zip(reversed(blocks), reversed(marks)):
+            states, scaled = zip(*forward(mark, table[b], alive[b]))
+            before, seen = [mark, *states[:-1]], [None] * len(states)
+            for t in range(len(states) - 1, -1, -1):
+                n = len(states[t])
+                seen[t] = states[t] * behind[:n]
+                if before[t] is not None:
+                    back = scaled[t] * behind[:n]
+                    moves += before[t][:n].T @ back
+                    behind[:n] = back @ chain.move.T
+            gamma = np.concatenate(seen)
+            at = np.concatenate([step[:n] for step, n in zip(table[b], alive[b])])
+            for s in range(k):
+                emits[:, s] += np.bincount(at, gamma[:, s], len(emits))
         starts += seen[0].sum(0)
-        gamma = np.concatenate(seen)
-        at = np.concatenate([step[:n] for step, n in zip(table, alive)])
-        for s in range(k):
-            emits[:, s] += np.bincount(at, gamma[:, s], len(emits))
     return starts, moves * chain.move, emits
 
 
@@ -202,8 +219,7 @@ def _sequences(column: pa.Array) -> list[np.ndarray]:
 def baum_welch(encoded: DataFrame, chain: Chain, rounds: int = 3, prior: float = 1.0) -> Chain:
     """Re-estimate a chain from all rows of `encoded` (column classes).
 
-    Expected counts leave each task once and are added up by Spark. For
-    training alone, long texts are cut into pieces of PIECE tokens.
+    Expected counts of whole texts leave each task once and are added up by Spark.
     """
     k, sc = len(chain.start), encoded.sparkSession.sparkContext
     names = [f"s{i}" for i in range(k)]
@@ -214,8 +230,7 @@ def baum_welch(encoded: DataFrame, chain: Chain, rounds: int = 3, prior: float =
         def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = None
             for batch in batches:
-                pieces = [s[i : i + PIECE] for s in _sequences(batch.column(0)) for i in range(0, len(s), PIECE)]
-                found = expected_counts(shared.value, pieces)
+                found = expected_counts(shared.value, _sequences(batch.column(0)))
                 sums = found if sums is None else tuple(a + b for a, b in zip(sums, found))
             if sums is not None:
                 table = np.vstack([sums[0][None], sums[1], sums[2]])

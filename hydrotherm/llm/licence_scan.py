@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from .common import stored
 from .licences import LICENCE_DIGESTS, LICENCE_NOTICES, LICENCE_TEXTS
 
-COPYRIGHT_LINE = r"(?m)^[\s#*/;-]*(?:copyright[ \t]*(?:\(c\)|©|[0-9<\[])|\(c\)|©)[^\n]*$"
+COPYRIGHT_LINE = r"(?m)^[ \t\x0B\f\r#*/;-]*+(?:copyright[ \t]*(?:\(c\)|©|[0-9<\[])|\(c\)|©)[^\n]*$"
 # Spellings that count as the same, in canonical form.
 SPELLINGS = [
     ("licence", "license"), ("sub license", "sublicense"), ("non infringement", "noninfringement"), ("organisation", "organization"),

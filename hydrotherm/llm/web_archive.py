@@ -1,8 +1,8 @@
 """Web archives of individually compressed records with a shared dictionary.
 
-An archive file starts with a skippable Zstandard frame that holds a dictionary built
-from the file's own records; every WARC record follows as a frame of its own, so a
-reader can start at any record. Pages whose payload was archived before are written as
+Every archive file starts with a skippable Zstandard frame that holds a dictionary, built
+once from records of the whole table; every WARC record follows as a frame of its own, so
+a reader can start at any record. Pages whose payload was archived before are written as
 revisit records without it.
 
 Archive files are written by tasks, and each task reports its files only when it
@@ -31,6 +31,7 @@ from .common import stored
 DICTIONARY_FRAME = 0x184D2A5D
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD = "urn:page:"
+HEAD_BYTES = 500
 READ_SCHEMA = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
 
 
@@ -71,33 +72,55 @@ def read_record(record: bytes) -> dict:
     }
 
 
-def build_dictionary(records: list[bytes], size: int = 1 << 15) -> zstandard.ZstdCompressionDict | None:
-    """Dictionary trained on records; None when they are too few or too small to train on."""
+def build_dictionary(records: list[bytes], size: int = 1 << 15) -> bytes:
+    """Dictionary trained on records; where they are too few or too small to train on, their own text serves as one."""
     try:
-        return zstandard.train_dictionary(size, records, k=200, d=8)
+        return zstandard.train_dictionary(size, records, k=200, d=8).as_bytes()
     except zstandard.ZstdError:
-        return None
+        return b"".join(records)[:size]
+
+
+def sample_records(pages: DataFrame, sample_bytes: int, when: str) -> list[bytes]:
+    """Records of about `sample_bytes` in all, from pages drawn by a hash over the whole table, so that reruns draw the same."""
+    payload = F.coalesce(F.col("html"), F.lit(""))
+    known = pages.select("page_id", "url", payload.cast("binary").alias("payload"), F.xxhash64("url", payload).alias("draw"))
+    # A record's head is about as long as HEAD_BYTES.
+    total = known.agg(F.coalesce(F.sum(F.octet_length("payload") + HEAD_BYTES), F.lit(0))).first()[0]
+    share = min(1.0, sample_bytes / max(total, 1))
+    drawn = known.where(F.pmod("draw", F.lit(1 << 30)) < share * (1 << 30))
+    records, size = [], 0
+    for row in drawn.orderBy("draw", "page_id").toLocalIterator():
+        records.append(write_record(row["page_id"], row["url"], bytes(row["payload"]), None, when))
+        size += len(records[-1])
+        if size > 2 * sample_bytes:
+            break
+    if not records:
+        # A small share of a small table can miss every page.
+        records = [write_record(r["page_id"], r["url"], bytes(r["payload"]), None, when) for r in known.orderBy("draw", "page_id").limit(1).collect()]
+    return records
 
 
 class ArchiveFile:
     """One archive file being written."""
 
-    def __init__(self, folder: str, sample: list[bytes], level: int):
+    def __init__(self, folder: str, words: bytes, level: int):
         system, path = fs.FileSystem.from_uri(folder)
         system.create_dir(path, recursive=True)
         name = f"{uuid.uuid4().hex}.warc.zst"
         self.path, self.records, self.out = f"{folder}/{name}", 0, system.open_output_stream(f"{path}/{name}", compression=None)
-        words = build_dictionary(sample)
-        self.compressor = zstandard.ZstdCompressor(level=level, dict_data=words)
-        if words is not None:
-            self.out.write(struct.pack("<II", DICTIONARY_FRAME, len(words.as_bytes())) + words.as_bytes())
+        self.compressor = zstandard.ZstdCompressor(level=level, dict_data=zstandard.ZstdCompressionDict(words))
+        self.out.write(struct.pack("<II", DICTIONARY_FRAME, len(words)) + words)
+
+    @property
+    def size(self) -> int:
+        return self.out.tell()
 
     def write(self, record: bytes) -> None:
         self.out.write(self.compressor.compress(record))
         self.records += 1
 
     def close(self) -> tuple[str, int, int]:
-        size = self.out.tell()
+        size = self.size
         self.out.close()
         return self.path, self.records, size
 
@@ -127,8 +150,9 @@ def write_archives(pages: DataFrame, folder: str, sample_bytes: int = 1 << 22, f
     Null html is an empty payload. Of pages with equal payloads, the one with
     the smallest page_id is a response and the others revisit it; pages without
     a page_id never become the response that others refer to. Rows that repeat
-    the response's page_id are responses too. A dictionary is built from the
-    first `sample_bytes` of each file's records, in the order in which they arrive.
+    the response's page_id are responses too. One dictionary is built from about
+    `sample_bytes` of records of the whole table and starts every file, however
+    few records it holds. An empty table gives no file.
     """
     when = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col("html"), F.lit(""))
@@ -137,29 +161,17 @@ def write_archives(pages: DataFrame, folder: str, sample_bytes: int = 1 << 22, f
     refers_to = F.when(~F.col("page_id").eqNullSafe(F.col("first")), F.col("first")).alias("refers_to")
     planned = rows.join(first, "digest", "left").select("page_id", "url", "payload", refers_to)
 
+    words = pages.sparkSession.sparkContext.broadcast(build_dictionary(sample_records(pages, sample_bytes, when)))
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size, file, done = [], 0, None, []
+        file, done = None, []
         for batch in batches:
             for row in zip(*[c.to_pylist() for c in batch.columns]):
-                record = write_record(*row, when)
-                size += len(record)
-                if file:
-                    file.write(record)
-                else:
-                    waiting.append(record)
-                if (file and size > file_bytes) or (not file and size > sample_bytes):
-                    if file:
-                        done.append(file.close())
-                        file, size = None, 0
-                    else:
-                        file = ArchiveFile(folder, waiting, level)
-                        for r in waiting:
-                            file.write(r)
-                        waiting = []
-        if waiting:
-            file = ArchiveFile(folder, waiting, level)
-            for r in waiting:
-                file.write(r)
+                file = file or ArchiveFile(folder, words.value, level)
+                file.write(write_record(*row, when))
+                if file.size > file_bytes:
+                    done.append(file.close())
+                    file = None
         if file:
             done.append(file.close())
         yield pa.RecordBatch.from_arrays([pa.array([d[i] for d in done], t) for i, t in enumerate((pa.string(), pa.int64(), pa.int64()))], ["path", "records", "bytes"])

@@ -32,7 +32,7 @@ def test_archives_give_back_every_page(spark, tmp_path):
 
 def test_archive_files_start_with_their_dictionary(tmp_path):
     records = [web_archive.write_record(i, "http://a.example", f"<p>page {i} {random.Random(i).random()}</p>".encode() * 9, None, "2020-01-01T00:00:00Z") for i in range(200)]
-    file = web_archive.ArchiveFile(f"file://{tmp_path}", records, 3)
+    file = web_archive.ArchiveFile(f"file://{tmp_path}", web_archive.build_dictionary(records), 3)
     for r in records:
         file.write(r)
     path, count, size = file.close()
@@ -41,6 +41,17 @@ def test_archive_files_start_with_their_dictionary(tmp_path):
     assert list(web_archive.archive_records(path, chunk=100)) == records
 
 
+@pytest.mark.parametrize("count", [1, 5, 300])
+def test_every_file_starts_with_the_dictionary_however_few_records_it_holds(spark, tmp_path, count):
+    pages = spark.createDataFrame([(i, "http://a.example", f"<p>made-up page {i}</p>" * 20) for i in range(count)], "page_id long, url string, html string")
+    files = web_archive.write_archives(pages, f"file://{tmp_path}/few", file_bytes=1)
+    paths = [r["path"].removeprefix("file://") for r in files.collect()]
+    assert len(paths) == count
+    frames = {open(p, "rb").read()[: 8 + 100] for p in paths}
+    assert len(frames) == 1 and frames.pop()[:4] == bytes.fromhex("5d2a4d18")
+    assert web_archive.read_archives(files).where("record_type = 'response'").count() == count
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     none = spark.createDataFrame([], "page_id long, url string, html string")
     assert web_archive.read_archives(web_archive.write_archives(none, f"file://{tmp_path}/none")).count() == 0
