@@ -8,7 +8,9 @@ combined inside each task before anything is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import country_prefix, is_calendar_date, strict_year_of, year_of
@@ -73,8 +75,8 @@ def station_year_means_of(totals: DataFrame) -> DataFrame:
     return totals.select("station", "year", mean.alias("avg_tenths"))
 
 
-def latest_readings(observations: DataFrame) -> DataFrame:
-    """One current reading per (station, obs_date, element).
+def latest_readings(observations: DataFrame, by: Sequence[Column] = ()) -> DataFrame:
+    """One current reading per (station, obs_date, element), and per value of the columns `by`, if any.
 
     The most recently loaded version wins; ties go to the greatest value (NULL
     lowest), then the smallest qflag, mflag, sflag and obs_time (NULL first).
@@ -87,9 +89,9 @@ def latest_readings(observations: DataFrame) -> DataFrame:
         (-F.col("value").cast("bigint")).alias("value"),
         "qflag", "mflag", "sflag", "obs_time",
     )
-    best = observations.groupBy("station", "obs_date", "element").agg(F.min(order).alias("b"))
+    best = observations.groupBy("station", "obs_date", "element", *by).agg(F.min(order).alias("b"))
     return best.select(
-        "station", "obs_date", "element", (-F.col("b.value")).cast("int").alias("value"),
+        *best.columns[:-1], (-F.col("b.value")).cast("int").alias("value"),
         "b.mflag", "b.qflag", "b.sflag", "b.obs_time", F.timestamp_micros(-F.col("b.loaded")).alias("loaded_at"),
     )
 

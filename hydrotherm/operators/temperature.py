@@ -36,15 +36,12 @@ def country_year_means(station_years: DataFrame, countries: DataFrame) -> DataFr
     )
 
 
-def country_year_anomalies(
-    valid: DataFrame, countries: DataFrame, base_first: int = 1991, base_last: int = 2020
-) -> DataFrame:
-    """Departure of each country-year from its stations' own monthly normals, in degrees to 6 places.
+def station_year_departures(valid: DataFrame, base_first: int = 1991, base_last: int = 2020) -> DataFrame:
+    """Departure of each station-year from the station's own monthly normals, in tenths.
 
     A normal is the mean of a station's readings of one calendar month over the
-    base years; readings without one drop. Stations that open, close or miss
-    months therefore do not pass for a change of climate. Readings are folded to
-    station-months first: everything follows from their sums and counts.
+    base years; readings without one drop. Readings are folded to station-months
+    first: everything follows from their sums and counts.
     """
     real = valid.where(is_calendar_date("obs_date") & (F.col("value") >= ABSOLUTE_ZERO))
     months = real.groupBy("station", "year", F.substring("obs_date", 5, 2).alias("month")).agg(
@@ -54,9 +51,19 @@ def country_year_anomalies(
     same_month = Window.partitionBy("station", "month")
     base = lambda c: F.sum(F.when(in_base, F.col(c))).over(same_month)
     departures = months.withColumn("normal", base("total") / base("n")).where(F.col("normal").isNotNull())
-    station_years = departures.groupBy("station", "year").agg(
+    return departures.groupBy("station", "year").agg(
         (F.sum(F.col("total") - F.col("n") * F.col("normal")) / F.sum("n")).alias("departure")
     )
+
+
+def country_year_anomalies(
+    valid: DataFrame, countries: DataFrame, base_first: int = 1991, base_last: int = 2020
+) -> DataFrame:
+    """Departure of each country-year from its stations' own monthly normals, in degrees to 6 places.
+
+    Stations that open, close or miss months therefore do not pass for a change of climate.
+    """
+    station_years = station_year_departures(valid, base_first, base_last)
     per_code = station_years.groupBy(country_prefix("station").alias("country_code"), "year").agg(
         F.avg("departure").alias("departure"), F.count(F.lit(1)).alias("n_stations")
     )

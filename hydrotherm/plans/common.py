@@ -13,7 +13,7 @@ from ..operators import readings as rd
 from ..operators import temperature as tp
 from ..sources import readers
 from ..sources.sinks import publish
-from ..session import result_path
+from ..session import run_path
 
 MIN_YEAR = 1985
 
@@ -48,5 +48,5 @@ def clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_result(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Replace the named result table and return it as stored."""
-    return publish(df, result_path(spark, name))
+    """Store a run's result table in a folder of its own and return it as stored."""
+    return publish(df, run_path(spark, name))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import year_of
+from ..operators import flood_events as events
 from ..operators import floods as fl
 from ..operators import geography as geo
 from ..operators import rainfall as rain
@@ -185,3 +186,8 @@ def nearest_station_for_floods(spark: SparkSession, data_dir: str) -> DataFrame:
     floods = floods.where(F.col("year").isNotNull() & on_globe("lat", "lon")).dropDuplicates(["flood_id"])
     found = nearest(floods, reporting, key="flood_id", by="year", name="station", value="avg_tenths")
     return floods.select("flood_id", "year").join(found, "flood_id", "left")
+
+
+def flood_events(spark: SparkSession, data_dir: str, max_days: int = 3, max_km: float = 50.0) -> DataFrame:
+    """Flood records grouped by the flood that they describe, so that each is counted once."""
+    return events.flood_events(common.table(spark, data_dir, "floods"), max_days, max_km)

@@ -13,7 +13,7 @@ from ..operators.features import cell_year_means
 from ..sources import readers
 from ..sources.schemas import COUNTRY_YEARS
 from ..sources.sinks import publish, read_typed_csv, write_single_csv
-from ..session import result_path
+from ..session import folder_path
 from . import common
 from .common import MIN_YEAR, publish_result
 
@@ -60,14 +60,14 @@ def country_year_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     Published as one header CSV file (the panel holds at most codes x years
     rows) and returned as read back with its typed schema.
     """
-    path = result_path(spark, "country_year_temperature_csv")
+    path = folder_path(spark, "country_year_temperature_csv", data_dir)
     write_single_csv(country_year_table(spark, data_dir), path)
     return read_typed_csv(spark, path, COUNTRY_YEARS)
 
 
 def country_years_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the country-year panel as one header CSV file and read it back typed."""
-    path = result_path(spark, "country_years_csv")
+    path = folder_path(spark, "country_years_csv", data_dir)
     write_single_csv(country_year_table(spark, data_dir), path)
     return read_typed_csv(spark, path, COUNTRY_YEARS)
 

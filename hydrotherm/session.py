@@ -7,6 +7,7 @@ sees them and a lost executor never takes stored state with it.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -75,6 +76,16 @@ def result_path(spark: SparkSession, name: str) -> str:
     return f"{results_dir(spark)}/{name}"
 
 
+def folder_path(spark: SparkSession, name: str, data_dir: str) -> str:
+    """Where a result of one data folder is kept; a rerun replaces it, another data folder has its own."""
+    return f"{result_path(spark, name)}/{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:12]}"
+
+
+def run_path(spark: SparkSession, name: str) -> str:
+    """A new folder for one run's result, so that a later run never replaces what an earlier, still lazy result reads."""
+    return f"{result_path(spark, name)}/{unique_name('run')}"
+
+
 def jdbc_url(spark: SparkSession) -> str | None:
     return _get(spark, JDBC_URL_KEY)
 

@@ -34,6 +34,25 @@ def read_observation_files(
     return reader.format(fmt).load(path)
 
 
+def year_pattern(first: int, last: int = 9999) -> str:
+    """Path pattern of the four-digit years from `first` to `last`: single years up to a round one, then decades, centuries and so on."""
+    found, year = [], first
+    while year <= last:
+        digits = max(d for d in range(4) if year % 10**d == 0 and year + 10**d - 1 <= last)
+        found.append(f"{year:04d}"[: 4 - digits] + "[0-9]" * digits)
+        year += 10**digits
+    return "{" + ",".join(found) + "}"
+
+
+def read_yearly_files(spark: SparkSession, folder: str, min_year: int = 1985, max_year: int = 9999, suffix: str = ".csv*") -> DataFrame:
+    """Readings from a folder with one headerless CSV file per year, named by it; files of other years are never opened.
+
+    Adds `year`, which rows must share with the asked years as well. Fails if no file matches.
+    """
+    rows = read_observation_files(spark, f"{folder.rstrip('/')}/{year_pattern(min_year, max_year)}{suffix}", "csv")
+    return observations_since(rows, min_year, max_year)
+
+
 def observations_since(
     observations: DataFrame, min_year: int = 1985, max_year: int | None = None
 ) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -42,6 +43,26 @@ def write_single_csv(df: DataFrame, path: str) -> None:
     df.repartition(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
+# Keeps line breaks, quotes and backslashes inside a text, and times to the microsecond.
+EXACT_CSV_OPTIONS = {"quote": '"', "escape": '"', "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
+def write_csv(df: DataFrame, path: str, least_files: int = 2) -> None:
+    """Replace `path` with CSV files that each start with a header, written in parallel, one per partition.
+
+    Rows are dealt anew only if `df` has fewer than `least_files` partitions.
+    """
+    if df.rdd.getNumPartitions() < least_files:
+        df = df.repartition(least_files)
+    df.write.mode("overwrite").options(**CSV_OPTIONS, **EXACT_CSV_OPTIONS).csv(path)
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read what `write_csv` wrote, with fixed types; a line that does not fit them is an error."""
+    options = {**CSV_READ_OPTIONS, **EXACT_CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false"}
+    return spark.read.schema(schema).options(**options).csv(path)
+
+
 def read_typed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a header CSV with a typed schema, dropping malformed lines."""
     return (
@@ -58,10 +79,20 @@ def replace_jdbc_table(df: DataFrame, url: str, table: str, properties: dict | N
 
 
 def read_jdbc_table(
-    spark: SparkSession, url: str, table: str, properties: dict | None = None
+    spark: SparkSession, url: str, table: str, properties: dict | None = None, split_by: str | None = None, parts: int = 8
 ) -> DataFrame:
-    """Read a whole database table back."""
-    return spark.read.jdbc(url, table, properties=properties or {})
+    """Read a whole database table back, in `parts` ranges of the number or date column `split_by` if one is given.
+
+    Each range is read by a task of its own. The column's least and greatest
+    value are asked for first; rows beyond them, or without a value, still belong
+    to the first or last range. An empty table is read in one task.
+    """
+    properties = properties or {}
+    if split_by:
+        ends = spark.read.jdbc(url, table, properties=properties).agg(F.min(split_by), F.max(split_by)).first()
+        if ends[0] is not None:
+            return spark.read.jdbc(url, table, column=split_by, lowerBound=ends[0], upperBound=ends[1], numPartitions=parts, properties=properties)
+    return spark.read.jdbc(url, table, properties=properties)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:

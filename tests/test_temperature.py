@@ -89,15 +89,9 @@ def test_single_csv_round_trip_keeps_awkward_names(spark, inputs):
     lines = ['AX Name, with "quotes"', "BX Trailing\u00a0", "CX Ümlaut"]
     folder = inputs(observations=[reading(f"{c}X000000001", "19900101", 10) for c in "ABC"],
                     country_lines=lines)
-    rows = temperature_jobs.country_years_round_trip(spark, folder).collect()
-    assert sorted(r.country for r in rows) == sorted(line[3:] for line in lines)
-    import glob
-    import os
-
-    from hydrotherm.session import result_path
-
-    parts = glob.glob(os.path.join(result_path(spark, "country_years_csv").replace("file:", ""), "part-*"))
-    assert len(parts) == 1
+    panel = temperature_jobs.country_years_round_trip(spark, folder)
+    assert sorted(r.country for r in panel.collect()) == sorted(line[3:] for line in lines)
+    assert len(panel.inputFiles()) == 1
 
 
 def test_latest_reading_tie_breaks(spark, inputs):
