@@ -7,42 +7,16 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ..session import shared_dir, unique_name
+from ..sources.intermediate import discard, save, stored
+
+__all__ = ["arrow_column", "by_slices", "discard", "fold", "save", "split_words", "stored"]
 
 # Everything but a word: the ASCII white space that separates words.
 WORD = r"[^\x20\x09-\x0D]+"
 
-_made: set[str] = set()
-
-
-def save(df: DataFrame, name: str) -> str:
-    """Write an intermediate table under the shared folder and return its path.
-
-    A stored table cuts the lineage: executors lost later only repeat what
-    comes after it, and every reader sees the same rows.
-    """
-    path = f"{shared_dir(df.sparkSession)}/llm/{unique_name(name)}"
-    df.write.parquet(path)
-    _made.add(path)
-    return path
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """`df` as read back from an intermediate table."""
-    return df.sparkSession.read.schema(df.schema).parquet(save(df, name))
-
-
-def discard(spark: SparkSession, path: str) -> None:
-    """Delete an intermediate table that `save` wrote in this process."""
-    if path in _made:
-        target = spark._jvm.org.apache.hadoop.fs.Path(path)
-        target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
-        _made.discard(path)
-
-
 def fold(key: str, modulus: int) -> Column:
     """crc32 of a key's text, modulo `modulus`: a split that any tool can repeat. Null keys count as 0."""
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % modulus, F.lit(0))

@@ -24,8 +24,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.components import components
 from .common import arrow_column, by_slices, discard, save, split_words, stored
-from .components import components
 
 SHINGLE = 5
 # Similarity as a fraction: NEAR / OF.

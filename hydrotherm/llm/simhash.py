@@ -21,8 +21,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.components import components
 from .common import arrow_column, stored
-from .components import components
 
 BITS = 64
 SEED = 42

@@ -7,7 +7,7 @@ import pytest
 import xxhash
 
 from hydrotherm.llm import decontaminate, simhash
-from hydrotherm.llm.components import components
+from hydrotherm.operators.components import components
 
 
 def groups_of(nodes, links):
