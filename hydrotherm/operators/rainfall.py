@@ -48,21 +48,30 @@ def cell_day_rain(daily: DataFrame, stations: DataFrame) -> DataFrame:
     return dated.join(station_cells(stations), "station").groupBy(*CELL, day).agg(F.avg("value").alias("rain"))
 
 
-def rain_before_floods(floods: DataFrame, cell_days: DataFrame, days: int = 7) -> DataFrame:
-    """Rain in each flood's cell from `days` days before it began up to that day.
-
-    One row per flood_id with a position and a whole start date. Days without a
-    reading are not filled in; without any, the sum and maximum are NULL.
-    """
+def flood_days(floods: DataFrame, days: int = 7) -> DataFrame:
+    """Cell and day of each flood, from `days` days before it began up to that day; floods without a position or whole start date drop."""
     placed = floods.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
         "flood_id", grid_cell("lat").alias("cell_lat"), grid_cell("lon").alias("cell_lon"),
         archive_date("began").alias("began_date"),
     )
     once = placed.where(F.col("began_date").isNotNull()).dropDuplicates(["flood_id"])
-    window = F.sequence(F.date_sub("began_date", days), F.col("began_date"))
+    return once.withColumn("day", F.explode(F.sequence(F.date_sub("began_date", days), F.col("began_date"))))
+
+
+def readings_on(observations: DataFrame, cell_days: DataFrame, stations: DataFrame) -> DataFrame:
+    """Readings of the stations in the given cells on the given days; all others are left out before anything is aggregated."""
+    wanted = cell_days.select(*CELL, "day").distinct().join(station_cells(stations), CELL)
+    wanted = wanted.select("station", F.date_format("day", "yyyyMMdd").alias("obs_date"))
+    return observations.join(wanted, ["station", "obs_date"], "left_semi")
+
+
+def rain_before_floods(flood_days: DataFrame, cell_days: DataFrame) -> DataFrame:
+    """Rain in each flood's cell on its `flood_days`, one row per flood.
+
+    Days without a reading are not filled in; without any, the sum and maximum are NULL.
+    """
     return (
-        once.withColumn("day", F.explode(window))
-        .join(cell_days, [*CELL, "day"], "left")
+        flood_days.join(cell_days, [*CELL, "day"], "left")
         .groupBy("flood_id", "began_date")
         .agg(
             F.count("rain").alias("days_reported"),

@@ -131,27 +131,18 @@ def duplicate_keys(observations: DataFrame) -> DataFrame:
     """(station, obs_date, element) keys with two or more rows.
 
     n_rows = rows; n_values = distinct non-NULL values; exact_repeats = rows
-    minus distinct rows (all columns, NULLs equal). Readings are dealt out by
-    key once, which serves both aggregates.
+    minus distinct rows (all columns, NULLs equal). Keys are counted first, so
+    whole rows are only compared for those that repeat. Every step combines rows
+    before they are exchanged, however often a key repeats.
     """
-    by_key = observations.repartition("station", "obs_date", "element")
-    distinct_rows = by_key.groupBy(*READING_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    return (
-        distinct_rows.groupBy("station", "obs_date", "element")
-        .agg(
-            F.sum("copies").alias("n_rows"),
-            F.count_distinct("value").alias("n_values"),
-            F.count(F.lit(1)).alias("n_distinct"),
-        )
-        .where(F.col("n_rows") >= 2)
-        .select(
-            "station",
-            "obs_date",
-            "element",
-            "n_rows",
-            "n_values",
-            (F.col("n_rows") - F.col("n_distinct")).alias("exact_repeats"),
-        )
+    key = ["station", "obs_date", "element"]
+    repeated = observations.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2)
+    same = [F.col(f"o.{k}").eqNullSafe(F.col(f"r.{k}")) for k in key]
+    rows = observations.alias("o").join(repeated.alias("r"), same, "left_semi")
+    distinct_rows = rows.groupBy(*READING_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    n_rows = F.sum("copies")
+    return distinct_rows.groupBy(*key).agg(
+        n_rows.alias("n_rows"), F.count_distinct("value").alias("n_values"), (n_rows - F.count(F.lit(1))).alias("exact_repeats")
     )
 
 

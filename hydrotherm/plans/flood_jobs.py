@@ -161,9 +161,9 @@ def flood_burden_by_country_year(spark: SparkSession, data_dir: str) -> DataFram
 
 def flood_antecedent_rainfall(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
     """Rain measured in each flood's grid cell in the days before it began."""
-    daily = rain.daily_rain(common.table(spark, data_dir, "observations"))
-    cell_days = rain.cell_day_rain(daily, common.stations(spark, data_dir))
-    return rain.rain_before_floods(common.table(spark, data_dir, "floods"), cell_days, days)
+    stations, wanted = common.stations(spark, data_dir), rain.flood_days(common.table(spark, data_dir, "floods"), days)
+    daily = rain.daily_rain(rain.readings_on(common.table(spark, data_dir, "observations"), wanted, stations))
+    return rain.rain_before_floods(wanted, rain.cell_day_rain(daily, stations))
 
 
 def country_alias_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
