@@ -7,6 +7,9 @@ however the data is partitioned and whichever executors run the tasks.
 
 from __future__ import annotations
 
+from multiprocessing.pool import ThreadPool
+
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import Imputer, VectorAssembler
@@ -16,10 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from ..functions.columns import round_half_up
-from .features import CELL_YEAR, LAG_COLUMNS
+from .features import CELL, CELL_YEAR, LAG_COLUMNS
 
 BALANCE_SEED = 1000
 SPLIT_SEED = 7
+FOLD_SEED = 21
 TRAIN_SHARE = 0.75
 
 
@@ -142,6 +146,36 @@ def ranking_scores(scored: DataFrame, *by: str) -> DataFrame:
     )
 
 
+def cross_validate(
+    rows: DataFrame, settings: list[dict], folds: int = 3, seed: int = FOLD_SEED, parallelism: int = 4
+) -> list[float | None]:
+    """Mean AUC over the folds for each set of `flood_pipeline` settings.
+
+    A grid cell falls into one fold with all its years, because they share
+    their lags. A fold is left out when it, or all others together, lack one of
+    the classes; without any fold left the score is None. Up to `parallelism`
+    models are fitted at a time.
+    """
+    dealt = rows.withColumn("fold", F.floor(unit_hash(seed, *CELL) * folds).cast("int")).persist()
+    try:
+        # One row per fold and class.
+        sizes = {(r["fold"], r["label"]): r["count"] for r in dealt.groupBy("fold", "label").count().collect()}
+        total = {label: sum(n for (_, x), n in sizes.items() if x == label) for label in (0, 1)}
+        usable = [f for f in range(folds) if all(0 < sizes.get((f, x), 0) < total[x] for x in (0, 1))]
+
+        def auc(job: tuple[dict, int]) -> float:
+            params, fold = job
+            model = fit(dealt.where(F.col("fold") != fold), **params)
+            return ranking_scores(score(model, dealt.where(F.col("fold") == fold), ["label"])).first()["auc"]
+
+        jobs = [(params, fold) for params in settings for fold in usable]
+        with ThreadPool(parallelism) as pool:
+            found = pool.map(inheritable_thread_target(rows.sparkSession)(auc), jobs, chunksize=1)
+    finally:
+        dealt.unpersist()
+    return [sum(part) / len(part) if (part := found[i * len(usable) : (i + 1) * len(usable)]) else None for i in range(len(settings))]
+
+
 def confusion_report(scored: DataFrame) -> DataFrame:
     """Rows per (label, prediction), the size of each true class and the share of the class.
 

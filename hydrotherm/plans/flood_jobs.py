@@ -13,8 +13,8 @@ from ..operators import rainfall as rain
 from ..operators import stats
 from ..operators import temperature as tp
 from ..operators.nearest import nearest, on_globe
-from ..sources.keyed_store import merge_into, stored_table, write_keyed
-from ..session import ensure_checkpoint_dir, result_path
+from ..sources.keyed_store import merge_into
+from ..session import ensure_checkpoint_dir, run_path
 from . import common
 from .common import publish_result
 from .temperature_jobs import temperature_change_table
@@ -105,13 +105,10 @@ def flood_record_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flood_archive_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start an empty cleaned archive and merge the flood export into it by flood_id; return the archive."""
+    """Start a cleaned archive, merge the flood export into it by flood_id and return the archive."""
     floods = common.table(spark, data_dir, "floods")
     aliases = common.table(spark, data_dir, "country_aliases")
-    path = result_path(spark, "flood_archive")
-    empty = fl.clean_floods(floods, aliases).where(F.lit(False))
-    write_keyed(empty, path, ["flood_id"])
-    return merge_flood_batch(spark, floods, aliases, path)
+    return merge_flood_batch(spark, floods, aliases, run_path(spark, "flood_archive"))
 
 
 def merge_flood_batch(spark: SparkSession, batch: DataFrame, aliases: DataFrame, archive_path: str) -> DataFrame:
@@ -121,8 +118,7 @@ def merge_flood_batch(spark: SparkSession, batch: DataFrame, aliases: DataFrame,
     copies inside a batch collapse first. Re-merging a batch changes nothing.
     """
     cleaned = fl.distinct_by_id(fl.clean_floods(batch, aliases))
-    merge_into(cleaned, archive_path, ["flood_id"])
-    return stored_table(spark, archive_path)
+    return merge_into(cleaned, archive_path, ["flood_id"])
 
 
 def temperature_vs_floods_table(spark: SparkSession, data_dir: str) -> DataFrame:

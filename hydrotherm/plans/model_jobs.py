@@ -23,6 +23,8 @@ FEATURE_COLUMNS = [*ft.CELL_YEAR, "avg_tenths", *ft.LAG_COLUMNS]
 LABELLED_COLUMNS = [*FEATURE_COLUMNS, "label"]
 RAIN_COLUMNS = [f"prcp{i}" for i in range(1, ft.N_LAGS + 1)]
 FIRST_TEST_YEAR = 2011
+DEPTHS = (2, 4)
+ROUNDS = (20, 100)
 
 
 def cell_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,6 +177,24 @@ def flood_model_backtest(
     return md.ranking_scores(md.score(model, later, ["year", "label"]), "year")
 
 
+def flood_model_tuning(
+    spark: SparkSession, data_dir: str, depths: tuple[int, ...] = DEPTHS, rounds: tuple[int, ...] = ROUNDS, folds: int = 3, **params
+) -> DataFrame:
+    """Cross-validated AUC of each tree depth and number of boosting rounds on the training part.
+
+    The best pair is marked, fitted on the whole training part and saved as the
+    flood model. Only training rows are used, so the test part stays unseen.
+    """
+    rows = _split_rows(spark, data_dir)
+    settings = [{"max_depth": d, "max_iter": r, **params} for d in sorted(depths) for r in sorted(rounds)]
+    scores = md.cross_validate(rows.where(F.col("split") == "train"), settings, folds)
+    # The first of equal scores is the smaller model.
+    best = max(range(len(settings)), key=lambda i: (-1.0 if scores[i] is None else scores[i], -i))
+    _fit_and_save(spark, rows, **settings[best])
+    table = [(s["max_depth"], s["max_iter"], score, i == best) for i, (s, score) in enumerate(zip(settings, scores))]
+    return spark.createDataFrame(table, "max_depth int, rounds int, auc double, best boolean")
+
+
 def flood_model_with_precipitation(spark: SparkSession, data_dir: str, **params) -> DataFrame:
     """Scores of the temperature model and of one with ten years of rain beside it, on the same test rows."""
     ensure_checkpoint_dir(spark)

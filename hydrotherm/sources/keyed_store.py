@@ -1,141 +1,75 @@
-"""Keyed tables that merges keep current.
+"""Tables that merges keep current, in partitions that Spark overwrites.
 
-A store is split into parts by key. A merge writes new files for the parts it
-touches beside the old ones and then commits a small listing that names the files of
-every part. Readers follow the newest listing, so a merge that stops midway changes
-nothing, and repeating it gives the same table.
+A merge reads only the partitions it touches, writes their new rows to a waiting table
+beside the stored one, and then lets Spark overwrite those partitions from it. If it stops
+before the waiting table is complete, nothing has changed; if it stops later, the next merge
+first finishes it. Repeating a merge therefore always gives the same table. One merge at a
+time may change a table.
 """
 
 from __future__ import annotations
 
-import json
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructType
 
-from ..session import unique_name
+from .sinks import replace_partitions, replace_table
 
-PART = "_part"
-LISTINGS = "_listings"
-# Files of stores that this process wrote and a later merge replaced, oldest first.
-_replaced: dict[str, list[str]] = {}
-_made: set[str] = set()
+BUCKET = "_bucket"
 
 
-def _folder(spark: SparkSession, path: str):
+def _exists(spark: SparkSession, path: str) -> bool:
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
-
-
-def _names(spark: SparkSession, path: str) -> list[str]:
-    system, target = _folder(spark, path)
-    return [f.getPath().getName() for f in system.listStatus(target)] if system.exists(target) else []
-
-
-def _listing(spark: SparkSession, path: str) -> tuple[int, dict | None]:
-    """Number and content of the newest listing; 0 and None for a store that does not exist."""
-    numbers = [int(n[:-5]) for n in _names(spark, f"{path}/{LISTINGS}") if n.endswith(".json")]
-    if not numbers:
-        return 0, None
-    text = spark.read.option("wholetext", True).text(f"{path}/{LISTINGS}/{max(numbers):012d}.json").first()[0]
-    return max(numbers), json.loads(text)
-
-
-def commit(spark: SparkSession, path: str, number: int, listing: dict) -> None:
-    """Make a listing the newest one: it is written under another name and renamed when complete."""
-    system, target = _folder(spark, f"{path}/{LISTINGS}/{number:012d}.json")
-    _, draft = _folder(spark, f"{path}/{LISTINGS}/{unique_name('draft')}")
-    out = system.create(draft)
-    out.write(bytearray(json.dumps(listing).encode()))
-    out.close()
-    if not system.rename(draft, target):
-        raise RuntimeError(f"another merge has changed {path} meanwhile")
-
-
-def _part_of(keys: list[str], by: str | None, buckets: int) -> Column:
-    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("string")
-    return F.concat_ws("-", F.coalesce(F.col(by).cast("string"), F.lit("null")), bucket) if by else bucket
-
-
-def _write(rows: DataFrame, path: str) -> dict[str, str]:
-    """Write rows (with PART) as one file per part; the folder of each part, relative to the store."""
-    version = unique_name("data")
-    rows.repartition(PART).write.partitionBy(PART).parquet(f"{path}/{version}")
-    _made.add(f"{path}/{version}")
-    prefix = f"{PART}="
-    return {n[len(prefix) :]: f"{version}/{n}" for n in _names(rows.sparkSession, f"{path}/{version}") if n.startswith(prefix)}
-
-
-def _clean_up(spark: SparkSession, path: str, parts: dict[str, str], keep: int = 2) -> None:
-    """Delete versions that this process wrote and that neither the newest listing nor the last `keep` merges used."""
-    used = {f"{path}/{p.split('/')[0]}" for p in parts.values()}
-    waiting = _replaced.setdefault(path, [])
-    waiting += [v for v in sorted(_made) if v.startswith(f"{path}/data-") and v not in used and v not in waiting]
-    while len(waiting) > keep:
-        old = waiting.pop(0)
-        system, target = _folder(spark, old)
-        system.delete(target, True)
-        _made.discard(old)
-
-
-def write_keyed(df: DataFrame, path: str, replace_on: list[str], buckets: int = 16, by: str | None = None) -> None:
-    """Replace the store at `path` with `df`, split by the column `by`, if any, and a hash of the `replace_on` keys."""
-    spark = df.sparkSession
-    number, _ = _listing(spark, path)
-    parts = _write(df.withColumn(PART, _part_of(replace_on, by, buckets)), path)
-    commit(spark, path, number + 1, {"schema": df.schema.jsonValue(), "keys": replace_on, "by": by, "buckets": buckets, "parts": parts})
-    _clean_up(spark, path, parts)
-
-
-def merge_into(
-    updates: DataFrame, path: str, replace_on: list[str], buckets: int = 16, touched: DataFrame | None = None, by: str | None = None
-) -> None:
-    """Merge `updates` into the store at `path`, creating it if needed.
-
-    Every stored row whose `replace_on` values (NULL equal to NULL) occur in
-    `updates` is replaced by the update rows; other rows stay, and parts
-    without a touched key keep their files. `touched` lists the keys to clear
-    even when the update holds no row for them (default: those in `updates`).
-    An existing store keeps the split it was created with.
-    """
-    spark = updates.sparkSession
-    number, listing = _listing(spark, path)
-    if listing is None:
-        write_keyed(updates, path, replace_on, buckets, by)
-        return
-    part = _part_of(listing["keys"], listing["by"], listing["buckets"])
-    new = updates.withColumn(PART, part).persist()
-    try:
-        keys = (touched if touched is not None else new).select(*replace_on).distinct().withColumn(PART, part).persist()
-        # At most as many values as the store has parts.
-        changed = {r[0] for r in keys.select(PART).distinct().collect()}
-        if not changed:
-            return
-        old = _read(spark, path, listing, changed).withColumn(PART, part)
-        same = reduce(lambda a, b: a & b, [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in [PART, *replace_on]])
-        kept = old.alias("old").join(keys.alias("new"), same, "left_anti")
-        written = _write(kept.select(*new.columns).unionByName(new), path)
-        keys.unpersist()
-    finally:
-        new.unpersist()
-    parts = {k: v for k, v in listing["parts"].items() if k not in changed} | written
-    commit(spark, path, number + 1, listing | {"parts": parts})
-    _clean_up(spark, path, parts)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
 
+def stored_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The stored rows; a table that no merge has written yet is empty."""
+    empty = spark.createDataFrame([], schema)
+    return spark.read.schema(empty.schema).parquet(path).select(*empty.columns) if _exists(spark, path) else empty
 
-def _read(spark: SparkSession, path: str, listing: dict, only: set[str] | None = None) -> DataFrame:
-    schema = StructType.fromJson(listing["schema"])
-    folders = [f"{path}/{v}" for k, v in sorted(listing["parts"].items()) if only is None or k in only]
-    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
+def of_years(rows: DataFrame, touched: DataFrame) -> DataFrame:
+    """Rows of the years that occur in `touched`, so that only their partitions are read."""
+    # One value per calendar year.
+    return rows.where(F.col("year").isin([r[0] for r in touched.select("year").distinct().collect()]))
 
-def stored_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """The store's rows as of its newest merge; with a `schema`, a store that does not exist yet is empty."""
-    _, listing = _listing(spark, path)
-    if listing is None and schema is not None:
-        return spark.createDataFrame([], schema)
-    if listing is None:
-        raise FileNotFoundError(f"no keyed store at {path}")
-    return _read(spark, path, listing)
+
+def _finish(spark: SparkSession, path: str, schema: StructType, part: str) -> None:
+    """Overwrite partitions with the rows that wait for them, then leave an empty waiting table."""
+    waiting = f"{path}-merge"
+    if not _exists(spark, f"{waiting}/_SUCCESS"):
+        return
+    rows = spark.read.schema(schema).parquet(waiting)
+    if not rows.isEmpty():
+        replace_partitions(rows.repartition(part), path, [part])
+        replace_table(spark.createDataFrame([], schema), waiting)
+
+
+def merge_into(updates: DataFrame, path: str, keys: list[str], by: str | None = None, buckets: int = 16) -> DataFrame:
+    """Merge `updates` into the table at `path`, creating it if needed, and return the stored table.
+
+    Every stored row whose `keys` (NULL equal to NULL) occur in `updates` is
+    replaced by the update rows; other rows stay. The table is partitioned by
+    the key column `by`, or by a hash of all keys into `buckets`; every merge
+    into a table must name the same keys and partitions.
+    """
+    spark, part = updates.sparkSession, by or BUCKET
+    new = updates if by else updates.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast(IntegerType()))
+    _finish(spark, path, new.schema, part)
+    new = new.persist()
+    try:
+        # At most as many values as the table has partitions.
+        changed = [r[0] for r in new.select(part).distinct().collect()]
+        if changed:
+            touched = F.col(part).isin([c for c in changed if c is not None])
+            old = stored_table(spark, path, new.schema).where(touched | F.col(part).isNull() if None in changed else touched)
+            same = reduce(lambda a, b: a & b, [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in keys])
+            kept = old.alias("old").join(new.select(*keys).distinct().alias("new"), same, "left_anti")
+            replace_table(kept.unionByName(new), f"{path}-merge")
+    finally:
+        new.unpersist()
+    _finish(spark, path, new.schema, part)
+    return stored_table(spark, path, updates.schema)

@@ -18,10 +18,12 @@ from ..functions.columns import country_prefix, year_of
 from ..operators import readings as rd
 from ..operators import temperature as tp
 from ..sources.schemas import FLOODS, OBSERVATIONS
-from ..sources.keyed_store import merge_into, stored_table
+from ..sources.keyed_store import merge_into, of_years
 from ..sources.sinks import replace_partitions
 
-__all__ = ["stored_table"]
+STATION_YEARS = "station string, year int, avg_tenths double"
+COUNTRY_YEARS = "country_code string, year int, avg_temp double, country string"
+FLOOD_YEARS = "year int, n long"
 
 
 def read_stream(spark: SparkSession, landing_dir: str, schema: StructType, files_per_batch: int = 4) -> DataFrame:
@@ -72,7 +74,7 @@ def station_year_stream(
     def upsert(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        merge_into(_as_means(batch), store_path, ["station", "year"], buckets=4, by="year")
+        merge_into(_as_means(batch), store_path, ["station", "year"], by="year")
 
     return _start(sums.writeStream.outputMode("update").foreachBatch(upsert), checkpoint_dir, available_now)
 
@@ -99,16 +101,15 @@ def country_year_stream(
         if batch.isEmpty():
             return
         changed = _as_means(batch).persist()
-        merge_into(changed, station_store, ["station", "year"], buckets=4, by="year")
+        station_years = merge_into(changed, station_store, ["station", "year"], by="year")
         touched = changed.select(country_prefix("station").alias("country_code"), "year").distinct()
-        station_years = (
-            stored_table(spark, station_store)
+        affected = (
+            of_years(station_years, changed)
             .withColumn("country_code", country_prefix("station"))
             .join(touched, ["country_code", "year"], "left_semi")
             .drop("country_code")
         )
-        fresh = tp.country_year_means(station_years, countries)
-        merge_into(fresh, country_store, ["country_code", "year"], buckets=1, touched=touched, by="year")
+        merge_into(tp.country_year_means(affected, countries), country_store, ["country_code", "year"], by="year")
         changed.unpersist()
 
     return _start(sums.writeStream.outputMode("update").foreachBatch(upsert), checkpoint_dir, available_now)

@@ -56,7 +56,7 @@ def test_country_years_follow_the_stream(spark, tmp_path):
     countries = spark.createDataFrame([("AX", "Aland"), ("BX", "Borduria")], "country_code string, country string")
     landing, stations, store, checkpoint = (str(tmp_path / n) for n in ("landing", "stations", "countries", "checkpoint"))
     run = lambda: jobs.country_year_stream(spark, landing, countries, stations, store, checkpoint, files_per_batch=1).awaitTermination()
-    rows = lambda: {tuple(r) for r in stored_table(spark, store).select("country_code", "year", "avg_temp").collect()}
+    rows = lambda: {tuple(r) for r in stored_table(spark, store, jobs.COUNTRY_YEARS).select("country_code", "year", "avg_temp").collect()}
     land(spark, landing, [[reading("AX1", "20000101", 10), reading("AX1", "20000102", 30)], [reading("BX1", "20000101", 5), reading("ZX1", "20000101", 5)]], OBSERVATIONS)
     run()
     assert rows() == {("AX", 2000, 2.0), ("BX", 2000, 0.5)}
@@ -71,7 +71,7 @@ def test_flood_counts_follow_the_stream(spark, tmp_path):
     run = lambda: jobs.flood_year_stream(spark, landing, store, checkpoint, files_per_batch=1).awaitTermination()
     land(spark, landing, [[flood(1, "A", "2000-05-01"), flood(2, "A", "2001/01/01")], [flood(3, "A", "2000-01-01"), flood(4, "A", "unknown")]], FLOODS)
     run()
-    assert {tuple(r) for r in stored_table(spark, store).collect()} == {(2000, 2), (2001, 1), (None, 1)}
+    assert {tuple(r) for r in stored_table(spark, store, jobs.FLOOD_YEARS).collect()} == {(2000, 2), (2001, 1), (None, 1)}
     land(spark, landing, [[flood(5, "A", None), flood(1, "A", "2000-05-01")]], FLOODS)
     run()
-    assert {tuple(r) for r in stored_table(spark, store).collect()} == {(2000, 3), (2001, 1), (None, 2)}
+    assert {tuple(r) for r in stored_table(spark, store, jobs.FLOOD_YEARS).collect()} == {(2000, 3), (2001, 1), (None, 2)}

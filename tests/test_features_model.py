@@ -130,3 +130,22 @@ def test_backtest_rain_model_and_importances(spark, data_dir):
     assert [r.features for r in both] == ["temperature", "temperature_precipitation"]
     assert both[0].n_test == both[1].n_test > 0 and both[0].n_floods == both[1].n_floods
     assert all(r.true_positives <= r.n_floods and r.false_positives <= r.n_test - r.n_floods for r in both)
+
+
+def test_cross_validation_keeps_cells_together_and_leaves_out_folds_of_one_class(spark):
+    rows = _labelled_rows(spark, 600)
+    few, many = md.cross_validate(rows, [{"max_iter": 1, "max_depth": 1}, {"max_iter": 5}])
+    assert 0.9 < few <= many <= 1
+    # All rows of one cell share a fold, so no model can be both fitted and judged.
+    assert md.cross_validate(rows.withColumns({"cell_lat": F.lit(1.0), "cell_lon": F.lit(2.0)}), [{"max_iter": 1}]) == [None]
+    assert md.cross_validate(rows.where("label = 1"), [{"max_iter": 1}] * 2) == [None, None]
+
+
+def test_tuning_marks_one_best_pair_and_saves_its_model(spark, data_dir):
+    table = model_jobs.flood_model_tuning(spark, data_dir, depths=(2, 1), rounds=(3, 1)).collect()
+    assert [(r.max_depth, r.rounds) for r in table] == [(1, 1), (1, 3), (2, 1), (2, 3)]
+    (best,) = [r for r in table if r.best]
+    first = next(r for r in table if r.auc == max(r.auc for r in table))
+    assert best == first
+    saved = md.load(model_jobs.model_path(spark)).stages[-1]
+    assert saved.getNumTrees == best.rounds and max(t.depth for t in saved.trees) <= best.max_depth

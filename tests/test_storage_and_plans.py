@@ -7,7 +7,7 @@ from hydrotherm.plans import flood_jobs, model_jobs, quality_jobs, storage_jobs,
 from hydrotherm.plans.storage_jobs import merge_country_years, stage_years
 from hydrotherm.operators import readings as rd
 from hydrotherm.sources import readers
-from hydrotherm.sources.keyed_store import merge_into, stored_table, write_keyed
+from hydrotherm.sources.keyed_store import merge_into, stored_table
 from tests.conftest import plan_text, reading
 
 
@@ -24,34 +24,30 @@ def test_stage_years_replaces_only_the_years_of_a_run(spark, inputs, tmp_path):
 def test_merge_into_replaces_keys_with_nulls_and_is_idempotent(spark, tmp_path):
     path = str(tmp_path / "keyed")
     base = spark.createDataFrame([(None, 1, "a"), (1.0, 1, "b"), (2.0, 2, "c")], "k double, y int, v string")
-    write_keyed(base, path, ["k"])
+    merge_into(base, path, ["k"])
     upd = spark.createDataFrame([(None, 5, "z")], "k double, y int, v string")
     merge_into(upd, path, ["k"])
-    merge_into(upd, path, ["k"])
-    got = sorted(stored_table(spark, path).collect(), key=lambda r: (r.k is not None, r.k))
+    got = sorted(merge_into(upd, path, ["k"]).collect(), key=lambda r: (r.k is not None, r.k))
     assert [(r.k, r.y, r.v) for r in got] == [(None, 5, "z"), (1.0, 1, "b"), (2.0, 2, "c")]
 
 
-def test_merge_into_clears_keys_listed_as_touched(spark, tmp_path):
-    path = str(tmp_path / "keyed")
-    base = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
-    write_keyed(base, path, ["k"], buckets=2)
-    touched = spark.createDataFrame([(1,), (2,)], "k int")
-    merge_into(base.where("k = 2"), path, ["k"], buckets=2, touched=touched)
-    assert [(r.k, r.v) for r in stored_table(spark, path).collect()] == [(2, "b")]
-
-
 def test_country_year_upsert_equals_full_recompute(spark, data_dir):
     full = temperature_jobs.country_year_table(spark, data_dir)
     merged = storage_jobs.upsert_country_year_temperature(spark, data_dir, cutoff="2010-01-01T00:00:00Z")
     assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, full.collect()))
-    # The same batch under the same name counts once; none of the earlier readings is given again.
+
+
+def test_batches_add_up_and_the_newest_counts_once(spark, data_dir, tmp_path):
     obs = readers.read_input(spark, data_dir, "observations")
-    late = obs.where(F.col("loaded_at") > F.lit("2010-01-01T00:00:00Z").cast("timestamp"))
-    path = merged.inputFiles()[0].rsplit("/data-", 1)[0]
-    again = merge_country_years(late, "after 2010-01-01T00:00:00Z", temperature_jobs.read_countries(spark, data_dir),
-                                path.replace("_store", "_totals"), path)
-    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, full.collect()))
+    totals, path = str(tmp_path / "totals"), str(tmp_path / "country_years")
+    countries = temperature_jobs.read_countries(spark, data_dir)
+    for i in (0, 1, 1, 2, 2):
+        batch = obs.where(F.pmod(F.xxhash64("station", "obs_date", "value"), F.lit(3)) == i)
+        merged = merge_country_years(batch, f"batch {i}", countries, totals, path)
+    full = temperature_jobs.country_year_table(spark, data_dir)
+    assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, full.collect()))
+    stored = stored_table(spark, totals, storage_jobs.TOTALS)
+    assert stored.count() == temperature_jobs.station_year_temperature(spark, data_dir).count()
 
 
 def test_incremental_cell_lags_equal_full_recompute(spark, data_dir):
