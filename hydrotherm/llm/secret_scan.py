@@ -10,6 +10,7 @@ search and scores are Spark SQL expressions only.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,23 +30,49 @@ CODES = 128
 SPAN = "array<struct<start:int,kind_order:int,end:int,kind:string>>"
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body` of a value that is computed once, however often `body` uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _running(values: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """Each element joined with all elements before it, by doubling steps: n log n work for n elements.
+
+    Appending to an array in a loop would copy it each time, n * n work.
+    """
+    def double(acc: Column, k: Column) -> Column:
+        far = F.call_function("shiftleft", F.lit(1), k)
+        return F.transform(acc, lambda x, i: F.when(i >= far, join(x, F.get(acc, i - far))).otherwise(x))
+
+    return _let(values, lambda v: F.aggregate(F.sequence(F.lit(0), F.length(F.bin(F.size(v).cast("long"))) - 1), v, double))
+
+
 def _spans(text: Column, found: Column, pattern: str, keep, order: int, kind: str) -> Column:
     """Positions of `found`, the matches of a pattern: the text between matches gives what lies before each.
 
     `keep` takes a match and tells whether to report it; a match that it refuses still takes up its text.
     """
-    pair = F.arrays_zip(F.transform(F.split(text, pattern, -1), F.length).alias("gap"), found.alias("match"))
-    pair = F.slice(pair, 1, F.size(found))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
+    gaps = F.slice(F.transform(F.split(text, pattern, -1), F.length), 1, F.size(found))
+    ends = _running(F.zip_with(gaps, found, lambda gap, m: gap + F.length(m)), lambda a, b: a + b)
+    kept = F.filter(F.arrays_zip(ends.alias("end"), found.alias("match")), lambda x: keep(x["match"]))
+    span = lambda x: F.struct((x["end"] - F.length(x["match"])).alias("start"), F.lit(order).alias("kind_order"), x["end"].alias("end"), F.lit(kind).alias("kind"))
+    return F.when(F.size(found) == 0, F.array().cast(SPAN)).otherwise(F.transform(kept, span))
+
 
-    def step(acc: Column, x: Column) -> Column:
-        begin = acc["at"] + x["gap"]
-        end = begin + F.length(x["match"])
-        span = F.struct(begin.alias("start"), F.lit(order).alias("kind_order"), end.alias("end"), F.lit(kind).alias("kind"))
-        spans = F.when(keep(x["match"]), F.concat(acc["spans"], F.array(span))).otherwise(acc["spans"])
-        return F.struct(end.alias("at"), spans.alias("spans"))
+def _without_touching(spans: Column, last: int) -> Column:
+    """Sorted spans without those of kind number `last` that overlap a span of another kind.
 
-    return F.when(F.size(found) == 0, F.array().cast(SPAN)).otherwise(F.aggregate(pair, start, step, lambda acc: acc["spans"]))
+    The furthest end of other kinds before a span and their nearest start after it decide.
+    """
+    def choose(s: Column) -> Column:
+        other = lambda x: x["kind_order"] < last
+        reach = _running(F.transform(s, lambda x: F.when(other(x), x["end"]).otherwise(0)), F.greatest)
+        ahead = F.reverse(_running(F.reverse(F.transform(s, lambda x: F.when(other(x), x["start"]).otherwise(2**31 - 1))), F.least))
+        rows = F.arrays_zip(s.alias("span"), reach.alias("reach"), ahead.alias("ahead"))
+        free = lambda x: other(x["span"]) | ((x["reach"] <= x["span"]["start"]) & (x["ahead"] >= x["span"]["end"]))
+        return F.transform(F.filter(rows, free), lambda x: x["span"])
+
+    return _let(spans, choose)
 
 
 def labelled_strings(docs: DataFrame, text: str = "text", sample: int = 2000, seed: int = 11) -> DataFrame:
@@ -97,33 +124,48 @@ def find_secrets(docs: DataFrame, table: list[float], text: str = "text", margin
     """`docs` with an array column of spans (start, kind_order, end, kind) in code points, by start and then kind.
 
     Kinds are assign, access, hex and random; random strings that touch another
-    secret are not reported again. Null and empty texts have none.
+    secret are not reported again. Null and empty texts have none, repeated rows
+    have the same, and an empty table gives no rows. An input column named like
+    `into` is replaced.
     """
     columns = [F.col(f"`{c}`") for c in docs.columns if c != into]
     plain = F.coalesce(F.col(text), F.lit(""))
     patterns = [*KINDS, ("random", CANDIDATE, 0, 0)]
-    matches = docs.select(*columns, F.struct(*[F.regexp_extract_all(plain, F.lit(p), F.lit(0)).alias(k) for k, p, _, _ in patterns]).alias("_found"))
-    known = []
-    for order, (kind, pattern, group, least) in enumerate(KINDS):
-        keep = lambda m, p=pattern, g=group, n=least: F.length(F.regexp_extract(m, p, g)) >= n
-        known.append(_spans(plain, F.col(f"_found.{kind}"), pattern, keep, order, kind))
-    random = _spans(plain, F.col("_found.random"), CANDIDATE, lambda m: likelihood_ratio(m, table) > margin, len(KINDS), "random")
-    spans = matches.select(*columns, F.concat(*known).alias("_known"), random.alias("_random"))
-    touches = lambda r: F.exists("_known", lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"]))
-    return spans.select(*columns, F.array_sort(F.concat("_known", F.filter("_random", lambda r: ~touches(r)))).alias(into))
-
-
-def redact(text: Column, spans: Column, mark: str = "<secret>") -> Column:
-    """Text with each stretch of sorted spans replaced by a mark."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("pieces"))
-
-    def step(acc: Column, s: Column) -> Column:
-        piece = F.concat(text.substr(acc["at"] + 1, s["start"] - acc["at"]), F.lit(mark))
-        pieces = F.when(s["start"] >= acc["at"], F.concat(acc["pieces"], F.array(piece))).otherwise(acc["pieces"])
-        return F.struct(F.greatest(acc["at"], s["end"]).alias("at"), pieces.alias("pieces"))
-
-    rest = lambda acc: F.concat(F.array_join(acc["pieces"], ""), text.substr(acc["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, rest)).otherwise(text)
+
+    def all_spans(found: Column) -> Column:
+        spans = []
+        for order, (kind, pattern, group, least) in enumerate(patterns):
+            keep = lambda m, p=pattern, g=group, n=least: F.length(F.regexp_extract(m, p, g)) >= n
+            if kind == "random":
+                keep = lambda m: likelihood_ratio(m, table) > margin
+            spans.append(_spans(plain, found[kind], pattern, keep, order, kind))
+        return _without_touching(F.array_sort(F.concat(*spans)), len(KINDS))
+
+    matches = F.struct(*[F.regexp_extract_all(plain, F.lit(p), F.lit(0)).alias(k) for k, p, _, _ in patterns])
+    return docs.select(*columns, _let(matches, all_spans).alias(into))
+
+
+def redact(text: Column, spans: Column, mark: str = "<secret>", block: int = 64) -> Column:
+    """Text with each stretch of overlapping sorted spans replaced by a mark.
+
+    The text is cut from blocks of characters, as finding a place in a long text means counting from its start.
+    """
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{block}}}"), F.lit(0))
+
+    def cut(parts: Column, start: Column, end: Column) -> Column:
+        first = F.floor(start / block).cast("int")
+        near = F.array_join(F.slice(parts, first + 1, F.floor(end / block).cast("int") - first + 1), "")
+        return near.substr((start - first * block + 1).cast("int"), end - start)
+
+    def clean(x: Column) -> Column:
+        # Where the text that a span leaves begins: the furthest end of all spans up to it.
+        reach = _running(F.transform(x["spans"], lambda s: s["end"]), F.greatest)
+        before = F.concat(F.array(F.lit(0)), reach)
+        stops = F.concat(F.transform(x["spans"], lambda s: s["start"]), F.array(F.length(text)))
+        pieces = F.filter(F.arrays_zip(before.alias("start"), stops.alias("end")), lambda p: p["end"] >= p["start"])
+        return F.array_join(F.transform(pieces, lambda p: cut(x["blocks"], p["start"], p["end"])), mark)
+
+    return F.when(F.size(spans) > 0, _let(F.struct(blocks.alias("blocks"), spans.alias("spans")), clean)).otherwise(text)
 
 
 def _written(spans: Column) -> Column:
