@@ -13,6 +13,7 @@ texts is scored with one matrix product.
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -51,19 +52,30 @@ class KernelModel:
     intercept: np.ndarray
 
 
-def fit(texts: list[str], languages: list[str], landmarks: int = 128, ridge: float = 1e-2) -> KernelModel:
-    """Fit the classifier on labelled texts, which must fit in memory; landmarks are spread over the languages."""
+def pack(text: str) -> bytes:
+    """The set of a text's n-grams as a compressed bitmap: at most some 128 KB, however long the text."""
+    present = np.zeros(1 << HASH_BITS, np.uint8)
+    present[spectrum(text)] = 1
+    return zlib.compress(np.packbits(present).tobytes(), 1)
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    """Table positions in a packed set, in order."""
+    return np.flatnonzero(np.unpackbits(np.frombuffer(zlib.decompress(packed), np.uint8)))
+
+
+def fit(grams: list[np.ndarray], languages: list[str], landmarks: int = 128, ridge: float = 1e-2) -> KernelModel:
+    """Fit the classifier on the distinct n-grams of labelled texts; landmarks are spread over the languages."""
     names = sorted(set(languages))
     if not names:
         return KernelModel([], np.zeros(0, np.int64), np.zeros((0, 0), np.float32), np.zeros(0))
-    grams = [np.unique(spectrum(t)) for t in texts]
     by_name = [[i for i, x in enumerate(languages) if x == n] for n in names]
     chosen = [i for own in by_name for i in own[: max(1, landmarks // len(names))] if len(grams[i])]
     features = np.unique(np.concatenate([grams[i] for i in chosen])) if chosen else np.zeros(0, np.int64)
     marks = np.zeros((len(features), len(chosen)), np.float32)
     for column, i in enumerate(chosen):
         marks[np.searchsorted(features, grams[i]), column] = 1 / np.sqrt(len(grams[i]))
-    kernel = np.zeros((len(texts), len(chosen)))
+    kernel = np.zeros((len(grams), len(chosen)))
     for row, g in enumerate(grams):
         at = np.searchsorted(features, g)
         at = at[(at < len(features)) & (features[np.minimum(at, len(features) - 1)] == g)] if len(features) else at[:0]
@@ -75,7 +87,7 @@ def fit(texts: list[str], languages: list[str], landmarks: int = 128, ridge: flo
     target = np.where(np.array(languages)[:, None] == np.array(names)[None, :], 1.0, -1.0)
     centre, mean = mapped.mean(0), target.mean(0)
     x = mapped - centre
-    solved = np.linalg.solve(x.T @ x + ridge * len(texts) / max(1, len(chosen)) * np.eye(x.shape[1]), x.T @ (target - mean))
+    solved = np.linalg.solve(x.T @ x + ridge * len(grams) / max(1, len(chosen)) * np.eye(x.shape[1]), x.T @ (target - mean))
     return KernelModel(names, features, (marks @ (nystrom @ solved)).astype(np.float32), mean - centre @ solved)
 
 
@@ -105,21 +117,27 @@ def _scorer(model: KernelModel, batch: int = 64):
 
 
 def labelled_sample(docs: DataFrame, label: str, text: str, key: str, per_label: int, seed: int = 7) -> DataFrame:
-    """At most `per_label` rows of each label, chosen by a hash of the key, so that reruns choose the same rows."""
+    """At most `per_label` rows of each label, chosen by a hash of the key, so that reruns choose the same rows.
+
+    Rows without a key are drawn by their text.
+    """
     known = docs.select(F.col(key).alias("k"), F.col(text).alias("t"), F.col(label).alias("l")).where("t is not null and l is not null")
     # One count per label: the model holds weights for each of them anyway.
     counts = known.groupBy("l").count().collect()
     rates = F.create_map(*[F.lit(x) for r in counts for x in (r["l"], 1.5 * per_label / r["count"])]) if counts else F.lit(None).cast("map<string,double>")
-    draw = F.pmod(F.xxhash64("k", F.lit(seed)), F.lit(1 << 30)) / (1 << 30)
+    drawn = F.when(F.col("k").isNull(), F.xxhash64("t", F.lit(seed))).otherwise(F.xxhash64("k", F.lit(seed)))
+    draw = F.pmod(drawn, F.lit(1 << 30)) / (1 << 30)
     thinned = known.withColumn("u", draw).where(F.col("u") < F.element_at(rates, F.col("l")))
-    first = Window.partitionBy("l").orderBy("u", "k")
+    first = Window.partitionBy("l").orderBy("u", "k", "t")
     return thinned.withColumn("r", F.row_number().over(first)).where(F.col("r") <= per_label).select("k", "t", "l")
 
 
 def train(docs: DataFrame, label: str = "lang", text: str = "text", key: str = "doc_id", per_label: int = 300) -> KernelModel:
-    """Fit on a bounded sample of labelled rows: at most `per_label` whole texts of each language."""
-    rows = sorted(labelled_sample(docs, label, text, key, per_label).collect(), key=lambda r: (r["l"], str(r["k"]), r["t"]))
-    return fit([r["t"] for r in rows], [r["l"] for r in rows])
+    """Fit on a bounded sample of labelled rows: the n-grams of at most `per_label` whole texts of each language."""
+    packed = arrow_column(lambda: lambda texts: [pack(t) for t in texts], "binary", pa.binary())
+    sample = labelled_sample(docs, label, text, key, per_label).select("l", F.col("k").cast("string").alias("k"), packed(F.col("t")).alias("grams"))
+    rows = sorted(sample.collect(), key=lambda r: (r["l"], r["k"] or "", r["grams"]))
+    return fit([unpack(r["grams"]) for r in rows], [r["l"] for r in rows])
 
 
 def language_of(spark: SparkSession, model: KernelModel, text: Column) -> Column:

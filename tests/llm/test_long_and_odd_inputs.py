@@ -5,10 +5,12 @@ import random
 import re
 import time
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hydrotherm.llm import secret_scan
+import corpus_pipeline
+from hydrotherm.llm import language_id, secret_scan
 
 # Patterns and least lengths of the three known kinds, as Python searches them.
 KNOWN = [
@@ -75,3 +77,35 @@ def test_secrets_of_an_empty_table_and_clashing_names(spark, models):
     assert secret_scan.find_secrets(docs.where("false"), models).count() == 0
     (row,) = secret_scan.find_secrets(docs, models).collect()
     assert (row["_found"], row["_known"], len(row["secrets"])) == (1, 2, 1)
+
+
+def test_languages_are_learned_and_filled_in_without_ids(spark, tmp_path):
+    draw = random.Random(4)
+    syllables = {"xa": ["the", "ing", "and"], "xb": ["ción", "que", "los"], "xc": ["sch", "ung", "ein"]}
+    prose = lambda lang: " ".join("".join(draw.choices(syllables[lang], k=2)) for _ in range(30))
+    rows = [(None, prose(lang), lang if i % 3 else None, lang) for i in range(60) for lang in syllables]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, truth string")
+    assert language_id.train(docs, per_label=10).languages == ["xa", "xb", "xc"]
+    kept = corpus_pipeline.identify_languages(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns and kept.where("lang = truth").count() == len(rows)
+
+
+def test_packed_ngrams_come_back():
+    for text in ("", "a", "The thing", "é" * 50, " ".join(map(str, range(5000)))):
+        assert language_id.unpack(language_id.pack(text)).tolist() == np.unique(language_id.spectrum(text)).tolist()
+
+
+@pytest.mark.parametrize("n_rows", [0, 3])
+def test_stages_take_empty_tables_and_clashing_names(spark, tmp_path, n_rows):
+    names = ["copy", "_row", "_language", "_passages", "_secrets", "_clean", "_copies", "a.b"]
+    schema = "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"`{n}` int" for n in names)
+    texts = ["the first text of three that differ in all their words", "another with a token=abcdefghijklmnop in it", "ein kurzer dritter Satz"]
+    rows = [(i, t, "xa", "s", len(t), *range(len(names))) for i, t in enumerate(texts)][:n_rows]
+    docs = given = spark.createDataFrame(rows, schema)
+    spark.createDataFrame([], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, str(tmp_path))
+    assert docs.columns == [*given.columns, "_copy"]
+    out = sorted(docs.collect())
+    assert [r["doc_id"] for r in out] == list(range(n_rows)) and all(list(r[5:-1]) == list(range(len(names))) for r in out)
+    assert [r["n_chars"] for r in out] == [len(r["text"]) for r in out]
