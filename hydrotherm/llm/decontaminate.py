@@ -3,15 +3,20 @@
 Every benchmark text is cut into windows of 13 consecutive words; a document word
 inside any occurrence of a window is a hit. The search follows Wu and Manber, with
 words as symbols: a shift table tells from the last words of a position how far
-the search may skip, so most words are never looked at; where no skip is possible,
-buckets of the windows ending in those words give a few to compare in full.
+the search may skip, so most positions are never looked at; where no skip is
+possible, a hash of the words that end there selects the windows to compare in full.
 """
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterable, Iterator
+from functools import reduce
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,71 +34,119 @@ def words_of(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(_FOLDED).split()
 
 
+def join_ranges(starts: np.ndarray, ends: np.ndarray) -> list[int]:
+    """Start, end, start, end, ... of the given ranges, as one where they overlap or touch."""
+    if not len(starts):
+        return []
+    order = np.argsort(starts)
+    starts, reach = starts[order], np.maximum.accumulate(ends[order])
+    new = np.flatnonzero(starts[1:] > reach[:-1]) + 1
+    return np.column_stack([starts[np.r_[0, new]], reach[np.r_[new - 1, len(reach) - 1]]]).ravel().tolist()
+
+
 class ShiftSearch:
-    """Wu-Manber tables for word sequences of at least `length` words each."""
-
-    def __init__(self, patterns: Iterable[tuple[bytes, ...]]):
-        patterns = list(patterns)
-        self.length = m = min(map(len, patterns))
-        self.block = b = min(2, m)
-        self.skip = m - b + 1
-        self.shift: dict[tuple, int] = {}
-        self.buckets: dict[tuple, dict[tuple, list[tuple]]] = {}
-        for p in patterns:
-            for end in range(b, m + 1):
-                key = p[end - b : end]
-                self.shift[key] = min(self.shift.get(key, self.skip), m - end)
-            self.buckets.setdefault(p[m - b : m], {}).setdefault(p[:b], []).append(p)
-
-    def find(self, words: list[bytes]) -> Iterator[tuple[int, tuple[bytes, ...]]]:
-        """Start and pattern of every occurrence."""
-        m, b, skip, shift, end, n = self.length, self.block, self.skip, self.shift, self.length, len(words)
+    """Wu-Manber tables for windows of `length` word numbers each, as flat arrays.
+
+    `words` holds all item words in a row; a window is a place in it. The shift
+    table has one byte for each hashed pair of words. Pairs that share a slot keep
+    the smaller shift, so a collision costs a comparison but never a match.
+    Windows with equal words are kept once, with the list of their owners.
+    """
+
+    PAIR = 0x9E3779B1
+    HASH = np.uint64(0xD6E8FEB86659FD93)
+
+    def __init__(self, words: np.ndarray, starts: np.ndarray, owners: np.ndarray, length: int):
+        self.words, self.length = words, length
+        # The shift depends on the last two words; windows of one word have no second.
+        self.pair, block = (self.PAIR, 2) if length > 1 else (0, 1)
+        self.mask = (1 << (4 * len(starts)).bit_length()) - 1
+        shift = np.full(self.mask + 1, min(length - block + 1, 255), np.uint8)
+        for end in range(block, length + 1):
+            last = starts + end - 1
+            shift[(words[last - 1].astype(np.int64) * self.pair + words[last]) & self.mask] = min(length - end, 255)
+        self.shift = shift.tobytes()
+        hashes = self._hash(words, starts)
+        order = np.argsort(hashes, kind="stable")
+        hashes, starts = hashes[order], starts[order]
+        new = np.r_[True, hashes[1:] != hashes[:-1]]
+        for i in range(length):
+            new[1:] |= words[starts[1:] + i] != words[starts[:-1] + i]
+        first = np.flatnonzero(new)
+        self.hashes, self.starts = hashes[first], starts[first].astype(np.int32)
+        self.owners, self.owned = owners[order], np.r_[first, len(order)].astype(np.int32)
+
+    def _hash(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        total = np.zeros(len(starts), np.uint64)
+        for i in range(self.length):
+            total = (total + words[starts + i].astype(np.uint64)) * self.HASH
+        return total
+
+    def find(self, text: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """Starts of all occurrences in a text of word numbers, and which window occurs there."""
+        shift, pair, mask, end, n, stops = self.shift, self.pair, self.mask, self.length, len(text), []
         while end <= n:
-            last = (words[end - 2], words[end - 1]) if b == 2 else (words[end - 1],)
-            step = shift.get(last, skip)
-            if step:
-                end += step
-                continue
-            start = end - m
-            for p in self.buckets[last].get(tuple(words[start : start + b]), ()):
-                if tuple(words[start : start + len(p)]) == p:
-                    yield start, p
-            end += 1
+            step = shift[(text[end - 2] * pair + text[end - 1]) & mask]
+            if not step:
+                stops.append(end)
+                step = 1
+            end += step
+        at, found = np.array(stops, np.int64) - self.length, [np.empty((2, 0), np.int64)]
+        if stops:
+            words = np.array(text, np.int32)
+            wanted = self._hash(words, at)
+            window = np.searchsorted(self.hashes, wanted)
+            while len(at):  # Different windows with one hash lie side by side.
+                near = self.hashes[np.minimum(window, len(self.hashes) - 1)] == wanted
+                near &= window < len(self.hashes)
+                at, window, wanted = at[near], window[near], wanted[near]
+                same = np.ones(len(at), bool)
+                for i in range(self.length):
+                    same &= words[at + i] == self.words[self.starts[window] + i]
+                found.append(np.stack([at[same], window[same]]))
+                window = window + 1
+        return tuple(np.concatenate(found, axis=1))
+
+    def owners_of(self, windows: np.ndarray) -> np.ndarray:
+        """Numbers of the items that hold any of the given windows."""
+        windows = np.unique(windows)
+        first, count = self.owned[windows], np.diff(self.owned)[windows]
+        return np.unique(self.owners[np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)])
 
 
 class WindowSearch:
-    """Finds windows of benchmark items; windows of similar length share one set of tables."""
+    """Finds windows of benchmark items; windows of equal length share one set of tables."""
 
     def __init__(self, items: Iterable[tuple[str | None, bytes | None]], window: int = WINDOW):
-        self.owners: dict[tuple[bytes, ...], set[str]] = {}
+        self.numbers: dict[bytes, int] = {}
+        self.items: list[str | None] = []
+        flat, by_length = array("i"), {}
         for item, text in items:
-            words = words_of(text)
-            for start in range(max(len(words) - window, 0) + 1 if words else 0):
-                self.owners.setdefault(tuple(words[start : start + window]), set()).add(item)
-        by_size: dict[int, list] = {}
-        for p in self.owners:
-            by_size.setdefault(len(p).bit_length() if len(p) < window else 0, []).append(p)
-        self.searches = [ShiftSearch(patterns) for patterns in by_size.values()]
-
-    def search(self, text: bytes | None, before: dict | None = None) -> dict:
-        """Hit word ranges (start, end, start, end, ...) and item ids, added to those found before."""
-        words = words_of(text)
-        spans = list(zip(before["spans"][::2], before["spans"][1::2])) if before else []
-        items, seen = set(before["items"]) if before else set(), set()
+            words, begin = words_of(text), len(flat)
+            # Words that no item has get number 0 in a document.
+            flat.extend(self.numbers.setdefault(w, len(self.numbers) + 1) for w in words)
+            if words:
+                length = min(len(words), window)
+                starts = np.arange(begin, len(flat) - length + 1)
+                by_length.setdefault(length, []).append((starts, np.full(len(starts), len(self.items), np.int32)))
+                self.items.append(item)
+        words = np.array(flat, np.int32)
+        self.searches = [ShiftSearch(words, *map(np.concatenate, zip(*parts)), length) for length, parts in by_length.items()]
+
+    def search(self, text: bytes | None) -> dict:
+        """Number of words and of hit words, hit word ranges (start, end, start, end, ...) and ids of the items found."""
+        number = self.numbers.get
+        words = [number(w, 0) for w in words_of(text)]
+        starts, ends, rows = [], [], set()
         for search in self.searches:
-            for start, p in search.find(words):
-                spans.append((start, start + len(p)))
-                if p not in seen:
-                    seen.add(p)
-                    items |= self.owners[p]
-        merged: list[int] = []
-        for start, end in sorted(spans):
-            if merged and start <= merged[-1]:
-                merged[-1] = max(merged[-1], end)
-            else:
-                merged += [start, end]
-        hit = sum(merged[1::2]) - sum(merged[::2])
-        return {"n_words": len(words), "n_hit": hit, "spans": merged, "items": sorted(x for x in items if x is not None)}
+            at, windows = search.find(words)
+            if len(at):
+                starts.append(at)
+                ends.append(at + search.length)
+                rows.update(search.owners_of(windows).tolist())
+        spans = join_ranges(np.concatenate(starts), np.concatenate(ends)) if starts else []
+        items = {self.items[r] for r in rows} - {None}
+        return {"n_words": len(words), "n_hit": sum(spans[1::2]) - sum(spans[::2]), "spans": spans, "items": sorted(items)}
 
 
 def _blocks(benchmark: DataFrame, key: str, text: str, block_bytes: int) -> Iterator[list[tuple[str | None, bytes | None]]]:
@@ -105,10 +158,20 @@ def _blocks(benchmark: DataFrame, key: str, text: str, block_bytes: int) -> Iter
         if size >= block_bytes:
             yield rows
             rows, size = [], 0
-    if rows or size:
+    if rows:
         yield rows
 
 
+def _searched(shared: Broadcast, text: Column) -> Column:
+    make = lambda: lambda texts: [shared.value.search(t) for t in texts]
+    return arrow_column(make, FOUND_SCHEMA, FOUND)(text.cast("binary"))
+
+
+def _join_spans(spans: list[int]) -> list[int]:
+    both = np.array(spans, np.int64)
+    return join_ranges(both[::2], both[1::2])
+
+
 def mark_passages(
     docs: DataFrame, benchmark: DataFrame, text: str = "text", item_key: str = "item_id", item_text: str = "text",
     window: int = WINDOW, block_bytes: int = 8 << 20, into: str = "found",
@@ -116,24 +179,33 @@ def mark_passages(
     """`docs` with a struct column: n_words, n_hit, spans of hit words and the sorted ids of the items found.
 
     A benchmark of up to `block_bytes` is searched in one pass over the
-    documents; a larger one in several, with a stored table between them.
+    documents. For a larger one the documents are stored once and read for each
+    block; only row numbers, spans and item ids are kept from block to block.
     Items without a word are never found; an item without an id gives hits but
-    no id. Null and empty documents have no words.
+    no id. Null and empty documents have no words, repeated rows are marked
+    alike, and no documents give none.
     """
-    context, found = docs.sparkSession.sparkContext, None
-    for block in _blocks(benchmark, item_key, item_text, block_bytes):
+    context, blocks = docs.sparkSession.sparkContext, _blocks(benchmark, item_key, item_text, block_bytes)
+    first, second = next(blocks, []), next(blocks, None)
+    if second is None:
+        return docs.withColumn(into, _searched(context.broadcast(WindowSearch(first, window)), F.col(text)))
+    # Inside a struct, no column of the documents can clash with the row number.
+    rows = stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered")
+    parts = []
+    for block in chain([first, second], blocks):
         shared = context.broadcast(WindowSearch(block, window))
-        if found is None:
-            make = lambda shared=shared: lambda texts: [shared.value.search(t) for t in texts]
-            found = docs.withColumn(into, arrow_column(make, FOUND_SCHEMA, FOUND)(F.col(text).cast("binary")))
-        else:
-            again = lambda shared=shared: lambda rows: [shared.value.search(r["text"], r["found"]) for r in rows]
-            both = F.struct(F.col(text).cast("binary").alias("text"), F.col(into).alias("found"))
-            found = stored(found, "marked").withColumn(into, arrow_column(again, FOUND_SCHEMA, FOUND)(both))
-    if found is None:
-        none = WindowSearch([], window)
-        found = docs.withColumn(into, arrow_column(lambda: lambda texts: [none.search(t) for t in texts], FOUND_SCHEMA, FOUND)(F.col(text).cast("binary")))
-    return found
+        found = rows.select("row", _searched(shared, F.col("doc")[text]).alias("found")).select("row", "found.*")
+        # The first block gives every row its number of words.
+        parts.append(stored(found.where("n_hit > 0") if parts else found, "passages"))
+        shared.destroy()
+    together = lambda c: F.flatten(F.collect_list(c)).alias(c)
+    marks = reduce(DataFrame.union, parts).groupBy("row").agg(F.max("n_words").alias("n_words"), together("spans"), together("items"))
+    joined = arrow_column(lambda: lambda lists: [_join_spans(x) for x in lists], "array<long>", pa.list_(pa.int64()))
+    marks = marks.withColumn("spans", joined("spans")).withColumn("items", F.array_sort(F.array_distinct("items")))
+    # Subtracting each time from what follows leaves the ends less the starts.
+    n_hit = F.expr("aggregate(spans, 0L, (total, x) -> x - total)").alias("n_hit")
+    marks = marks.select("row", F.struct("n_words", n_hit, "spans", "items").alias("found"))
+    return rows.join(marks.hint("merge"), "row").select("doc.*", F.col("found").alias(into))
 
 
 def contaminated(n_hit: Column, n_words: Column, share: int = 20) -> Column:

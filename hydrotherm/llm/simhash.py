@@ -97,10 +97,13 @@ def close_pairs(prints: DataFrame, distance: int = 2, segments: int = 2, full: i
     if crowded.isEmpty():
         return match(probes)
     met = probes.join(crowded, ["s", "k"], "left_semi").select(F.col("a").alias("fp")).distinct()
-    blanks = [_signed(~sum(1 << b for b in some) & ((1 << BITS) - 1)) for some in combinations(range(BITS), distance)]
-    blanked = stored(met, "met").select(fp, F.posexplode(F.array(*[F.lit(x) for x in blanks])).alias("i", "x"))
-    blanked = blanked.select("i", fp.bitwiseAND(F.col("x")).alias("k"), fp)
-    groups = blanked.groupBy("i", "k").agg(F.min("fp").alias("a"), F.collect_set("fp").alias("all")).where(F.size("all") > 1)
+    blanked = stored(met, "met").select("fp", F.lit(0).cast("long").alias("mask"), F.lit(-1).alias("bit"))
+    for i in range(distance):
+        later = F.sequence(F.col("bit") + 1, F.lit(BITS - distance + i))
+        blanked = blanked.select("fp", "mask", F.explode(later).alias("bit"))
+        blanked = blanked.select("fp", F.expr("mask | shiftleft(1L, bit)").alias("mask"), "bit")
+    blanked = blanked.select("mask", fp.bitwiseAND(F.bitwise_not("mask")).alias("k"), "fp")
+    groups = blanked.groupBy("mask", "k").agg(F.min("fp").alias("a"), F.collect_set("fp").alias("all")).where(F.size("all") > 1)
     linked = groups.select("a", F.explode("all").alias("b")).where("a != b").distinct()
     return match(probes.join(crowded, ["s", "k"], "left_anti")).union(linked)
 
