@@ -110,7 +110,7 @@ class ShiftSearch:
     def owners_of(self, windows: np.ndarray) -> np.ndarray:
         """Numbers of the items that hold any of the given windows."""
         windows = np.unique(windows)
-        first, count = self.owned[windows], np.diff(self.owned)[windows]
+        first, count = self.owned[windows], self.owned[windows + 1] - self.owned[windows]
         return np.unique(self.owners[np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)])
 
 
