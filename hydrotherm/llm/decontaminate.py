@@ -10,7 +10,7 @@ possible, a hash of the words that end there selects the windows to compare in f
 from __future__ import annotations
 
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 from itertools import chain
 
@@ -44,12 +44,16 @@ def join_ranges(starts: np.ndarray, ends: np.ndarray) -> list[int]:
     return np.column_stack([starts[np.r_[0, new]], reach[np.r_[new - 1, len(reach) - 1]]]).ravel().tolist()
 
 
+_NONE = np.empty((2, 0), np.int64)
+
+
 class ShiftSearch:
     """Wu-Manber tables for windows of `length` word numbers each, as flat arrays.
 
     `words` holds all item words in a row; a window is a place in it. The shift
     table has one byte for each hashed pair of words. Pairs that share a slot keep
-    the smaller shift, so a collision costs a comparison but never a match.
+    the smaller shift, so a collision costs a comparison but never a match. Where no
+    skip is possible, the prefix table sorts out most windows that begin otherwise.
     Windows with equal words are kept once, with the list of their owners.
     """
 
@@ -60,12 +64,19 @@ class ShiftSearch:
         self.words, self.length = words, length
         # The shift depends on the last two words; windows of one word have no second.
         self.pair, block = (self.PAIR, 2) if length > 1 else (0, 1)
-        self.mask = (1 << (4 * len(starts)).bit_length()) - 1
+        # Mostly empty tables allow long skips; 8 MB are enough for a block of the benchmark.
+        self.mask = (1 << min((32 * len(starts)).bit_length(), 23)) - 1
         shift = np.full(self.mask + 1, min(length - block + 1, 255), np.uint8)
         for end in range(block, length + 1):
             last = starts + end - 1
             shift[(words[last - 1].astype(np.int64) * self.pair + words[last]) & self.mask] = min(length - end, 255)
         self.shift = shift.tobytes()
+        # The prefix table has a bit for the second word, in a slot for the first and last.
+        self.second = min(1, length - 1)
+        ends = (words[starts].astype(np.int64) * self.pair + words[starts + length - 1]) & self.mask
+        prefix = np.zeros(self.mask + 1, np.uint8)
+        np.bitwise_or.at(prefix, ends, (1 << (words[starts + self.second] & 7)).astype(np.uint8))
+        self.prefix = prefix.tobytes()
         hashes = self._hash(words, starts)
         order = np.argsort(hashes, kind="stable")
         hashes, starts = hashes[order], starts[order]
@@ -82,30 +93,37 @@ class ShiftSearch:
             total = (total + words[starts + i].astype(np.uint64)) * self.HASH
         return total
 
-    def find(self, text: list[int]) -> tuple[np.ndarray, np.ndarray]:
-        """Starts of all occurrences in a text of word numbers, and which window occurs there."""
-        shift, pair, mask, end, n, stops = self.shift, self.pair, self.mask, self.length, len(text), []
+    def find(self, text: list[bytes], number: Callable[[bytes, int], int]) -> np.ndarray:
+        """Starts of all occurrences in a text, and which window occurs there; `number` gives a word's number."""
+        shift, pair, mask, length = self.shift, self.pair, self.mask, self.length
+        prefix, second, end, n, stops = self.prefix, self.second, length, len(text), []
         while end <= n:
-            step = shift[(text[end - 2] * pair + text[end - 1]) & mask]
+            last = number(text[end - 1], 0)
+            step = shift[(number(text[end - 2], 0) * pair + last) & mask]
             if not step:
-                stops.append(end)
-                step = 1
+                start, step = end - length, 1
+                if prefix[(number(text[start], 0) * pair + last) & mask] >> (number(text[start + second], 0) & 7) & 1:
+                    stops.append(end)
             end += step
-        at, found = np.array(stops, np.int64) - self.length, [np.empty((2, 0), np.int64)]
-        if stops:
-            words = np.array(text, np.int32)
-            wanted = self._hash(words, at)
-            window = np.searchsorted(self.hashes, wanted)
-            while len(at):  # Different windows with one hash lie side by side.
-                near = self.hashes[np.minimum(window, len(self.hashes) - 1)] == wanted
-                near &= window < len(self.hashes)
-                at, window, wanted = at[near], window[near], wanted[near]
-                same = np.ones(len(at), bool)
-                for i in range(self.length):
-                    same &= words[at + i] == self.words[self.starts[window] + i]
-                found.append(np.stack([at[same], window[same]]))
-                window = window + 1
-        return tuple(np.concatenate(found, axis=1))
+        if not stops:
+            return _NONE
+        at, found = np.array(stops) - length, [_NONE]
+        place = at
+        if len(stops) * length < n:  # Only the words of windows to compare need a number.
+            text, place = [w for end in stops for w in text[end - length : end]], np.arange(len(stops)) * length
+        words = np.array([number(w, 0) for w in text], np.int32)
+        wanted = self._hash(words, place)
+        window = np.searchsorted(self.hashes, wanted)
+        while len(at):  # Different windows with one hash lie side by side.
+            near = self.hashes[np.minimum(window, len(self.hashes) - 1)] == wanted
+            near &= window < len(self.hashes)
+            at, place, window, wanted = at[near], place[near], window[near], wanted[near]
+            same = np.ones(len(at), bool)
+            for i in range(length):
+                same &= words[place + i] == self.words[self.starts[window] + i]
+            found.append(np.stack([at[same], window[same]]))
+            window = window + 1
+        return np.concatenate(found, axis=1)
 
     def owners_of(self, windows: np.ndarray) -> np.ndarray:
         """Numbers of the items that hold any of the given windows."""
@@ -135,11 +153,10 @@ class WindowSearch:
 
     def search(self, text: bytes | None) -> dict:
         """Number of words and of hit words, hit word ranges (start, end, start, end, ...) and ids of the items found."""
-        number = self.numbers.get
-        words = [number(w, 0) for w in words_of(text)]
+        words = words_of(text)
         starts, ends, rows = [], [], set()
         for search in self.searches:
-            at, windows = search.find(words)
+            at, windows = search.find(words, self.numbers.get)
             if len(at):
                 starts.append(at)
                 ends.append(at + search.length)
