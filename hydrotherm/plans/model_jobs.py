@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..operators import features as ft
 from ..operators import floods as fl
 from ..operators import model as md
-from ..session import ensure_checkpoint_dir, result_path
+from ..session import ensure_checkpoint_dir, folder_path
 from . import common
 from .common import publish_result
 from .temperature_jobs import cell_year_precipitation, cell_year_temperature
@@ -93,19 +93,20 @@ def flood_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return _split_rows(spark, data_dir).select(*LABELLED_COLUMNS, "split")
 
 
-def model_path(spark: SparkSession) -> str:
-    return result_path(spark, "models/flood_gbt")
+def model_path(spark: SparkSession, data_dir: str) -> str:
+    """Where the flood model learned from a data folder is saved."""
+    return folder_path(spark, "models/flood_gbt", data_dir)
 
 
-def _fit_and_save(spark: SparkSession, rows: DataFrame, **params) -> PipelineModel:
+def _fit_and_save(spark: SparkSession, data_dir: str, rows: DataFrame, **params) -> PipelineModel:
     model = md.fit(rows.where(F.col("split") == "train"), **params)
-    md.save(model, model_path(spark))
+    md.save(model, model_path(spark, data_dir))
     return model
 
 
 def fit_flood_model(spark: SparkSession, data_dir: str, **params) -> DataFrame:
     """Fit the boosted-tree classifier on the training part, save it, and list its trees."""
-    model = _fit_and_save(spark, _split_rows(spark, data_dir), **params)
+    model = _fit_and_save(spark, data_dir, _split_rows(spark, data_dir), **params)
     gbt = model.stages[-1]
     trees = [(i, float(w), t.numNodes, t.depth) for i, (w, t) in enumerate(zip(gbt.treeWeights, gbt.trees))]
     return spark.createDataFrame(trees, "tree int, weight double, num_nodes int, depth int")
@@ -115,13 +116,13 @@ def score_flood_cells(spark: SparkSession, data_dir: str, **params) -> DataFrame
     """Flood probability and predicted label for every cell-year with ten years of history."""
     ensure_checkpoint_dir(spark)
     features = cell_lag_features(spark, data_dir).checkpoint(eager=True)
-    model = _fit_and_save(spark, _split_rows(spark, data_dir, features), **params)
+    model = _fit_and_save(spark, data_dir, _split_rows(spark, data_dir, features), **params)
     return md.score(model, features, ft.CELL_YEAR)
 
 
 def _test_scores(spark: SparkSession, data_dir: str, features: DataFrame | None = None, **params) -> DataFrame:
     rows = _split_rows(spark, data_dir, features)
-    model = _fit_and_save(spark, rows, **params)
+    model = _fit_and_save(spark, data_dir, rows, **params)
     return md.score(model, rows.where(F.col("split") == "test"), [*ft.CELL_YEAR, "label"])
 
 
@@ -145,8 +146,8 @@ def confusion_matrix(spark: SparkSession, data_dir: str, **params) -> DataFrame:
 def flood_model_reload_check(spark: SparkSession, data_dir: str, **params) -> DataFrame:
     """Predictions of the fitted model and of the same model loaded back from storage, per test row."""
     rows = _split_rows(spark, data_dir)
-    fitted = _fit_and_save(spark, rows, **params)
-    loaded = md.load(model_path(spark))
+    fitted = _fit_and_save(spark, data_dir, rows, **params)
+    loaded = md.load(model_path(spark, data_dir))
     test = rows.where(F.col("split") == "test")
     first = md.score(fitted, test, [*ft.CELL_YEAR, "label", *ft.LAG_COLUMNS])
     second = md.score(loaded, first.withColumnRenamed("prediction", "fitted_prediction").drop("probability"),
@@ -161,7 +162,7 @@ def flood_model_reload_check(spark: SparkSession, data_dir: str, **params) -> Da
 
 def flood_model_feature_importance(spark: SparkSession, data_dir: str, **params) -> DataFrame:
     """Share of each lagged temperature in the improvement that the fitted trees bring."""
-    shares = md.importances(_fit_and_save(spark, _split_rows(spark, data_dir), **params))
+    shares = md.importances(_fit_and_save(spark, data_dir, _split_rows(spark, data_dir), **params))
     rows = [(name, i, share) for i, (name, share) in enumerate(zip(ft.LAG_COLUMNS, shares), 1)]
     return spark.createDataFrame(rows, "feature string, lag int, importance double")
 
@@ -190,7 +191,7 @@ def flood_model_tuning(
     scores = md.cross_validate(rows.where(F.col("split") == "train"), settings, folds)
     # The first of equal scores is the smaller model.
     best = max(range(len(settings)), key=lambda i: (-1.0 if scores[i] is None else scores[i], -i))
-    _fit_and_save(spark, rows, **settings[best])
+    _fit_and_save(spark, data_dir, rows, **settings[best])
     table = [(s["max_depth"], s["max_iter"], score, i == best) for i, (s, score) in enumerate(zip(settings, scores))]
     return spark.createDataFrame(table, "max_depth int, rounds int, auc double, best boolean")
 

@@ -10,7 +10,7 @@ from ..functions.columns import country_prefix
 from ..operators import readings as rd
 from ..sources.schemas import OBSERVATIONS
 from ..sources.sinks import replace_table
-from ..session import result_path
+from ..session import folder_path
 from . import common
 from .common import publish_result
 
@@ -37,9 +37,14 @@ def quarantine_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(StructType([*OBSERVATIONS, StructField("reason", StringType())])).parquet(f"{path}/quarantined")
 
 
+def intake_path(spark: SparkSession, data_dir: str) -> str:
+    """Where the clean and quarantined readings of a data folder are kept."""
+    return folder_path(spark, "observation_intake", data_dir)
+
+
 def quarantine_invalid_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split readings into clean and quarantined tables; return the quarantined rows with reason."""
-    path = result_path(spark, "observation_intake")
+    path = intake_path(spark, data_dir)
     split_intake(common.table(spark, data_dir, "observations"), path)
     return quarantine_table(spark, path)
 

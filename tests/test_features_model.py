@@ -1,5 +1,7 @@
 """Grid features, labels, sampling and the flood model."""
 
+from collections import Counter
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -132,6 +134,16 @@ def test_backtest_rain_model_and_importances(spark, data_dir):
     assert all(r.true_positives <= r.n_floods and r.false_positives <= r.n_test - r.n_floods for r in both)
 
 
+def test_fitted_trees_are_listed_and_every_cell_year_is_scored(spark, data_dir):
+    trees = model_jobs.fit_flood_model(spark, data_dir, max_iter=3).collect()
+    saved = md.load(model_jobs.model_path(spark, data_dir)).stages[-1]
+    assert [(t.tree, t.weight, t.num_nodes) for t in trees] == [(i, w, t.numNodes) for i, (w, t) in enumerate(zip(saved.treeWeights, saved.trees))]
+    scored = model_jobs.score_flood_cells(spark, data_dir, max_iter=3).collect()
+    cells = model_jobs.cell_lag_features(spark, data_dir).select(*ft.CELL_YEAR).collect()
+    assert Counter(tuple(r[c] for c in ft.CELL_YEAR) for r in scored) == Counter(map(tuple, cells))
+    assert all(0 <= r.probability <= 1 and r.prediction == (r.probability > 0.5) for r in scored)
+
+
 def test_cross_validation_keeps_cells_together_and_leaves_out_folds_of_one_class(spark):
     rows = _labelled_rows(spark, 600)
     few, many = md.cross_validate(rows, [{"max_iter": 1, "max_depth": 1}, {"max_iter": 5}])
@@ -147,5 +159,5 @@ def test_tuning_marks_one_best_pair_and_saves_its_model(spark, data_dir):
     (best,) = [r for r in table if r.best]
     first = next(r for r in table if r.auc == max(r.auc for r in table))
     assert best == first
-    saved = md.load(model_jobs.model_path(spark)).stages[-1]
+    saved = md.load(model_jobs.model_path(spark, data_dir)).stages[-1]
     assert saved.getNumTrees == best.rounds and max(t.depth for t in saved.trees) <= best.max_depth

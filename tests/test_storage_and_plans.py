@@ -69,13 +69,18 @@ def test_jdbc_round_trip_replaces_without_index(spark, data_dir):
 
 
 def test_quarantine_sides_add_up(spark, odd_dir):
-    from hydrotherm.session import result_path
-
     quarantined = quality_jobs.quarantine_invalid_observations(spark, odd_dir).count()
-    clean = quality_jobs.clean_table(spark, result_path(spark, "observation_intake")).count()
+    clean = quality_jobs.clean_table(spark, quality_jobs.intake_path(spark, odd_dir)).count()
     assert quarantined + clean == readers.read_input(spark, odd_dir, "observations").count()
 
 
+def test_quarantined_readings_of_two_folders_do_not_mix(spark, inputs):
+    # Both dates are made up and malformed.
+    first, second = (inputs(observations=[reading("AX000000001", day, 1)]) for day in ("1990", "199x0101"))
+    both = [quality_jobs.quarantine_invalid_observations(spark, folder) for folder in (first, second)]
+    assert [[r.obs_date for r in rows.collect()] for rows in both] == [["1990"], ["199x0101"]]
+
+
 @pytest.mark.parametrize(
     "job",
     [
