@@ -80,6 +80,9 @@ def close_pairs(prints: DataFrame, distance: int = 2, segments: int = 2, full: i
     Fingerprints that meet such an entry are linked in another exact way: with
     any `distance` bits blanked out, those that become equal are linked to the
     smallest of them, which costs each a fixed number of rows.
+
+    The lookups are many times the fingerprints, which Spark does not foresee,
+    so they are always shuffled and never broadcast.
     """
     fp = F.col("fp")
     plan = segment_plan(distance, segments)
@@ -93,7 +96,7 @@ def close_pairs(prints: DataFrame, distance: int = 2, segments: int = 2, full: i
     ])
     crowded = stored(table.groupBy("s", "k").count().where(F.col("count") > full).select("s", "k"), "crowded")
     near = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance)
-    match = lambda p: p.alias("p").join(table.alias("t"), (F.col("p.s") == F.col("t.s")) & (F.col("p.k") == F.col("t.k")) & near).select("a", "b")
+    match = lambda p: p.alias("p").join(table.hint("merge").alias("t"), (F.col("p.s") == F.col("t.s")) & (F.col("p.k") == F.col("t.k")) & near).select("a", "b")
     if crowded.isEmpty():
         return match(probes)
     met = probes.join(crowded, ["s", "k"], "left_semi").select(F.col("a").alias("fp")).distinct()
@@ -113,14 +116,16 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
 
     component_id is the smallest key that links of at most `distance` bits
     reach. Null and empty texts have fingerprint 0 and are linked like others.
-    A row with a null key never gives its component a name.
+    A row with a null key never gives its component a name. Every table here
+    grows with the corpus, so none is broadcast.
     """
     prints = stored(docs.select(F.col(key), fingerprint_of(F.col(text), shingle).alias("fp")), "fingerprints")
     firsts = stored(prints.groupBy("fp").agg(F.min(key).alias("first")), "distinct-fingerprints")
     roots = components(close_pairs(firsts.select("fp"), distance))
-    rooted = firsts.join(roots, firsts.fp == roots.node, "left").select("fp", "first", F.coalesce("root", "fp").alias("root"))
+    rooted = firsts.join(roots.hint("merge"), firsts.fp == roots.node, "left").select("fp", "first", F.coalesce("root", "fp").alias("root"))
     names = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    return prints.join(rooted.join(names, "root").select("fp", "component_id"), "fp").select(key, "fp", "component_id")
+    named = rooted.join(names.hint("merge"), "root").select("fp", "component_id")
+    return prints.join(named.hint("merge"), "fp").select(key, "fp", "component_id")
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

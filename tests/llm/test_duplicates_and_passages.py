@@ -8,6 +8,7 @@ import xxhash
 
 from hydrotherm.llm import decontaminate, simhash
 from hydrotherm.operators.components import components
+from tests.conftest import plan_text
 
 
 def groups_of(nodes, links):
@@ -92,3 +93,10 @@ def test_empty_benchmark_hits_nothing(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     found = decontaminate.mark_passages(docs, spark.createDataFrame([], "item_id long, text string")).first()["found"]
     assert (found["n_words"], found["n_hit"], found["items"]) == (2, 0, [])
+
+
+def test_joins_that_grow_with_the_corpus_are_never_broadcast(spark):
+    # Both plans start from tables that Spark knows to be small.
+    assert "Broadcast" not in plan_text(simhash.close_pairs(spark.range(100).withColumnRenamed("id", "fp")))
+    docs = spark.createDataFrame([(1, "one text of few words"), (2, "another short text of more words")], "doc_id long, text string")
+    assert "Broadcast" not in plan_text(simhash.near_duplicates(docs))
