@@ -9,8 +9,8 @@ from ..sources.intermediate import discard, save
 
 
 def _nearest(links: DataFrame) -> DataFrame:
-    """Each link (u, v) with the smallest neighbour of u."""
-    return links.join(links.groupBy("u").agg(F.min("v").alias("m")), "u")
+    """Each link (u, v) with the smallest neighbour of u. Both sides grow with the graph, so neither is broadcast."""
+    return links.join(links.groupBy("u").agg(F.min("v").alias("m")).hint("merge"), "u")
 
 
 def _star_step(edges: DataFrame) -> DataFrame:

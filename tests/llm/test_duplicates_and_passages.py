@@ -7,7 +7,7 @@ import pytest
 import xxhash
 
 from hydrotherm.llm import decontaminate, simhash
-from hydrotherm.operators.components import components
+from hydrotherm.operators.components import _nearest, components
 from tests.conftest import plan_text
 
 
@@ -100,3 +100,7 @@ def test_joins_that_grow_with_the_corpus_are_never_broadcast(spark):
     assert "Broadcast" not in plan_text(simhash.close_pairs(spark.range(100).withColumnRenamed("id", "fp")))
     docs = spark.createDataFrame([(1, "one text of few words"), (2, "another short text of more words")], "doc_id long, text string")
     assert "Broadcast" not in plan_text(simhash.near_duplicates(docs))
+
+
+def test_links_are_never_broadcast(spark):
+    assert "Broadcast" not in plan_text(_nearest(spark.range(100).selectExpr("id as u", "id as v")))
