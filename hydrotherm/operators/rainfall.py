@@ -59,10 +59,16 @@ def flood_days(floods: DataFrame, days: int = 7) -> DataFrame:
 
 
 def readings_on(observations: DataFrame, cell_days: DataFrame, stations: DataFrame) -> DataFrame:
-    """Readings of the stations in the given cells on the given days; all others are left out before anything is aggregated."""
-    wanted = cell_days.select(*CELL, "day").distinct().join(station_cells(stations), CELL)
-    wanted = wanted.select("station", F.date_format("day", "yyyyMMdd").alias("obs_date"))
-    return observations.join(wanted, ["station", "obs_date"], "left_semi")
+    """Readings of the stations in the given cells on the given days; all others are left out before anything is aggregated.
+
+    Each reading looks up its own cell and day. Listing the days of every station
+    of a cell instead would multiply days by stations, which both grow. A station
+    listed in several of the cells gives its readings once for each.
+    """
+    # Days come from a few columns of small files, so Spark would take them for a small table.
+    wanted = cell_days.select(*CELL, F.date_format("day", "yyyyMMdd").alias("obs_date")).distinct().hint("merge")
+    placed = observations.join(station_cells(stations).distinct(), "station")
+    return placed.join(wanted, [*CELL, "obs_date"], "left_semi").select(*observations.columns)
 
 
 def rain_before_floods(flood_days: DataFrame, cell_days: DataFrame) -> DataFrame:

@@ -8,8 +8,10 @@ import pytest
 
 from hydrotherm.operators import geography as geo
 from hydrotherm.operators.nearest import nearest
+from hydrotherm.operators.rainfall import readings_on
 from hydrotherm.plans import flood_jobs, temperature_jobs
-from tests.conftest import flood, reading
+from hydrotherm.sources.schemas import OBSERVATIONS
+from tests.conftest import flood, plan_text, reading
 
 
 def station(name, lat, lon):
@@ -132,3 +134,13 @@ def test_nearest_place_equals_brute_force(spark):
     assert {r.id: r.name for r in rows} == {i: name for i, (_, name) in want.items()}
     assert all(abs(r.distance_km - want[r.id][0]) < 0.0011 for r in rows)
     assert want[902][1] == "Q1"
+
+
+def test_readings_look_up_cells_and_days_not_stations(spark):
+    observations = spark.createDataFrame([reading("AX1", "20000101", 10, "PRCP"), reading("AX1", "20000102", 20, "PRCP"), reading("BX1", "20000101", 30, "PRCP")], OBSERVATIONS)
+    stations = spark.createDataFrame([("AX1", 1.2, 2.0), ("AX2", 1.0, 2.0), ("BX1", 9.0, 9.0)], "station string, lat double, lon double")
+    days = spark.createDataFrame([(1.0, 2.0, date(2000, 1, 1))], "cell_lat double, cell_lon double, day date")
+    found = readings_on(observations, days, stations)
+    assert [(r.station, r.value) for r in found.collect()] == [("AX1", 10)]
+    semi = [line for line in plan_text(found).splitlines() if "LeftSemi" in line]
+    assert semi and all("cell_lat" in line and "station" not in line for line in semi)
