@@ -17,6 +17,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from ..functions.columns import country_prefix, year_of
 from ..operators import readings as rd
 from ..operators import temperature as tp
+from ..sources.intermediate import discard, save
 from ..sources.schemas import FLOODS, OBSERVATIONS
 from ..sources.keyed_store import merge_into, of_years
 from ..sources.sinks import replace_partitions
@@ -24,15 +25,18 @@ from ..sources.sinks import replace_partitions
 STATION_YEARS = "station string, year int, avg_tenths double"
 COUNTRY_YEARS = "country_code string, year int, avg_temp double, country string"
 FLOOD_YEARS = "year int, n long"
+# Every micro-batch rewrites the stored years that it touches, so it should hold many readings.
+BATCH_SIZE = 1 << 30
 
 
-def read_stream(spark: SparkSession, landing_dir: str, schema: StructType, files_per_batch: int = 4) -> DataFrame:
-    """A landing folder of Parquet files as a stream, oldest files first, `files_per_batch` per micro-batch."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing_dir)
-    )
+def read_stream(spark: SparkSession, landing_dir: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """A landing folder of Parquet files as a stream, oldest files first.
+
+    A micro-batch takes `files_per_batch` files or, without that number, up to
+    BATCH_SIZE bytes of them, so many small files don't make many micro-batches.
+    """
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_SIZE)
+    return spark.readStream.schema(schema).option(*limit).parquet(landing_dir)
 
 
 def _start(df_writer, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
@@ -55,13 +59,23 @@ def _as_means(sums: DataFrame) -> DataFrame:
     )
 
 
+def _set_down(spark: SparkSession, rows: DataFrame) -> tuple[DataFrame, str]:
+    """A micro-batch's rows as a stored table of the session `spark`, and its path.
+
+    The state is read and changed once, however often a merge reads the rows, and
+    merges outside the stream's own session fit their tasks to the rows.
+    """
+    path = save(rows, "changes")
+    return spark.read.schema(rows.schema).parquet(path), path
+
+
 def station_year_stream(
     spark: SparkSession,
     landing_dir: str,
     store_path: str,
     checkpoint_dir: str,
     available_now: bool = True,
-    files_per_batch: int = 4,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Keep station-year means current; late readings update their year like any other.
 
@@ -72,9 +86,9 @@ def station_year_stream(
     sums = _station_year_sums(read_stream(spark, landing_dir, OBSERVATIONS, files_per_batch))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        merge_into(_as_means(batch), store_path, ["station", "year"], by="year")
+        changed, path = _set_down(spark, _as_means(batch))
+        merge_into(changed, store_path, ["station", "year"], by="year")
+        discard(spark, path)
 
     return _start(sums.writeStream.outputMode("update").foreachBatch(upsert), checkpoint_dir, available_now)
 
@@ -87,7 +101,7 @@ def country_year_stream(
     country_store: str,
     checkpoint_dir: str,
     available_now: bool = True,
-    files_per_batch: int = 4,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Keep country-year temperatures current, equal to the batch job after every row.
 
@@ -98,9 +112,7 @@ def country_year_stream(
     sums = _station_year_sums(read_stream(spark, landing_dir, OBSERVATIONS, files_per_batch))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        changed = _as_means(batch).persist()
+        changed, path = _set_down(spark, _as_means(batch))
         station_years = merge_into(changed, station_store, ["station", "year"], by="year")
         touched = changed.select(country_prefix("station").alias("country_code"), "year").distinct()
         affected = (
@@ -110,7 +122,7 @@ def country_year_stream(
             .drop("country_code")
         )
         merge_into(tp.country_year_means(affected, countries), country_store, ["country_code", "year"], by="year")
-        changed.unpersist()
+        discard(spark, path)
 
     return _start(sums.writeStream.outputMode("update").foreachBatch(upsert), checkpoint_dir, available_now)
 
@@ -121,7 +133,7 @@ def ingest_stream(
     intake_path: str,
     checkpoint_dir: str,
     available_now: bool = True,
-    files_per_batch: int = 4,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Validate arriving readings and append them to `status=clean` / `status=quarantined` tables.
 
@@ -151,7 +163,7 @@ def flood_year_stream(
     store_path: str,
     checkpoint_dir: str,
     available_now: bool = True,
-    files_per_batch: int = 4,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Keep floods per start year current as flood records arrive (NULL year is a key)."""
     counts = (
@@ -162,8 +174,6 @@ def flood_year_stream(
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         merge_into(batch, store_path, ["year"], buckets=1)
 
     return _start(counts.writeStream.outputMode("update").foreachBatch(upsert), checkpoint_dir, available_now)
@@ -176,7 +186,7 @@ def closing_year_stream(
     checkpoint_dir: str,
     allowed_lateness_days: int = 30,
     available_now: bool = True,
-    files_per_batch: int = 4,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Add up readings per station and year for years that close a fixed time after they end.
 

@@ -75,3 +75,19 @@ def test_flood_counts_follow_the_stream(spark, tmp_path):
     land(spark, landing, [[flood(5, "A", None), flood(1, "A", "2000-05-01")]], FLOODS)
     run()
     assert {tuple(r) for r in stored_table(spark, store, jobs.FLOOD_YEARS).collect()} == {(2000, 3), (2001, 1), (None, 2)}
+
+
+def test_many_small_files_make_one_micro_batch(spark, tmp_path):
+    countries = spark.createDataFrame([("AX", "Aland")], "country_code string, country string")
+    landing, path = str(tmp_path / "landing"), lambda name: str(tmp_path / name)
+    land(spark, landing, [[reading("AX1", f"2000010{day}", 10 * day)] for day in range(1, 6)], OBSERVATIONS)
+    streams = [
+        jobs.ingest_stream(spark, landing, path("intake"), path("c1")),
+        jobs.station_year_stream(spark, landing, path("s2"), path("c2")),
+        jobs.country_year_stream(spark, landing, countries, path("s3"), path("t3"), path("c3")),
+    ]
+    for stream in streams:
+        stream.awaitTermination()
+        assert [p["numInputRows"] for p in stream.recentProgress if p["numInputRows"]] == [5]
+    assert [tuple(r) for r in stored_table(spark, path("s2"), jobs.STATION_YEARS).collect()] == [("AX1", 2000, 30.0)]
+    assert [r["avg_temp"] for r in stored_table(spark, path("t3"), jobs.COUNTRY_YEARS).collect()] == [3.0]
