@@ -9,17 +9,20 @@ restarted from its checkpoint therefore neither loses nor double-counts rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import Future
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from ..functions.columns import country_prefix, year_of
+from ..functions.columns import year_of
 from ..operators import readings as rd
-from ..operators import temperature as tp
+from ..plans.storage_jobs import add_totals, refresh_country_years
 from ..sources.intermediate import discard, save
 from ..sources.schemas import FLOODS, OBSERVATIONS
-from ..sources.keyed_store import merge_into, of_years
+from ..sources.keyed_store import merge_into
 from ..sources.sinks import replace_partitions
 
 STATION_YEARS = "station string, year int, avg_tenths double"
@@ -45,28 +48,28 @@ def _start(df_writer, checkpoint_dir: str, available_now: bool) -> StreamingQuer
     return writer.start()
 
 
-def _station_year_sums(readings: DataFrame) -> DataFrame:
-    """Running sum and count of valid values per (station, year), kept in the state store."""
-    return rd.valid_readings(readings).groupBy("station", "year").agg(
-        F.sum("value").alias("total"), F.count("value").alias("n_values")
-    )
-
-
-def _as_means(sums: DataFrame) -> DataFrame:
-    return sums.select(
-        "station", "year",
-        F.when(F.col("n_values") > 0, F.col("total") / F.col("n_values")).alias("avg_tenths"),
-    )
+def _start_sums(
+    readings: DataFrame, store_path: str, checkpoint_dir: str, available_now: bool, then: Callable[[DataFrame], object] = lambda touched: None
+) -> StreamingQuery:
+    """Add each micro-batch to the stored sums per station and year, then call `then` with the station-years it touched.
 
+    The sums are in the result table itself, so no state is held in memory
+    between micro-batches, however many stations there are.
+    """
+    spark, run = readings.sparkSession, Future()
 
-def _set_down(spark: SparkSession, rows: DataFrame) -> tuple[DataFrame, str]:
-    """A micro-batch's rows as a stored table of the session `spark`, and its path.
+    def add(batch: DataFrame, batch_id: int) -> None:
+        # A stored table outside the stream's own session, where merges fit their tasks to the rows.
+        totals = rd.station_year_totals(rd.valid_readings(batch))
+        path = save(totals, "arrived")
+        name = run.result()
+        then(add_totals(spark.read.schema(totals.schema).parquet(path), f"{name}/{batch_id}", store_path, f"{name}/"))
+        discard(spark, path)
 
-    The state is read and changed once, however often a merge reads the rows, and
-    merges outside the stream's own session fit their tasks to the rows.
-    """
-    path = save(rows, "changes")
-    return spark.read.schema(rows.schema).parquet(path), path
+    query = _start(readings.writeStream.foreachBatch(add), checkpoint_dir, available_now)
+    # The same for every restart from this checkpoint.
+    run.set_result(query.id)
+    return query
 
 
 def station_year_stream(
@@ -79,18 +82,12 @@ def station_year_stream(
 ) -> StreamingQuery:
     """Keep station-year means current; late readings update their year like any other.
 
-    The state store holds a running (sum, count) per station-year; every
-    micro-batch emits the keys it changed, and they replace their rows in the
-    stored table.
+    The stored table holds the sum and count of each station-year beside its
+    mean. A micro-batch adds its own to them; when it is replayed, it replaces
+    what it added.
     """
-    sums = _station_year_sums(read_stream(spark, landing_dir, OBSERVATIONS, files_per_batch))
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        changed, path = _set_down(spark, _as_means(batch))
-        merge_into(changed, store_path, ["station", "year"], by="year")
-        discard(spark, path)
-
-    return _start(sums.writeStream.outputMode("update").foreachBatch(upsert), checkpoint_dir, available_now)
+    readings = read_stream(spark, landing_dir, OBSERVATIONS, files_per_batch)
+    return _start_sums(readings, store_path, checkpoint_dir, available_now)
 
 
 def country_year_stream(
@@ -106,25 +103,12 @@ def country_year_stream(
     """Keep country-year temperatures current, equal to the batch job after every row.
 
     Station-year means are merged first; then each (code, year) that a
-    micro-batch touched is recomputed from the stored station-year means of
+    micro-batch touched is recomputed from the stored station-year sums of
     that code and year only, and merged into the country-year table.
     """
-    sums = _station_year_sums(read_stream(spark, landing_dir, OBSERVATIONS, files_per_batch))
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        changed, path = _set_down(spark, _as_means(batch))
-        station_years = merge_into(changed, station_store, ["station", "year"], by="year")
-        touched = changed.select(country_prefix("station").alias("country_code"), "year").distinct()
-        affected = (
-            of_years(station_years, changed)
-            .withColumn("country_code", country_prefix("station"))
-            .join(touched, ["country_code", "year"], "left_semi")
-            .drop("country_code")
-        )
-        merge_into(tp.country_year_means(affected, countries), country_store, ["country_code", "year"], by="year")
-        discard(spark, path)
-
-    return _start(sums.writeStream.outputMode("update").foreachBatch(upsert), checkpoint_dir, available_now)
+    readings = read_stream(spark, landing_dir, OBSERVATIONS, files_per_batch)
+    refresh = lambda touched: refresh_country_years(touched, countries, station_store, country_store)
+    return _start_sums(readings, station_store, checkpoint_dir, available_now, refresh)
 
 
 def ingest_stream(

@@ -1,5 +1,6 @@
 """Streams over made-up readings and floods: stored means and counts, years that close, and empty results."""
 
+import os
 from datetime import datetime
 
 import pytest
@@ -91,3 +92,23 @@ def test_many_small_files_make_one_micro_batch(spark, tmp_path):
         assert [p["numInputRows"] for p in stream.recentProgress if p["numInputRows"]] == [5]
     assert [tuple(r) for r in stored_table(spark, path("s2"), jobs.STATION_YEARS).collect()] == [("AX1", 2000, 30.0)]
     assert [r["avg_temp"] for r in stored_table(spark, path("t3"), jobs.COUNTRY_YEARS).collect()] == [3.0]
+
+
+def test_station_years_hold_no_state_and_count_a_replayed_batch_once(spark, tmp_path):
+    landing, store, checkpoint = (str(tmp_path / n) for n in ("landing", "store", "checkpoint"))
+
+    def run(progress):
+        stream = jobs.station_year_stream(spark, landing, store, progress, files_per_batch=1)
+        stream.awaitTermination()
+        assert all(not p["stateOperators"] for p in stream.recentProgress)
+        return {tuple(r) for r in stored_table(spark, store, jobs.STATION_YEARS).collect()}
+
+    land(spark, landing, [[reading("AX1", "20000101", 10), reading("AX2", "20010101", None)], [reading("AX1", "20000102", 40)]], OBSERVATIONS)
+    want = {("AX1", 2000, 25.0), ("AX2", 2001, None)}
+    assert run(checkpoint) == want
+    # As after a stop between the merge and the note that the second batch is done.
+    for name in ("1", ".1.crc"):
+        os.remove(f"{checkpoint}/commits/{name}")
+    assert run(checkpoint) == want
+    # A stream that starts over replaces what the first one added up.
+    assert run(str(tmp_path / "anew")) == want
