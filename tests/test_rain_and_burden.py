@@ -7,7 +7,7 @@ from datetime import date, datetime
 import pytest
 
 from hydrotherm.operators import geography as geo
-from hydrotherm.operators.nearest import nearest
+from hydrotherm.operators.nearest import SCALES, nearest
 from hydrotherm.operators.rainfall import readings_on
 from hydrotherm.plans import flood_jobs, temperature_jobs
 from hydrotherm.sources.schemas import OBSERVATIONS
@@ -136,6 +136,13 @@ def test_nearest_place_equals_brute_force(spark):
     assert want[902][1] == "Q1"
 
 
+def test_search_for_the_nearest_place_only_joins_cubes_within_reach(spark):
+    points = spark.createDataFrame([(1, 2000, 5.0, 6.0)], "id int, year int, lat double, lon double")
+    places = spark.createDataFrame([("P", 2000, 5.0, 7.0, 1.0)], "name string, year int, lat double, lon double, value double")
+    joins = [line for line in plan_text(nearest(points, places, key="id", by="year", name="name", value="value")).splitlines() if "Join" in line]
+    assert sum("reach" in line for line in joins) == len(SCALES)
+
+
 def test_readings_look_up_cells_and_days_not_stations(spark):
     observations = spark.createDataFrame([reading("AX1", "20000101", 10, "PRCP"), reading("AX1", "20000102", 20, "PRCP"), reading("BX1", "20000101", 30, "PRCP")], OBSERVATIONS)
     stations = spark.createDataFrame([("AX1", 1.2, 2.0), ("AX2", 1.0, 2.0), ("BX1", 9.0, 9.0)], "station string, lat double, lon double")
