@@ -42,11 +42,13 @@ def country_prefix(station: str | Column) -> Column:
 
 
 def is_calendar_date(date_text: str | Column) -> Column:
-    """True when the text is exactly eight digits forming a real yyyyMMdd date (20010230 is not)."""
+    """True when the text is exactly eight digits forming a real yyyyMMdd date (20010230 is not).
+
+    The date is read by a cast, which costs much less per row than a date pattern.
+    """
     c = col(date_text)
-    return F.coalesce(
-        c.rlike("^[0-9]{8}$") & F.try_to_date(c, "yyyyMMdd").isNotNull(), F.lit(False)
-    )
+    dashed = F.concat(F.substring(c, 1, 4), F.lit("-"), F.substring(c, 5, 2), F.lit("-"), F.substring(c, 7, 2))
+    return F.coalesce(c.rlike(r"^[0-9]{8}\z") & dashed.try_cast("date").isNotNull(), F.lit(False))
 
 
 def archive_date(date_text: str | Column) -> Column:

@@ -20,10 +20,11 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from ..functions.columns import year_of
 from ..operators import readings as rd
 from ..plans.storage_jobs import add_totals, refresh_country_years
+from ..session import settings
 from ..sources.intermediate import discard, save
 from ..sources.schemas import FLOODS, OBSERVATIONS
 from ..sources.keyed_store import merge_into
-from ..sources.sinks import replace_partitions
+from ..sources.sinks import DIRECT_WRITES, replace_partitions
 
 STATION_YEARS = "station string, year int, avg_tenths double"
 COUNTRY_YEARS = "country_code string, year int, avg_temp double, country string"
@@ -129,7 +130,8 @@ def ingest_stream(
     )
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        replace_partitions(batch.withColumn("batch_id", F.lit(batch_id)), intake_path, ["status", "batch_id"])
+        with settings(batch.sparkSession, DIRECT_WRITES):
+            replace_partitions(batch.withColumn("batch_id", F.lit(batch_id)), intake_path, ["status", "batch_id"])
 
     return _start(tagged.writeStream.foreachBatch(append), checkpoint_dir, available_now)
 

@@ -3,6 +3,7 @@
 import os
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from hydrotherm.plans import flood_jobs, quality_jobs, storage_jobs
@@ -40,6 +41,17 @@ def test_clean_input_leaves_an_empty_quarantine(spark, inputs, tmp_path):
     assert jobs.ingested(spark, str(tmp_path / "intake"), "clean").count() == 1
 
 
+def test_intake_keeps_times_as_one_number_and_judges_dates(spark, inputs, tmp_path):
+    # Made up for the test.
+    dates = ["20000229", "20010229", "20000101\n", "2000-1-1", " 0000101", "20001301", "00000101"]
+    folder = inputs(observations=[reading(STATION, d, 10, loaded=datetime(2002, 1, 1)) for d in dates])
+    jobs.ingest_stream(spark, f"{folder}/observations.parquet", str(tmp_path / "intake"), str(tmp_path / "checkpoint")).awaitTermination()
+    bad = jobs.ingested(spark, str(tmp_path / "intake"), "quarantined")
+    assert {r.obs_date for r in bad.where("reason = 'bad_date'").collect()} == set(dates[1:-1])
+    files = list((tmp_path / "intake").rglob("*.parquet"))
+    assert files and all(pq.ParquetFile(f).schema.column(8).physical_type == "INT64" for f in files)
+
+
 def test_no_valid_reading_gives_no_rows(spark, inputs):
     folder = inputs(observations=[reading(STATION, "20000101", 10, qflag="X")])
     assert storage_jobs.staged_observations_by_year(spark, folder).count() == 0
