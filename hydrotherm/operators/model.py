@@ -25,6 +25,7 @@ BALANCE_SEED = 1000
 SPLIT_SEED = 7
 FOLD_SEED = 21
 TRAIN_SHARE = 0.75
+COPIES = "copies"
 
 
 def unit_hash(seed: int, *cols: str):
@@ -91,11 +92,40 @@ def flood_pipeline(
     return Pipeline(stages=[imputer, assembler, gbt])
 
 
+def count_copies(rows: DataFrame, *columns: str) -> DataFrame:
+    """Distinct values of `columns` with the number of rows that hold them, in `copies`.
+
+    There are as many partitions as `rows` has, for every boosting round starts a task for each.
+    """
+    return rows.groupBy(*columns).agg(F.count("*").alias(COPIES)).coalesce(max(rows.rdd.getNumPartitions(), 1))
+
+
+def weighted(counted: DataFrame, least: int) -> DataFrame:
+    """Counted rows with a `weight` in place of `copies`, at most `least` rows for all copies of one.
+
+    A tree asks for a least number of rows on each side of a split. With that
+    many rows left of every row's copies, it allows the same splits as with all.
+    """
+    kept = F.least(F.col(COPIES), F.lit(least))
+    numbered = counted.withColumn("part", F.explode(F.sequence(F.lit(1).cast("long"), kept)))
+    weight = F.when(F.col("part") == 1, F.col(COPIES) - kept + 1).otherwise(1).cast("double")
+    return numbered.withColumn("weight", weight).drop("part", COPIES)
+
+
 def fit(train: DataFrame, columns: list[str] = LAG_COLUMNS, **params) -> PipelineModel:
-    """Fit the flood pipeline on training rows (persisted for the boosting rounds, then released)."""
-    rows = train.select(*columns, F.col("label").cast("double").alias("label")).persist()
+    """Fit the flood pipeline on training rows (persisted for the boosting rounds, then released).
+
+    A cell-year has a copy for each of its floods. The boosting rounds read
+    equal rows as one with a weight, so their work is bounded by the cell-years,
+    however many floods there are. Rows may be given counted, with their `copies`.
+    """
+    counted = train if COPIES in train.columns else count_copies(train, *columns, "label")
+    imputer, assembler, gbt = flood_pipeline(columns=columns, **params).getStages()
+    rows = weighted(counted.select(*columns, F.col("label").cast("double").alias("label"), COPIES), gbt.getMinInstancesPerNode()).persist()
     try:
-        return flood_pipeline(columns=columns, **params).fit(rows)
+        # The means of the imputer are those of all copies.
+        means = imputer.fit(rows.select(*columns, F.explode(F.array_repeat(F.lit(0), F.col("weight").cast("int")))))
+        return Pipeline(stages=[means, assembler, gbt.setWeightCol("weight")]).fit(rows)
     finally:
         rows.unpersist()
 
@@ -130,10 +160,12 @@ def ranking_scores(scored: DataFrame, *by: str) -> DataFrame:
     AUC is the chance that a random flood row gets a higher probability than a
     random other row, equal ones counting half; NULL when one class is missing.
     Rows are counted per probability first, so the ordered window sees each
-    probability once.
+    probability once. A row with `copies` counts that many times.
     """
     flood = F.col("label") == 1
-    levels = scored.groupBy(*by, "probability", "prediction").agg(F.count_if(flood).alias("pos"), F.count_if(~flood).alias("neg"))
+    copies = F.col(COPIES) if COPIES in scored.columns else F.lit(1).cast("long")
+    number = lambda which: F.sum(F.when(which, copies).otherwise(0))
+    levels = scored.groupBy(*by, "probability", "prediction").agg(number(flood).alias("pos"), number(~flood).alias("neg"))
     lower = Window.partitionBy(*by).orderBy("probability").rowsBetween(Window.unboundedPreceding, -1)
     levels = levels.withColumn("below", F.coalesce(F.sum("neg").over(lower), F.lit(0)))
     total = lambda c: F.coalesce(F.sum(c), F.lit(0))
@@ -156,17 +188,18 @@ def cross_validate(
     the classes; without any fold left the score is None. Up to `parallelism`
     models are fitted at a time.
     """
-    dealt = rows.withColumn("fold", F.floor(unit_hash(seed, *CELL) * folds).cast("int")).persist()
+    dealt = rows.withColumn("fold", F.floor(unit_hash(seed, *CELL) * folds).cast("int"))
+    dealt = count_copies(dealt, "fold", *LAG_COLUMNS, "label").persist()
     try:
         # One row per fold and class.
-        sizes = {(r["fold"], r["label"]): r["count"] for r in dealt.groupBy("fold", "label").count().collect()}
+        sizes = {(r["fold"], r["label"]): r["n"] for r in dealt.groupBy("fold", "label").agg(F.sum(COPIES).alias("n")).collect()}
         total = {label: sum(n for (_, x), n in sizes.items() if x == label) for label in (0, 1)}
         usable = [f for f in range(folds) if all(0 < sizes.get((f, x), 0) < total[x] for x in (0, 1))]
 
         def auc(job: tuple[dict, int]) -> float:
             params, fold = job
             model = fit(dealt.where(F.col("fold") != fold), **params)
-            return ranking_scores(score(model, dealt.where(F.col("fold") == fold), ["label"])).first()["auc"]
+            return ranking_scores(score(model, dealt.where(F.col("fold") == fold), ["label", COPIES])).first()["auc"]
 
         jobs = [(params, fold) for params in settings for fold in usable]
         with ThreadPool(parallelism) as pool:
