@@ -92,12 +92,14 @@ def flood_pipeline(
     return Pipeline(stages=[imputer, assembler, gbt])
 
 
-def count_copies(rows: DataFrame, *columns: str) -> DataFrame:
-    """Distinct values of `columns` with the number of rows that hold them, in `copies`.
+def thinned(rows: DataFrame, *columns: str) -> DataFrame:
+    """`rows` or, where that at least halves them, the distinct values of `columns` with their number of `copies`.
 
-    There are as many partitions as `rows` has, for every boosting round starts a task for each.
+    There are as many partitions as before, for every boosting round starts a task for each.
     """
-    return rows.groupBy(*columns).agg(F.count("*").alias(COPIES)).coalesce(max(rows.rdd.getNumPartitions(), 1))
+    counted = rows.groupBy(*columns).agg(F.count("*").alias(COPIES))
+    distinct, total = counted.agg(F.count("*"), F.sum(COPIES)).first()
+    return counted.coalesce(rows.rdd.getNumPartitions()) if distinct and 2 * distinct <= total else rows
 
 
 def weighted(counted: DataFrame, least: int) -> DataFrame:
@@ -115,17 +117,28 @@ def weighted(counted: DataFrame, least: int) -> DataFrame:
 def fit(train: DataFrame, columns: list[str] = LAG_COLUMNS, **params) -> PipelineModel:
     """Fit the flood pipeline on training rows (persisted for the boosting rounds, then released).
 
-    A cell-year has a copy for each of its floods. The boosting rounds read
-    equal rows as one with a weight, so their work is bounded by the cell-years,
-    however many floods there are. Rows may be given counted, with their `copies`.
+    A cell-year has a copy for each of its floods. Where copies abound, equal rows
+    are fitted as one with a weight, so the work is bounded by the cell-years,
+    however many floods there are. The trees are the same up to rounding.
     """
-    counted = train if COPIES in train.columns else count_copies(train, *columns, "label")
-    imputer, assembler, gbt = flood_pipeline(columns=columns, **params).getStages()
-    rows = weighted(counted.select(*columns, F.col("label").cast("double").alias("label"), COPIES), gbt.getMinInstancesPerNode()).persist()
+    return _fit(thinned(train, *columns, "label"), columns, **params)
+
+
+def _fit(rows: DataFrame, columns: list[str] = LAG_COLUMNS, **params) -> PipelineModel:
+    """Fit rows that `thinned` returned."""
+    pipeline = flood_pipeline(columns=columns, **params)
+    imputer, assembler, gbt = pipeline.getStages()
+    copies = [COPIES] if COPIES in rows.columns else []
+    rows = rows.select(*columns, F.col("label").cast("double").alias("label"), *copies)
+    if copies:
+        rows = weighted(rows, gbt.getMinInstancesPerNode())
+    rows = rows.persist()
     try:
-        # The means of the imputer are those of all copies.
-        means = imputer.fit(rows.select(*columns, F.explode(F.array_repeat(F.lit(0), F.col("weight").cast("int")))))
-        return Pipeline(stages=[means, assembler, gbt.setWeightCol("weight")]).fit(rows)
+        if copies:
+            # The means of the imputer are those of all copies.
+            means = imputer.fit(rows.select(*columns, F.explode(F.array_repeat(F.lit(0), F.col("weight").cast("int")))))
+            pipeline = Pipeline(stages=[means, assembler, gbt.setWeightCol("weight")])
+        return pipeline.fit(rows)
     finally:
         rows.unpersist()
 
@@ -189,17 +202,18 @@ def cross_validate(
     models are fitted at a time.
     """
     dealt = rows.withColumn("fold", F.floor(unit_hash(seed, *CELL) * folds).cast("int"))
-    dealt = count_copies(dealt, "fold", *LAG_COLUMNS, "label").persist()
+    dealt = thinned(dealt, "fold", *LAG_COLUMNS, "label").persist()
+    copies = [COPIES] if COPIES in dealt.columns else []
     try:
         # One row per fold and class.
-        sizes = {(r["fold"], r["label"]): r["n"] for r in dealt.groupBy("fold", "label").agg(F.sum(COPIES).alias("n")).collect()}
+        sizes = {(r["fold"], r["label"]): r["n"] for r in dealt.groupBy("fold", "label").agg(F.sum(*copies or [F.lit(1)]).alias("n")).collect()}
         total = {label: sum(n for (_, x), n in sizes.items() if x == label) for label in (0, 1)}
         usable = [f for f in range(folds) if all(0 < sizes.get((f, x), 0) < total[x] for x in (0, 1))]
 
         def auc(job: tuple[dict, int]) -> float:
             params, fold = job
-            model = fit(dealt.where(F.col("fold") != fold), **params)
-            return ranking_scores(score(model, dealt.where(F.col("fold") == fold), ["label", COPIES])).first()["auc"]
+            model = _fit(dealt.where(F.col("fold") != fold), **params)
+            return ranking_scores(score(model, dealt.where(F.col("fold") == fold), ["label", *copies])).first()["auc"]
 
         jobs = [(params, fold) for params in settings for fold in usable]
         with ThreadPool(parallelism) as pool:

@@ -156,8 +156,7 @@ def test_cross_validation_keeps_cells_together_and_leaves_out_folds_of_one_class
 def test_copies_are_fitted_as_weights_with_the_same_result(spark):
     made = _labelled_rows(spark, 300).withColumn("k", F.when(F.col("label") == 1, F.pmod(F.xxhash64("lag1"), F.lit(9)) + 1).otherwise(1))
     copied = made.select("label", *ft.LAG_COLUMNS, F.explode(F.sequence(F.lit(1), F.col("k").cast("int")))).drop("col")
-    counted = md.count_copies(copied, *ft.LAG_COLUMNS, "label")
-    rows = md.weighted(counted, 2)
+    rows = md.weighted(md.thinned(copied, *ft.LAG_COLUMNS, "label"), 2)
     assert rows.agg(F.sum("weight")).first()[0] == copied.count()
     assert rows.count() <= 2 * copied.distinct().count() < copied.count()
     plain = md.flood_pipeline(max_iter=5).fit(copied.withColumn("label", F.col("label").cast("double")))
@@ -165,6 +164,8 @@ def test_copies_are_fitted_as_weights_with_the_same_result(spark):
         [r.probability for r in md.score(m, made.orderBy(*ft.LAG_COLUMNS), ["label"]).collect()] for m in (plain, md.fit(copied, max_iter=5))
     )
     assert found == pytest.approx(expected, abs=1e-9)
+    # Few copies are fitted as they are.
+    assert "copies" not in md.thinned(made.select("label", *ft.LAG_COLUMNS).distinct(), *ft.LAG_COLUMNS, "label").columns
 
 
 def test_tuning_marks_one_best_pair_and_saves_its_model(spark, data_dir):
