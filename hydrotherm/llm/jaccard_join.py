@@ -7,21 +7,24 @@ pairs. That costs too much for larger sets, which scan inverted lists of their r
 shingles instead. Where the one way gets dearer than the other is worked out from the
 corpus: subsets to enumerate against list entries to scan, summed over all sets of a size.
 
-Only part of a large set goes into the lists at first. Of any two similar sets, the
-`head` lowest shingle hashes have a known number in common, so a set with fewer shared
-ones there has no partner, and the most frequent of them need no list. Complete sets
-are only built, from their texts, for what is left, and decide every link.
+Sorted by any order that all sets share, two similar sets have a shingle in common among
+the first fifth of each, so only those go into the lists. The order puts frequent shingles
+last, which keeps lists short: a passage that many texts contain makes no list unless a text
+has little else. How frequent shingles are is estimated from a part of the texts; that
+decides how long the lists get, never which links are found. Complete sets are only built,
+from their texts, for sets that meet in a list, and decide every link.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import combinations
 from math import comb
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.components import components
@@ -30,12 +33,13 @@ from .common import arrow_column, by_slices, discard, save, split_words, stored
 SHINGLE = 5
 # Similarity as a fraction: NEAR / OF.
 NEAR, OF = 4, 5
-# Of a set's lowest hashes a quarter is compared first, but at least WHOLE.
-WHOLE = 256
 # Larger sets never enumerate subsets.
 MOST_ENUMERATED = 24
-# A shingle is common when it makes up at least one in COMMON of all, so there are at most COMMON such shingles.
+# A key is common when it makes up at least one in COMMON of all, so there are at most COMMON such keys.
 COMMON = 1 << 16
+# Frequencies are counted in one of PART texts, and at most FREQUENT shingles are put last.
+PART = 16
+FREQUENT = 1 << 18
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -68,35 +72,53 @@ def least_overlap(a: int, b: int) -> int:
     return -(-NEAR * (a + b) // (NEAR + OF))
 
 
-def head(n: int) -> int:
-    """How many of a set's lowest hashes are compared first."""
-    return min(n, max(WHOLE, -(-n // 4)))
+def prefix(n: int) -> int:
+    """How many of the first shingles of a set of n are sure to hold one that a similar set has among its own."""
+    return n - -(-NEAR * n // OF) + 1
 
 
-def _head(n: Column) -> Column:
-    return F.least(n, F.greatest(F.lit(WHOLE), F.ceil(n / 4)))
+def frequent_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of the most frequent shingles and how many texts of a part of the different `texts` (t) hold each."""
+    hashes = arrow_column(lambda: by_slices(lambda batch: _lists([s.view(np.int64) for s in shingle_sets(batch)])), "array<long>")
+    part = texts.where(F.pmod(F.xxhash64("t"), F.lit(PART)) == 0).select("t").distinct()
+    counts = stored(part.select(F.explode(hashes(F.col("t"))).alias("h")).groupBy("h").agg(F.count("*").alias("f")).where("f > 1"), "frequent-shingles")
+    held, least = 0, None
+    for f, shingles in sorted(counts.groupBy("f").count().collect(), reverse=True):
+        held += shingles
+        if held > FREQUENT:
+            break
+        least = f
+    top = counts.where(F.col("f") >= least).toArrow() if least else pa.table({"h": pa.array([], pa.int64()), "f": pa.array([], pa.int64())})
+    found, times = top["h"].to_numpy().view(np.uint64), top["f"].to_numpy()
+    order = np.argsort(found)
+    return found[order], times[order]
 
 
-def _needed(n: Column) -> Column:
-    """How many of its `head` lowest hashes a set of n shares, at least, with those of any similar set.
+def _lists(arrays: list[np.ndarray]) -> pa.Array:
+    offsets = np.concatenate([[0], np.cumsum([len(x) for x in arrays])]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(arrays) if arrays else np.zeros(0, np.int64)))
+
+
+def _first_shingles(values: np.ndarray, frequent: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """The first shingles of a sorted set, frequent ones last; small sets are returned whole."""
+    size = len(values) if len(values) <= MOST_ENUMERATED else prefix(len(values))
+    if not len(frequent):
+        return values[:size]
+    at = np.minimum(np.searchsorted(frequent, values), len(frequent) - 1)
+    count = np.where(frequent[at] == values, times[at], 0)
+    return values[np.argsort(count, kind="stable")[:size]]
 
-    Up to n - c of a set's lowest hashes are not among the c that two sets share.
-    The longest partner may leave out most.
-    """
-    longest = F.floor(n * OF / NEAR)
-    own = _head(n) - n + F.ceil(n * NEAR / OF)
-    other = _head(longest) - longest + F.floor((n + longest) * NEAR / (NEAR + OF))
-    return F.greatest(F.least(own, other, _head(F.floor(n * NEAR / OF))) - 1, F.lit(1)).cast("int")
 
+def _summaries(frequent: np.ndarray, times: np.ndarray):
+    """Size, a 128-bit digest and the first shingles of each text's set."""
 
-def _summaries(texts: pa.Array) -> pa.Array:
-    """Size, a 128-bit digest and the lowest hashes of each text's set."""
-    sets = shingle_sets(texts)
-    lows = [s[: head(len(s))].view(np.int64) for s in sets]
-    offsets = np.concatenate([[0], np.cumsum([len(x) for x in lows])]).astype(np.int32)
-    low = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(lows) if lows else np.zeros(0, np.int64)))
-    total = lambda f: pa.array(np.array([f(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64))
-    return pa.StructArray.from_arrays([pa.array([len(s) for s in sets], pa.int64()), total(lambda s: s), total(lambda s: _mix(s + ODD)), low], ["n", "d1", "d2", "low"])
+    def summaries(texts: pa.Array) -> pa.Array:
+        sets = shingle_sets(texts)
+        first = _lists([_first_shingles(s, frequent, times).view(np.int64) for s in sets])
+        total = lambda f: pa.array(np.array([f(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64))
+        return pa.StructArray.from_arrays([pa.array([len(s) for s in sets], pa.int64()), total(lambda s: s), total(lambda s: _mix(s + ODD)), first], ["n", "d1", "d2", "first"])
+
+    return summaries
 
 
 def _subset_keys(limit: int):
@@ -133,9 +155,9 @@ def boundary(sizes: dict[int, tuple[int, int]]) -> int:
 
 
 def light_links(sets: DataFrame, limit: int) -> DataFrame:
-    """Links (a, b) among sets (set, n, low) of at most `limit` shingles; all sets that share a subset get connected."""
+    """Links (a, b) among complete sets (set, n, first) of at most `limit` shingles; all sets that share a subset get connected."""
     keys = arrow_column(lambda: _subset_keys(limit), "array<struct<key:long,other:int>>", pa.list_(pa.struct([("key", pa.int64()), ("other", pa.int32())])))
-    held = sets.where((F.col("n") > 0) & (F.col("n") <= limit)).select("set", "n", F.explode(keys(F.col("low"))).alias("k")).select("set", "n", "k.*")
+    held = sets.where((F.col("n") > 0) & (F.col("n") <= limit)).select("set", "n", F.explode(keys(F.col("first"))).alias("k")).select("set", "n", "k.*")
     held = stored(held, "subsets")
     # Sets of one size are linked to the first of the other size, which connects both sides.
     first = held.groupBy("key", F.col("n").alias("other")).agg(F.min("set").alias("first"))
@@ -160,44 +182,70 @@ def attach(rows: DataFrame, facts: DataFrame, key: str, total: int) -> DataFrame
     return rows.join(top, key).unionByName(rest)
 
 
-def similar(pairs: DataFrame, whole: DataFrame, room: int = 512) -> DataFrame:
-    """Those of the distinct pairs (a, b) whose complete sets are similar; a set named `a` in many pairs is dealt over several tasks."""
-    pairs = stored(pairs, "pairs")
+def paired(pairs: DataFrame, values: DataFrame, room: int = 512) -> DataFrame:
+    """(a, b, left, right): stored pairs with the `value` of both sets; a set named `a` in many pairs is dealt over several tasks."""
     facts = pairs.groupBy("a").agg(F.count("*").alias("entries")).withColumn("parts", F.ceil(F.col("entries") / room).cast("int"))
-    left = whole.select(F.col("set").alias("a"), F.col("hashes").alias("left")).join(facts, "a")
+    left = values.select(F.col("set").alias("a"), F.col("value").alias("left")).join(facts.hint("merge"), "a")
     left = left.select("a", "left", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
     dealt = attach(pairs, facts, "a", pairs.count()).select("a", "b", F.pmod(F.xxhash64("b"), F.col("parts")).cast("int").alias("part"))
-    right = dealt.join(whole.select(F.col("set").alias("b"), F.col("hashes").alias("right")), "b")
+    right = dealt.hint("merge").join(values.select(F.col("set").alias("b"), F.col("value").alias("right")), "b")
+    return right.join(left.hint("merge"), ["a", "part"]).select("a", "b", "left", "right")
+
+
+def _share_enough(a: Column, b: Column) -> Column:
+    """Whether two sets, given as size `n` and `first` shingles, have enough of these in common to be similar.
+
+    Where the one whose first shingles end earlier has a shingle that is not
+    among the other's, the other set lacks it, and it lacks only so many.
+    """
+    common = F.ceil((a["n"] + b["n"]) * NEAR / (NEAR + OF))
+    least = lambda x: F.size(x["first"]) - x["n"] + common
+    return F.size(F.array_intersect(a["first"], b["first"])) >= F.least(least(a), least(b))
+
+
+def similar(pairs: DataFrame, starts: DataFrame, complete: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Those of the distinct pairs (a, b) whose complete sets are similar.
+
+    `starts` holds the first shingles of each set. `complete` builds the complete
+    sets of a table of sets, which only pairs need that have enough first shingles in common.
+    """
+    spark = pairs.sparkSession
+    firsts = starts.select("set", F.struct("n", "first").alias("value"))
+    likely = stored(paired(stored(pairs, "pairs"), firsts).where(_share_enough(F.col("left"), F.col("right"))).select("a", "b"), "likely-pairs")
+    path = save(complete(likely.select(F.explode(F.array("a", "b")).alias("set")).distinct()), "sets")
     common = arrow_column(lambda: _overlaps, "long")(F.struct("left", "right"))
-    sized = right.join(left, ["a", "part"]).select("a", "b", common.alias("common"), ((F.octet_length("left") + F.octet_length("right")) / 8).alias("sizes"))
-    return stored(sized.where(OF * F.col("common") >= NEAR * (F.col("sizes") - F.col("common"))).select("a", "b"), "similar")
+    sizes = (F.octet_length("left") + F.octet_length("right")) / 8
+    sized = paired(likely, spark.read.schema("set long, value binary").parquet(path)).select("a", "b", common.alias("common"), sizes.alias("sizes"))
+    found = stored(sized.where(OF * F.col("common") >= NEAR * (F.col("sizes") - F.col("common"))).select("a", "b"), "similar")
+    discard(spark, path)
+    return found
 
 
 def _may_match(a: Column, b: Column) -> Column:
-    """Whether sets that meet in a list can be similar, from their sizes `n` and how many rarer shingles each has (`at`).
+    """Whether sets that meet in a list can be similar, from their sizes `n` and how many shingles each has before that one (`at`).
 
-    The first shingle that two complete sets have in common has only shingles
+    The first shingle that two sets have in common has only shingles
     before it that the other set lacks.
     """
     spare = lambda x, y: OF * x["n"] - NEAR * y["n"]
     missed = lambda x, y: (NEAR + OF) * x["at"] <= spare(x, y)
-    return (spare(a, b) >= 0) & (spare(b, a) >= 0) & ((missed(a, b) & missed(b, a)) | (F.greatest(a["n"], b["n"]) > WHOLE))
+    return (spare(a, b) >= 0) & (spare(b, a) >= 0) & missed(a, b) & missed(b, a)
 
 
-def rare_shingles(rows: DataFrame) -> DataFrame:
-    """(row, n, share, rare) of the rows that share enough of their lowest hashes: that share, and those that need a list, rarest first, with their counts."""
-    tokens = rows.select("row", F.explode("low").alias("h"))
-    counts = stored(tokens.groupBy("h").agg(F.count("*").alias("entries")).where("entries > 1"), "shared-shingles")
-    total = rows.agg(F.coalesce(F.sum(F.size("low")), F.lit(0))).first()[0]
-    shared = attach(tokens, counts, "h", total).groupBy("row").agg(F.sort_array(F.collect_list(F.struct(F.col("entries").alias("f"), "h"))).alias("shared"))
-    found = shared.join(rows.select("row", "n").hint("merge"), "row").withColumn("needed", _needed(F.col("n")))
-    return found.where("size(shared) >= needed").select(
-        "row", "n", (F.size("shared") / _head(F.col("n"))).alias("share"), F.expr("slice(shared, 1, size(shared) - needed + 1)").alias("rare")
-    )
+def shared_shingles(sets: DataFrame) -> DataFrame:
+    """(h, set, n, at, entries, share) of every set's first shingles that another set has among its own.
+
+    `at` counts the set's shingles before this one, `entries` the sets that meet
+    here, and `share` is the part of its first shingles that a set has in lists.
+    """
+    tokens = sets.select("set", "n", F.size("first").alias("size"), F.posexplode("first").alias("at", "h"))
+    met = stored(tokens.withColumn("entries", F.count("*").over(Window.partitionBy("h"))).where("entries > 1"), "shared-shingles")
+    shares = met.groupBy("set").agg((F.count("*") / F.max("size")).alias("share"))
+    return met.drop("size").join(shares.hint("merge"), "set")
 
 
-def heavy_links(lists: DataFrame, whole: DataFrame, limit: int, room: int = 4096) -> DataFrame:
-    """Links that connect all similar sets of which one has more than `limit` shingles; `lists` is stored and holds (h, set).
+def similar_links(lists: DataFrame, light: DataFrame, check: Callable[[DataFrame], DataFrame], limit: int, room: int = 4096) -> DataFrame:
+    """Links that connect all similar sets; `lists` is stored and holds (h, set), `light` pairs of up to `limit` shingles; `check` keeps the similar ones of distinct pairs.
 
     `set` is a struct of share, id, n and at. First every set of a list is compared
     with the one that shares most of its shingles with others, which in a group of
@@ -210,7 +258,7 @@ def heavy_links(lists: DataFrame, whole: DataFrame, limit: int, room: int = 4096
     possible = ((a["n"] > limit) | (b["n"] > limit)) & _may_match(a, b)
     ids = lambda pairs: pairs.where(possible).select(a["id"].alias("a"), b["id"].alias("b")).distinct()
     first = lists.groupBy("h").agg(F.max("set").alias("a"), F.count("*").alias("entries")).where("entries > 1")
-    near = similar(ids(attach(lists.withColumnRenamed("set", "b"), first, "h", total).where(a["id"] != b["id"])), whole)
+    near = check(ids(attach(lists.withColumnRenamed("set", "b"), first, "h", total).where(a["id"] != b["id"])).union(light))
     groups = components(near)
     placed = lists.join(groups, lists.set.id == groups.node, "left").select("h", "set", F.coalesce("root", "set.id").alias("root"))
     placed = stored(placed, "placed-lists")
@@ -221,7 +269,7 @@ def heavy_links(lists: DataFrame, whole: DataFrame, limit: int, room: int = 4096
     others = left.select("h", F.pmod(F.xxhash64("set.id"), F.col("parts")).cast("int").alias("part"), F.col("set").alias("b"), F.col("root").alias("other"))
     few = left.where("root != top").select("h", F.col("set").alias("a"), "root", "top", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
     apart = (F.col("root") != F.col("other")) & ((F.col("other") == F.col("top")) | (a["id"] < b["id"]))
-    return near.union(similar(ids(few.join(others, ["h", "part"]).where(apart & possible)), whole))
+    return near.union(check(ids(few.join(others, ["h", "part"]).where(apart & possible))))
 
 
 def jaccard_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -237,32 +285,32 @@ def jaccard_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     named = docs.select(F.col(key).alias("k"), F.coalesce(F.col(text), F.lit("")).alias("t"))
     # Equal rows are interchangeable, so a row is found again by digests of its key and text.
     marks = [F.xxhash64("k", "t").alias("m1"), F.xxhash64("t", "k", F.lit(1)).alias("m2")]
-    summary = arrow_column(lambda: by_slices(_summaries), "n long, d1 long, d2 long, low array<long>")
+    order = spark.sparkContext.broadcast(frequent_shingles(named))
+    summary = arrow_column(lambda: by_slices(_summaries(*order.value)), "n long, d1 long, d2 long, first array<long>")
     summed = named.select("k", *marks, summary(F.col("t")).alias("s")).select("k", "m1", "m2", "s.*").withColumn("row", F.monotonically_increasing_id())
-    path = save(summed, "shingle-heads")
+    path = save(summed, "first-shingles")
     heads = spark.read.schema(summed.schema).parquet(path)
-    rows = stored(heads.drop("low"), "rows")
-    small = stored(heads.where(F.col("n").between(1, MOST_ENUMERATED)).select(F.col("row").alias("set"), "n", "low"), "small-sets")
+    rows = stored(heads.drop("first"), "rows")
     sets = stored(rows.where("n > 0").groupBy("d1", "d2", "n").agg(F.min(F.struct("row", "m1", "m2")).alias("at"), F.min("k").alias("name")), "distinct-sets")
-    firsts = sets.select(F.col("at.row").alias("row"))
-    rare = rare_shingles(heads.where("n > 0")).join(firsts.hint("merge"), "row", "left_semi")
-    rare = stored(rare.withColumnRenamed("row", "set"), "rare-shingles")
-    # The heads are the largest table, and nothing below reads them.
+    different = heads.join(sets.select(F.col("at.row").alias("row")).hint("merge"), "row", "left_semi").select(F.col("row").alias("set"), "n", "first")
+    size = F.col("n") - F.ceil(F.col("n") * NEAR / OF) + 1
+    start = F.slice("first", F.lit(1), size.cast("int")).alias("first")
+    shared = stored(shared_shingles(different.select("set", "n", start)), "lists")
+    meeting = stored(different.join(shared.select("set").distinct().hint("merge"), "set", "left_semi"), "meeting-sets")
+    # The first shingles are the largest table, and nothing below reads them.
     discard(spark, path)
-    scanned = F.aggregate("rare", F.lit(0).cast("long"), lambda acc, x: acc + x["f"])
-    sizes = rare.where(F.col("n") <= MOST_ENUMERATED).groupBy("n").agg(F.count("*"), F.sum(scanned)).collect()
+    sizes = shared.where(F.col("n") <= MOST_ENUMERATED).groupBy("n").agg(F.countDistinct("set"), F.sum("entries")).collect()
     limit = boundary({r[0]: (r[1], r[2]) for r in sizes})
-    # Shingles that a set shares with no other come before all that are in a list.
-    entry = F.struct("share", F.col("set").alias("id"), "n", (F.round((1 - F.col("share")) * F.least("n", F.lit(WHOLE))).cast("int") + F.col("at")).alias("at"))
-    lists = rare.where(F.col("n") * OF >= (limit + 1) * NEAR).select("set", "n", "share", F.posexplode("rare.h").alias("at", "h"))
-    lists = stored(lists.select("h", entry.alias("set")), "lists")
-    # Complete sets of what the lists hold and of the small ones, from their texts.
-    wanted = rare.select("set").join(sets.select(F.col("at.row").alias("set"), "at.m1", "at.m2").hint("merge"), "set")
-    complete = arrow_column(lambda: by_slices(lambda texts: pa.array([s.tobytes() for s in shingle_sets(texts)], pa.binary())), "binary")
-    texts = named.select("t", *marks).join(wanted.hint("merge"), ["m1", "m2"]).dropDuplicates(["set"])
-    whole = stored(texts.select("set", complete(F.col("t")).alias("hashes")), "sets")
-    small = small.where(F.col("n") <= limit).join(rare.select("set"), "set", "left_semi")
-    roots = components(similar(light_links(small, limit), whole).union(heavy_links(lists, whole, limit)))
+    lists = shared.where(F.col("n") * OF >= (limit + 1) * NEAR).select("h", F.struct("share", F.col("set").alias("id"), "n", "at").alias("set"))
+    hashes = arrow_column(lambda: by_slices(lambda texts: pa.array([s.tobytes() for s in shingle_sets(texts)], pa.binary())), "binary")
+
+    def complete(some: DataFrame) -> DataFrame:
+        wanted = some.join(sets.select(F.col("at.row").alias("set"), "at.m1", "at.m2").hint("merge"), "set")
+        texts = named.select("t", *marks).join(wanted.hint("merge"), ["m1", "m2"]).dropDuplicates(["set"])
+        return texts.select("set", hashes(F.col("t")).alias("value"))
+
+    starts = meeting.select("set", "n", start)
+    roots = components(similar_links(lists, light_links(meeting, limit), lambda pairs: similar(pairs, starts, complete), limit))
     rooted = sets.join(roots, sets["at.row"] == roots.node, "left").select("d1", "d2", "n", "name", F.coalesce("root", "at.row").alias("root"))
     names = rooted.groupBy("root").agg(F.min("name").alias("component_id"))
     placed = rooted.join(names, "root").select("d1", "d2", "n", "component_id")

@@ -92,6 +92,31 @@ def test_light_sets_are_grouped_alike_at_any_boundary(spark, monkeypatch, limit)
     assert groups_of(spark, rows) == brute_groups(rows)
 
 
+@pytest.mark.parametrize("frequent", [50, 1 << 18])
+def test_jaccard_groups_are_the_same_when_frequent_shingles_come_last(spark, monkeypatch, frequent):
+    monkeypatch.setattr(jaccard_join, "PART", 1)
+    monkeypatch.setattr(jaccard_join, "FREQUENT", frequent)
+    rows = similar_texts()
+    assert groups_of(spark, rows) == brute_groups(rows)
+
+
+def test_texts_that_share_a_long_passage_are_not_compared_in_pairs(spark, monkeypatch):
+    rng, keep, compared = random.Random(8), jaccard_join.stored, []
+    passage = rng.choices(WORDS, k=270)
+    rows = [(i, " ".join(passage + rng.choices(WORDS, k=130))) for i in range(60)]
+
+    def watched(df, name):
+        table = keep(df, name)
+        if name == "pairs":
+            compared.append(table.count())
+        return table
+
+    monkeypatch.setattr(jaccard_join, "stored", watched)
+    monkeypatch.setattr(jaccard_join, "PART", 1, raising=False)
+    assert groups_of(spark, rows) == brute_groups(rows)
+    assert compared and sum(compared) < len(rows)
+
+
 def test_boundary_is_where_the_total_cost_is_least():
     assert jaccard_join.boundary({}) == 0
     # Ten sets of 9 shingles enumerate few subsets; those of 20 would enumerate far more than they scan.
