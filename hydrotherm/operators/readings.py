station_daily_weather: shuffle each station-day once

Symptom: The query shuffled 3.5 times the size of the readings it reads.
Evidence: Over 0.11 GB it wrote 383 MB of shuffle: 258 MB to find the current version of each element, with flags and times nobody used, then 125 MB to bring the elements of a day together.
Fix: The current versions of all elements are found in one aggregate per station and day, over the needed columns only; rows are still combined before the shuffle.
Effect: at 1 GB of input CPU 912 -> 780 s, shuffle 4.37 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.10 GB, longest task 32 -> 30 s, peak JVM execution memory of a task 738 -> 604 MB; at 6 GB of input CPU 4023 -> 3547 s, shuffle 26.72 -> 12.84 GB, spill 0.00 -> 0.00 GB, read 6.90 -> 6.62 GB, longest task 26 -> 30 s, peak JVM execution memory of a task 738 -> 604 MB; with hot keys, at 1 GB of input CPU 915 -> 796 s, shuffle 4.36 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.10 GB, longest task 28 -> 26 s, peak JVM execution memory of a task 738 -> 604 MB.

@@ -75,25 +75,37 @@ def station_year_means_of(totals: DataFrame) -> DataFrame:
     return totals.select("station", "year", mean.alias("avg_tenths"))
 
 
-def latest_readings(observations: DataFrame, by: Sequence[Column] = ()) -> DataFrame:
+def latest_readings(observations: DataFrame, by: Sequence[Column] = (), elements: Sequence[str] = ()) -> DataFrame:
     """One current reading per (station, obs_date, element), and per value of the columns `by`, if any.
 
     The most recently loaded version wins; ties go to the greatest value (NULL
     lowest), then the smallest qflag, mflag, sflag and obs_time (NULL first).
     Written as one `min` over a struct whose fields, in that order, hold the
-    whole reading beside its key, so each column is shuffled once.
+    whole reading beside its key, so each column is shuffled once. Of the last
+    four, those that `observations` lacks are left out.
+
+    With `elements`, there is one row per (station, obs_date) instead, with the
+    current reading of each of them in a struct of its name, all fields NULL if
+    it has none. All elements of a day then meet in a single shuffle.
     """
+    ties = [c for c in ("qflag", "mflag", "sflag", "obs_time") if c in observations.columns]
     order = F.struct(
         (-F.unix_micros("loaded_at")).alias("loaded"),
         F.col("value").isNull().alias("no_value"),
         (-F.col("value").cast("bigint")).alias("value"),
-        "qflag", "mflag", "sflag", "obs_time",
+        *ties,
     )
+
+    def reading(best: str) -> list[Column]:
+        value, loaded_at = (-F.col(f"{best}.value")).cast("int"), F.timestamp_micros(-F.col(f"{best}.loaded"))
+        return [value.alias("value"), *[F.col(f"{best}.{c}") for c in READING_COLUMNS if c in ties], loaded_at.alias("loaded_at")]
+
+    if elements:
+        best = [F.min(F.when(F.col("element") == e, order)).alias(e) for e in elements]
+        days = observations.groupBy("station", "obs_date", *by).agg(*best)
+        return days.select(*days.columns[: -len(best)], *[F.struct(*reading(e)).alias(e) for e in elements])
     best = observations.groupBy("station", "obs_date", "element", *by).agg(F.min(order).alias("b"))
-    return best.select(
-        *best.columns[:-1], (-F.col("b.value")).cast("int").alias("value"),
-        "b.mflag", "b.qflag", "b.sflag", "b.obs_time", F.timestamp_micros(-F.col("b.loaded")).alias("loaded_at"),
-    )
+    return best.select(*best.columns[:-1], *reading("b"))
 
 
 def quality_counts(observations: DataFrame) -> DataFrame:

@@ -11,29 +11,34 @@ from .readings import MISSING_MARKER, latest_readings, not_before
 ELEMENTS = ["TAVG", "TMAX", "TMIN", "PRCP", "SNOW", "SNWD"]
 
 
-def current_readings(observations: DataFrame, elements: list[str], min_year: int = 1985) -> DataFrame:
+def current_readings(observations: DataFrame, elements: list[str], min_year: int = 1985, side_by_side: bool = False) -> DataFrame:
     """The current reading of each station, date and element: station, date, element, value.
 
     Of re-issued readings the latest counts; if that one is flagged or has no
     value, the day has no reading. The key columns are filtered before the
-    versions are compared, everything else after.
+    versions are compared, everything else after. With `side_by_side`, a row is
+    a station and date that has readings, with each element's value in a column
+    of its name.
     """
     dated = observations.where(F.col("element").isin(elements) & not_before(min_year) & is_calendar_date("obs_date"))
-    latest = latest_readings(dated).where(F.col("qflag").isNull() & (F.col("value") != MISSING_MARKER))
-    return latest.select("station", F.try_to_date(F.col("obs_date"), "yyyyMMdd").alias("date"), "element", "value")
+    dated = dated.select("station", "obs_date", "element", "value", "qflag", "loaded_at")
+    date = F.try_to_date(F.col("obs_date"), "yyyyMMdd").alias("date")
+    counts = lambda qflag, value: F.col(qflag).isNull() & (F.col(value) != MISSING_MARKER)
+    if side_by_side:
+        values = [F.when(counts(f"{e}.qflag", f"{e}.value"), F.col(f"{e}.value")).alias(e) for e in elements]
+        return latest_readings(dated, elements=elements).select("station", date, *values).where(F.coalesce(*elements).isNotNull())
+    return latest_readings(dated).where(counts("qflag", "value")).select("station", date, "element", "value")
 
 
-def daily_weather(current: DataFrame) -> DataFrame:
-    """One row per station and date with each element in its own column and a mean temperature.
+def daily_weather(days: DataFrame) -> DataFrame:
+    """Elements in degrees and millimetres and a mean temperature, from rows of station, date and a column per element.
 
     Without a mean reading, the midpoint of the day's extremes stands in for it.
     """
-    value = lambda element: F.max(F.when(F.col("element") == element, F.col("value")))
-    days = current.groupBy("station", "date").agg(*[value(e).alias(e.lower()) for e in ELEMENTS])
-    tenths = [(F.col(c) / 10).alias(c) for c in ("tavg", "tmax", "tmin", "prcp")]
-    return days.select("station", "date", *tenths, "snow", "snwd").withColumn(
+    tenths = [(F.col(e) / 10).alias(e.lower()) for e in ("TAVG", "TMAX", "TMIN", "PRCP")]
+    return days.select("station", "date", *tenths, F.col("SNOW").alias("snow"), F.col("SNWD").alias("snwd")).withColumn(
         "mean_temp", F.coalesce("tavg", (F.col("tmax") + F.col("tmin")) / 2)
-    ).select("station", "date", "tavg", "tmax", "tmin", "prcp", "snow", "snwd", "mean_temp")
+    )
 
 
 def hot_from(highs: DataFrame, percent: int = 90) -> DataFrame:

@@ -15,7 +15,8 @@ from .common import MIN_YEAR
 
 def station_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per station and day with all elements side by side and a mean temperature."""
-    return weather.daily_weather(weather.current_readings(common.table(spark, data_dir, "observations"), weather.ELEMENTS, MIN_YEAR))
+    current = weather.current_readings(common.table(spark, data_dir, "observations"), weather.ELEMENTS, MIN_YEAR, side_by_side=True)
+    return weather.daily_weather(current)
 
 
 def weather_spells(spark: SparkSession, data_dir: str, min_days: int = 3) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 
 from hydrotherm.operators import trends
 from hydrotherm.plans import common, flood_jobs, weather_jobs
-from tests.conftest import flood, reading
+from tests.conftest import flood, plan_text, reading
 
 
 def day_text(day):
@@ -71,6 +71,31 @@ def test_daily_weather_puts_elements_side_by_side(spark, inputs):
     ]
 
 
+def test_daily_weather_takes_the_current_version_of_each_element(spark, inputs):
+    rng, rows = random.Random(5), []
+    for _ in range(1500):
+        day, element, value = f"200001{rng.randrange(1, 13):02d}", rng.choice(["TAVG", "TMAX", "TMIN", "PRCP", "SNOW", "SNWD"]), rng.choice([None, -9999, 0, 7, 31])
+        rows.append(reading(f"AA00000000{rng.randrange(9)}", day, value, element, rng.choice([None, None, "", "X"]), datetime(2001, 1, rng.randrange(1, 5)), rng.choice([None, "B"])))
+    newest = {}
+    for station, day, element, value, _, qflag, _, _, loaded in rows:
+        # Of equally late versions the greatest value counts, then one without a flag.
+        rank = (loaded, value is not None, value or 0, qflag is None)
+        newest[station, day, element] = max(newest.get((station, day, element), rank), rank)
+    want = defaultdict(dict)
+    for (station, day, element), (_, has_value, value, unflagged) in newest.items():
+        if has_value and value != -9999 and unflagged:
+            want[station, datetime.strptime(day, "%Y%m%d").date()][element.lower()] = value if element.startswith("SN") else value / 10
+    found = weather_jobs.station_daily_weather(spark, inputs(observations=rows + rows[:99])).drop("mean_temp").collect()
+    assert len(found) == len(want) < 108
+    assert {(r.station, r.date): {k: v for k, v in r.asDict().items() if v is not None and k not in ("station", "date")} for r in found} == want
+
+
+def test_daily_weather_shuffles_each_day_once(spark, inputs):
+    plan = plan_text(weather_jobs.station_daily_weather(spark, inputs()))
+    assert plan.count("Exchange") == 1 and "partial_min" in plan
+    assert not any(unused in plan for unused in ("mflag", "sflag", "obs_time"))
+
+
 def test_breaks_equal_trying_every_split(spark):
     rng = random.Random(6)
     series = {f"S{n}": [(1990 + 2 * i, rng.gauss(0, 3) + (20 if i >= n and n > 12 else 0)) for i in range(n + 6)] for n in (3, 4, 9, 13, 15)}
