@@ -63,8 +63,9 @@ def _start_sums(
         # A stored table outside the stream's own session, where merges fit their tasks to the rows.
         totals = rd.station_year_totals(rd.valid_readings(batch))
         path = save(totals, "arrived")
-        name = run.result()
-        then(add_totals(spark.read.schema(totals.schema).parquet(path), f"{name}/{batch_id}", store_path, f"{name}/"))
+        arrived, name = spark.read.schema(totals.schema).parquet(path), run.result()
+        add_totals(arrived, f"{name}/{batch_id}", store_path, f"{name}/")
+        then(arrived)
         discard(spark, path)
 
     query = _start(readings.writeStream.foreachBatch(add), checkpoint_dir, available_now)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hydrotherm.plans import flood_jobs, model_jobs, quality_jobs, storage_jobs, temperature_jobs
-from hydrotherm.plans.storage_jobs import merge_country_years, stage_years
+from hydrotherm.plans.storage_jobs import add_totals, merge_country_years, refresh_country_years, stage_years
 from hydrotherm.operators import readings as rd
 from hydrotherm.sources import readers
 from hydrotherm.sources.keyed_store import merge_into, stored_table
@@ -50,6 +50,22 @@ def test_batches_add_up_and_the_newest_counts_once(spark, data_dir, tmp_path):
     assert stored.count() == temperature_jobs.station_year_temperature(spark, data_dir).count()
 
 
+def test_refresh_works_out_the_touched_station_years_once(spark, tmp_path):
+    totals = spark.createDataFrame([("AX000000001", 1990, 300, 2), ("AX000000002", 1990, 50, 1), ("BX000000001", 1991, 10, 1)], "station string, year int, total long, n_values long")
+    add_totals(totals, "first", str(tmp_path / "totals"))
+    rows = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        rows.add(1)
+        return row
+
+    touched = spark.createDataFrame(totals.where("year = 1990").rdd.map(counted), totals.schema)
+    countries = spark.createDataFrame([("AX", "Aland"), ("BX", "Borland")], "country_code string, country string")
+    merged = refresh_country_years(touched, countries, str(tmp_path / "totals"), str(tmp_path / "countries"))
+    assert [tuple(r) for r in merged.select("country_code", "year", "avg_temp", "country").collect()] == [("AX", 1990, 10.0, "Aland")]
+    assert rows.value == 2
+
+
 def test_incremental_cell_lags_equal_full_recompute(spark, data_dir):
     full = model_jobs.cell_lag_features(spark, data_dir)
     merged = storage_jobs.incremental_cell_lag_features(spark, data_dir, cutoff="2005-01-01T00:00:00Z")
