streaming_station_year_temperature: add sums in one pass over the stored years

Symptom: Each micro-batch read the stored years it touches twice, once to add its sums and once to keep the other rows, and looked up those years three times.
Evidence: Over 0.11 GB the plans had 46 exchanges, 12 sort-merge joins and 30 scans of cached rows; 19.47 million rows were read and 53 MB shuffled, of which the readings, laid out once and taken in once, are 17.46 million rows.
Fix: The merge now hands the stored rows and the batch's sums to one join that adds them up. It does so after finishing an earlier merge that was stopped, where a repeated batch used to fail on replaced files. Sums of a null station now also add up.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1089 -> 696 s, shuffle 0.66 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 2.83 GB, longest task 30 -> 25 s, peak JVM execution memory of a task 134 -> 75 MB; at 6 GB of input CPU 3661 -> 2542 s, shuffle 3.98 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 20.61 -> 17.42 GB, longest task 40 -> 20 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 1013 -> 706 s, shuffle 0.64 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 2.82 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 134 -> 73 MB.

@@ -9,6 +9,7 @@ time may change a table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,10 +32,12 @@ def stored_table(spark: SparkSession, path: str, schema: StructType | str) -> Da
     return spark.read.schema(empty.schema).parquet(path).select(*empty.columns) if _exists(spark, path) else empty
 
 
-def of_years(rows: DataFrame, touched: DataFrame) -> DataFrame:
-    """Rows of the years that occur in `touched`, so that only their partitions are read."""
-    # One value per calendar year.
-    return rows.where(F.col("year").isin([r[0] for r in touched.select("year").distinct().collect()]))
+def of_years(rows: DataFrame, touched: DataFrame, part: str = "year") -> DataFrame:
+    """Rows of the years, or values of another column `part`, that occur in `touched`, so that only their partitions are read."""
+    # At most as many values as the table has partitions.
+    found = [r[0] for r in touched.select(part).distinct().collect()]
+    touches = F.col(part).isin([v for v in found if v is not None])
+    return rows.where(touches | F.col(part).isNull() if None in found else touches)
 
 
 def _finish(spark: SparkSession, path: str, schema: StructType, part: str) -> None:
@@ -43,32 +46,37 @@ def _finish(spark: SparkSession, path: str, schema: StructType, part: str) -> No
     if not _exists(spark, f"{waiting}/_SUCCESS"):
         return
     rows = spark.read.schema(schema).parquet(waiting)
-    if not rows.isEmpty():
+    if rows.select(part).head(1):
         replace_partitions(rows.repartition(part), path, [part])
         replace_table(spark.createDataFrame([], schema), waiting)
 
 
-def merge_into(updates: DataFrame, path: str, keys: list[str], by: str | None = None, buckets: int = 16) -> DataFrame:
+def _replaced(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
+    """The new rows, and the old ones whose keys are not among them."""
+    same = reduce(lambda a, b: a & b, [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in keys])
+    return old.alias("old").join(new.select(*keys).distinct().alias("new"), same, "left_anti").unionByName(new)
+
+
+def merge_into(
+    updates: DataFrame, path: str, keys: list[str], by: str | None = None, buckets: int = 16,
+    combine: Callable[[DataFrame, DataFrame, list[str]], DataFrame] = _replaced,
+) -> DataFrame:
     """Merge `updates` into the table at `path`, creating it if needed, and return the stored table.
 
     Every stored row whose `keys` (NULL equal to NULL) occur in `updates` is
     replaced by the update rows; other rows stay. The table is partitioned by
     the key column `by`, or by a hash of all keys into `buckets`; every merge
-    into a table must name the same keys and partitions.
+    into a table must name the same keys and partitions. To do other than
+    replace rows, `combine` makes all rows of the touched partitions from their
+    stored rows, the updates and `keys`.
     """
     spark, part = updates.sparkSession, by or BUCKET
     new = updates if by else updates.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast(IntegerType()))
     _finish(spark, path, new.schema, part)
     new = new.persist()
     try:
-        # At most as many values as the table has partitions.
-        changed = [r[0] for r in new.select(part).distinct().collect()]
-        if changed:
-            touched = F.col(part).isin([c for c in changed if c is not None])
-            old = stored_table(spark, path, new.schema).where(touched | F.col(part).isNull() if None in changed else touched)
-            same = reduce(lambda a, b: a & b, [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in keys])
-            kept = old.alias("old").join(new.select(*keys).distinct().alias("new"), same, "left_anti")
-            replace_table(kept.unionByName(new), f"{path}-merge")
+        old = of_years(stored_table(spark, path, new.schema), new, part)
+        replace_table(combine(old, new, keys), f"{path}-merge")
     finally:
         new.unpersist()
     _finish(spark, path, new.schema, part)

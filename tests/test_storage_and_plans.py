@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hydrotherm.plans import flood_jobs, model_jobs, quality_jobs, storage_jobs, temperature_jobs
 from hydrotherm.plans.storage_jobs import add_totals, merge_country_years, refresh_country_years, stage_years
 from hydrotherm.operators import readings as rd
-from hydrotherm.sources import readers
+from hydrotherm.sources import keyed_store, readers
 from hydrotherm.sources.keyed_store import merge_into, stored_table
 from tests.conftest import plan_text, reading
 
@@ -50,6 +50,39 @@ def test_batches_add_up_and_the_newest_counts_once(spark, data_dir, tmp_path):
     assert stored.count() == temperature_jobs.station_year_temperature(spark, data_dir).count()
 
 
+def test_sums_are_added_in_one_pass_over_the_stored_years(spark, tmp_path, monkeypatch):
+    path, schema = str(tmp_path / "totals"), "station string, year int, total long, n_values long"
+    add = lambda rows, name, run="": add_totals(spark.createDataFrame(rows, schema), name, path, run)
+    add([("A", 1990, 10, 1), ("B", 1990, 5, 1), ("A", 1991, None, 0), (None, 1990, 1, 1)], "r/0", "r/")
+    plans, write = [], keyed_store.replace_table
+    with monkeypatch.context() as patch:
+        patch.setattr(keyed_store, "replace_table", lambda df, *to: (plans.append(plan_text(df)), write(df, *to)))
+        for _ in range(2):
+            add([("A", 1990, 20, 2), ("C", 1990, None, 0), (None, 1990, 2, 1)], "r/1", "r/")
+    assert plans[0].count("FileScan") == 1
+    stored = lambda: {(r.station, r.year): (r.total, r.n_values, r.avg_tenths, r.arrival) for r in stored_table(spark, path, storage_jobs.TOTALS).collect()}
+    want = {("A", 1990): (30, 3, 10.0, "r/1"), ("B", 1990): (5, 1, 5.0, "r/0"), ("C", 1990): (0, 0, None, "r/1"), (None, 1990): (3, 2, 1.5, "r/1"), ("A", 1991): (0, 0, None, "r/0")}
+    assert stored() == want
+    # Another run starts from its own sums.
+    add([("A", 1990, 7, 1)], "s/0", "s/")
+    assert stored() == want | {("A", 1990): (7, 1, 7.0, "s/0")}
+
+
+def test_sums_stopped_before_they_are_in_place_are_added_once(spark, tmp_path, monkeypatch):
+    path, schema = str(tmp_path / "totals"), "station string, year int, total long, n_values long"
+    add_totals(spark.createDataFrame([("A", 1990, 10, 1)], schema), "0", path)
+    batch = spark.createDataFrame([("A", 1990, 20, 1)], schema)
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(keyed_store, "replace_partitions", stop)
+        with pytest.raises(KeyboardInterrupt):
+            add_totals(batch, "1", path)
+    assert [(r.total, r.n_values) for r in add_totals(batch, "1", path).collect()] == [(30, 2)]
+
+
 def test_refresh_works_out_the_touched_station_years_once(spark, tmp_path):
     totals = spark.createDataFrame([("AX000000001", 1990, 300, 2), ("AX000000002", 1990, 50, 1), ("BX000000001", 1991, 10, 1)], "station string, year int, total long, n_values long")
     add_totals(totals, "first", str(tmp_path / "totals"))
